@@ -32,8 +32,10 @@ def blank_to_null(text: Column) -> Column:
 def _half_up_units(value: Column, places: int) -> Column:
     """Round half up (away from zero) to `places` decimals, as a long number
     of units (cents for two places)."""
-    scaled = F.abs(value).cast("decimal(38,10)") * F.lit(10 ** places)
-    units = F.floor(scaled + F.lit(0.5)).cast("long")
+    # decimal(28,10) times a three-digit factor stays within 38 digits, so
+    # Spark keeps all ten decimals instead of rounding the product first.
+    scaled = F.abs(value).cast("decimal(28,10)") * F.lit(10 ** places).cast("decimal(3,0)")
+    units = F.floor(scaled + F.lit(0.5).cast("decimal(2,1)")).cast("long")
     return F.when(value < 0, -units).otherwise(units)
 
 
