@@ -7,10 +7,13 @@ partition from `monotonically_increasing_id` (partition id in the upper 31
 bits, record index in the lower 33), and a per-partition offset is added.
 The offsets table has one row per partition, so it is broadcast.
 
-The order must be total (end it with a unique key) so that a recomputed
-partition numbers its rows the same way after an executor is lost.  The
-range exchange asks for an explicit partition count, which adaptive
-execution leaves unchanged, so partition ids are stable across both uses.
+The range bounds are sampled from the input, and the order of rows inside
+shuffled input partitions is not fixed, so two evaluations of the same plan
+may cut the ranges differently.  The tagged rows are therefore checkpointed
+once (to the session's shared checkpoint folder) and both the offsets and
+the numbered rows read that one copy; a lost executor re-reads the
+checkpoint instead of re-sampling.  The order must be total (end it with a
+unique key) so that equal inputs always give equal numbers.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyscope.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -27,10 +32,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(spark)
     tagged = (ordered
               .withColumn("_row_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_row_id"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_local", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint(eager=True))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
