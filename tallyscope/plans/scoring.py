@@ -195,3 +195,13 @@ WHERE (year, month, cycle_number) IN (
   SELECT (year, month, cycle_number) FROM file_status
   WHERE is_valid AND file_name LIKE '%\\_corrected.xlsx' ESCAPE '\\')
 """
+
+SCORE_LATEST_CYCLE_SQL = f"""
+WITH {SCORED_ROWS_CTES},
+newest AS (
+  SELECT s.year, s.month, s.cycle_number FROM file_status s JOIN cycle_files f USING (file_path)
+  WHERE s.is_valid ORDER BY f.modified_at DESC, s.file_path DESC LIMIT 1
+)
+SELECT {SCORED_COLUMNS_SQL} FROM scored
+WHERE (year, month, cycle_number) IN (SELECT (year, month, cycle_number) FROM newest)
+"""
