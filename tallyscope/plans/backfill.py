@@ -57,12 +57,12 @@ def replace_cycles(store: AuditStore, table: str, new_rows: DataFrame, cycles: D
     store.write_snapshot(table, fresh if keep is None else keep.unionByName(fresh))
 
 
-def score_and_store(tables: BillingTables, store: AuditStore, files: DataFrame,
-                    thresholds: Thresholds, run: str) -> DataFrame:
+def score_and_store(cycle_rows: DataFrame, code_descriptions: DataFrame, store: AuditStore,
+                    files: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Score the rows of `files` (one per cycle), write them, register their
     cycles, replace their cases and merge the code dimension.  Returns the
     cycle keys that were written."""
-    rows = rows_of_files(tables.cycle_rows, files)
+    rows = rows_of_files(cycle_rows, files)
     scored = score_rows(rows, thresholds).select(*FACT_COLUMNS)
     cycles = files.select(*CYCLE_KEY).distinct()
     store.write_facts(scored, cycles)
@@ -74,7 +74,7 @@ def score_and_store(tables: BillingTables, store: AuditStore, files: DataFrame,
     terms = add_business_flag(add_threshold_terms(facts, thresholds))
     replace_cycles(store, "cases", cases_from_terms(terms), cycles, CASE_COLUMNS)
 
-    lookup = description_lookup(tables.code_descriptions)
+    lookup = description_lookup(code_descriptions)
     new_codes = codes_from_rows(facts, lookup)
     previous = store.read_snapshot("codes")
     store.write_snapshot("codes", new_codes if previous is None else merge_codes(previous,
@@ -102,7 +102,7 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     chosen = current.select("file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current",
                             F.lit(None).cast("string").alias("reject_reason"))
     store.append("processing_log", _log_rows(chosen, "started", "INFO", run))
-    cycles = score_and_store(tables, store, chosen, t, run)
+    cycles = score_and_store(tables.cycle_rows, tables.code_descriptions, store, chosen, t)
     valid = status.filter(F.col("is_valid"))
     if only_corrected:
         valid = valid.join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
@@ -127,7 +127,7 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
     chosen = newest.select("file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current",
                            F.lit(None).cast("string").alias("reject_reason"))
     store.append("processing_log", _log_rows(chosen, "started", "INFO", "latest"))
-    cycles = score_and_store(tables, store, chosen, t, "latest")
+    cycles = score_and_store(tables.cycle_rows, tables.code_descriptions, store, chosen, t)
     write_anomaly_reports(tables, store, cycles)
     store.append("processing_log", _log_rows(chosen, "completed", "INFO", "latest"))
     return cycles

@@ -73,10 +73,10 @@ def latest_case_updates(updates: DataFrame) -> DataFrame:
     valid = updates.withColumn("_status", status).filter(F.col("_status").isin(*CASE_STATES))
     return (valid.groupBy(*CASE_MATCH)
             .agg(F.max_by(F.struct(F.col("_status").alias("status"), "assigned_to",
-                                   "is_researched", "updated_at"),
+                                   "is_researched", "updated_at", "update_id"),
                           F.struct("updated_at", "update_id")).alias("_u"))
             .select(*CASE_MATCH, "_u.status", "_u.assigned_to", "_u.is_researched",
-                    "_u.updated_at"))
+                    "_u.updated_at", "_u.update_id"))
 
 
 def state_of_cases(cases: DataFrame, latest: DataFrame) -> DataFrame:
