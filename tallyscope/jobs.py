@@ -20,7 +20,6 @@ from tallyscope.operators.thresholds import threshold_config as _threshold_confi
 from tallyscope.plans import cases, postings, quality, registry, reports, scoring, workflow
 from tallyscope.plans.exports import cycle_export_rows, dashboard_documents
 from tallyscope.plans.reports import AuditFrames
-from tallyscope.sources.cycle_files import cycle_from_path as _cycle_from_path
 from tallyscope.sources.tables import billing_tables
 
 DASHBOARD_AS_OF = dt.datetime(2025, 8, 1)
@@ -49,8 +48,9 @@ def reload_cycle(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_from_path(spark: SparkSession, root: str) -> DataFrame:
     """Landed files with their parsed cycle, validity and currency."""
-    t = billing_tables(spark, root)
-    return _cycle_from_path(t.cycle_files, t.cycle_rows)
+    return billing_tables(spark, root).file_status().select(
+        "file_path", "file_name", "year", "month", "cycle_number", "is_valid", "is_current",
+        "reject_reason")
 
 
 def threshold_config(spark: SparkSession, root: str) -> DataFrame:
@@ -81,13 +81,12 @@ def junk_amount_cells(spark: SparkSession, root: str) -> DataFrame:
 def cycle_cell_check(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose cycle cells disagree with their file name."""
     t = billing_tables(spark, root)
-    return quality.cycle_cell_check(t.cycle_files, t.cycle_rows)
+    return quality.cycle_cell_check(t.file_status(), t.cycle_rows)
 
 
 def processing_log(spark: SparkSession, root: str) -> DataFrame:
     """One audit entry per landed file."""
-    t = billing_tables(spark, root)
-    return quality.processing_log(t.cycle_files, t.cycle_rows)
+    return quality.processing_log(billing_tables(spark, root).file_status())
 
 
 # Rule sets and cases -----------------------------------------------------------

@@ -47,13 +47,7 @@ def _trimmed(c: Column) -> Column:
 def effective_settings(rule_settings: DataFrame) -> DataFrame:
     """One row per known setting name: config_name, value (double)."""
     spark = rule_settings.sparkSession
-    usable = (rule_settings
-              .filter(F.col("config_name").isin(*KNOWN_SETTING_NAMES))
-              .withColumn("_text", _trimmed(F.col("config_value")))
-              .filter(is_plain_decimal(F.col("_text")))
-              .withColumn("_value", F.col("_text").try_cast("double")))
-    latest = (usable.groupBy("config_name")
-              .agg(F.max_by("_value", F.struct("updated_at", "_value")).alias("value")))
+    latest = latest_usable_settings(rule_settings)
     defaults = spark.createDataFrame(
         [(name, value) for name, value in DEFAULT_SETTINGS.items()],
         "config_name string, default_value double")
@@ -125,16 +119,29 @@ def _lookup(key: Column, values: dict) -> Column:
     return expr
 
 
+def latest_usable_settings(rule_settings: DataFrame) -> DataFrame:
+    """Known names whose trimmed value is numeric: the latest value of each."""
+    usable = (rule_settings
+              .filter(F.col("config_name").isin(*KNOWN_SETTING_NAMES))
+              .withColumn("_text", _trimmed(F.col("config_value")))
+              .filter(is_plain_decimal(F.col("_text")))
+              .withColumn("_value", F.col("_text").try_cast("double")))
+    return (usable.groupBy("config_name")
+            .agg(F.max_by("_value", F.struct("updated_at", "_value")).alias("value")))
+
+
 def resolve_thresholds(rule_settings: DataFrame) -> Thresholds:
-    """Resolve the settings table into a `Thresholds` value (four rows read)."""
-    rows = threshold_config(rule_settings).collect()
-    if not rows:
-        return Thresholds()
+    """Resolve the settings table into a `Thresholds` value.  One aggregate
+    brings at most ten (name, value) rows to the driver; defaults fill the
+    names without a usable row."""
+    values = dict(DEFAULT_SETTINGS)
+    for row in latest_usable_settings(rule_settings).collect():
+        values[row["config_name"]] = float(row["value"])
     return Thresholds(
-        z_threshold=float(rows[0]["z_threshold"]),
-        pct_threshold=float(rows[0]["pct_threshold"]),
-        absolute_limits={r["bill_type"]: float(r["absolute_limit"]) for r in rows},
-        percent_limits={r["bill_type"]: float(r["percent_limit"]) for r in rows},
+        z_threshold=values["z_score_threshold"],
+        pct_threshold=values["percent_change_threshold"],
+        absolute_limits={t: values[f"{t.lower()}_absolute_threshold"] for t in BILL_TYPES},
+        percent_limits={t: values[f"{t.lower()}_percent_threshold"] for t in BILL_TYPES},
     )
 
 

@@ -30,7 +30,7 @@ from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
 from tallyscope.plans.workflow import NOTE_COLUMNS, detach_purged_notes, validate_notes
 from tallyscope.operators.lookups import attach_descriptions
 from tallyscope.sinks.store import AuditStore
-from tallyscope.sources.cycle_files import CYCLE_KEY, cycle_file_status
+from tallyscope.sources.cycle_files import CYCLE_KEY
 from tallyscope.sources.tables import BillingTables
 
 FACT_COLUMNS = SCORED_COLUMNS + ["description", "active_money", "processed_at", "source_file"]
@@ -87,7 +87,7 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     """Score and store every cycle from its current file (or, with
     `only_corrected`, the cycles that received a corrected file)."""
     t = thresholds or resolve_thresholds(tables.rule_settings)
-    status = cycle_file_status(tables.cycle_files, tables.cycle_rows)
+    status = tables.file_status()
     rejected = status.filter(~F.col("is_valid"))
     store.append("quarantine_files", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason",
@@ -120,7 +120,7 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
                       thresholds: Thresholds | None = None) -> DataFrame:
     """Score the newest landed valid file alone, store it and write its report."""
     t = thresholds or resolve_thresholds(tables.rule_settings)
-    status = cycle_file_status(tables.cycle_files, tables.cycle_rows).filter("is_valid")
+    status = tables.file_status().filter("is_valid")
     newest = status.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1)
     if not newest.take(1):
         raise ValueError("no valid cycle workbook has landed")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.amounts import is_plain_decimal
 from tallyscope.plans.scoring import AMOUNT_CELLS
-from tallyscope.sources.cycle_files import CYCLE_FROM_PATH_SQL, CYCLE_KEY, cycle_file_status
+from tallyscope.sources.cycle_files import CYCLE_FROM_PATH_SQL, CYCLE_KEY
 
 AMOUNT_CELL_NAMES = list(AMOUNT_CELLS.values())
 
@@ -26,10 +26,10 @@ def junk_amount_cells(cycle_rows: DataFrame) -> DataFrame:
                         & ~is_plain_decimal(F.col("cell_text")))
 
 
-def cycle_cell_check(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:
+def cycle_cell_check(status: DataFrame, cycle_rows: DataFrame) -> DataFrame:
     """Rows of valid files whose cycle cells are missing or disagree with the
-    cycle in the file name."""
-    valid = (cycle_file_status(cycle_files, cycle_rows).filter("is_valid")
+    cycle in the file name (`status` is the per-file status table)."""
+    valid = (status.filter("is_valid")
              .select(F.col("file_path").alias("source_file"),
                      *[F.col(c).alias(f"_file_{c}") for c in CYCLE_KEY]))
     rows = cycle_rows.join(F.broadcast(valid), "source_file")
@@ -41,9 +41,8 @@ def cycle_cell_check(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame
             .select("source_file", "sheet_name", "row_no", "problem"))
 
 
-def processing_log(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:
+def processing_log(status: DataFrame) -> DataFrame:
     """One audit entry per landed file: processed or failed, and why."""
-    status = cycle_file_status(cycle_files, cycle_rows)
     return status.select(
         "file_path", *CYCLE_KEY,
         F.when(F.col("is_valid"), F.lit("completed")).otherwise(F.lit("failed")).alias("status"),

@@ -16,7 +16,7 @@ from tallyscope.operators.lookups import (ROW_DESCRIPTION_SQL, DESCRIPTION_LOOKU
 from tallyscope.functions.text import EDGE_SPACE_SQL_PATTERN, blank_to_null
 from tallyscope.operators.thresholds import Thresholds
 from tallyscope.plans.scoring import ROW_KEY, SCORED_ROWS_CTES, current_rows, scored_rows
-from tallyscope.sources.cycle_files import CYCLE_KEY, current_cycle_files
+from tallyscope.sources.cycle_files import CYCLE_KEY, current_files
 from tallyscope.sources.tables import BillingTables
 
 REGISTRY_COLUMNS = [
@@ -67,7 +67,7 @@ def registry_from(current_files: DataFrame, counts: DataFrame) -> DataFrame:
 
 def register_cycles(tables: BillingTables, thresholds: Thresholds | None = None) -> DataFrame:
     """One registry row per cycle that has a valid file."""
-    files = current_cycle_files(tables.cycle_files, tables.cycle_rows)
+    files = current_files(tables.file_status())
     return registry_from(files, cycle_counts(scored_rows(tables, thresholds)))
 
 
@@ -150,7 +150,7 @@ def unresolved_rows(scored: DataFrame, registry: DataFrame, codes: DataFrame) ->
 
 def resolve_keys_job(tables: BillingTables, thresholds: Thresholds | None = None) -> DataFrame:
     scored = scored_rows(tables, thresholds)
-    files = current_cycle_files(tables.cycle_files, tables.cycle_rows)
+    files = current_files(tables.file_status())
     registry = registry_from(files, cycle_counts(scored))
     return resolve_keys(scored, registry, upsert_codes(tables))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tallyscope.plans.registry import (ANOMALY_REPORT_SQL_BODY, CODES_CTES, CODE
                                        codes_from_rows, cycle_counts, month_start,
                                        registry_from)
 from tallyscope.plans.scoring import ROW_KEY, SCORED_COLUMNS, SCORED_ROWS_CTES, scored_rows
-from tallyscope.sources.cycle_files import CYCLE_KEY, current_cycle_files
+from tallyscope.sources.cycle_files import CYCLE_KEY, current_files
 from tallyscope.sources.tables import BillingTables
 
 REPORT_COLUMNS = [c for c in SCORED_COLUMNS if c != "is_anomaly"] + ["description"]
@@ -51,15 +52,21 @@ class AuditFrames:
 
     @property
     def scored(self) -> DataFrame:
-        """Scored rows with description, active_money and processed_at."""
+        """Scored rows with description, active_money and processed_at.
+
+        Several reports of one job read them (cases, registry counts, the
+        rows themselves), so they are persisted in memory and on disk;
+        lost blocks are recomputed from their deterministic lineage.
+        """
         if self._scored is None:
-            self._scored = scored_rows(self.tables, self.thresholds)
+            self._scored = scored_rows(self.tables, self.thresholds).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._scored
 
     @property
     def registry(self) -> DataFrame:
         if self._registry is None:
-            files = current_cycle_files(self.tables.cycle_files, self.tables.cycle_rows)
+            files = current_files(self.tables.file_status())
             self._registry = registry_from(files, cycle_counts(self.scored))
         return self._registry
 

@@ -24,8 +24,7 @@ from tallyscope.operators.rules import add_statistical_flag
 from tallyscope.operators.thresholds import (EFFECTIVE_SETTINGS_SQL, Thresholds,
                                              resolve_thresholds)
 from tallyscope.operators.zscore import add_group_zscore
-from tallyscope.sources.cycle_files import (CYCLE_FROM_PATH_SQL, CYCLE_KEY,
-                                            current_cycle_files, cycle_file_status)
+from tallyscope.sources.cycle_files import CYCLE_FROM_PATH_SQL, CYCLE_KEY, current_files
 from tallyscope.sources.tables import BillingTables
 
 ROW_KEY = CYCLE_KEY + ["bill_type", "row_no"]
@@ -66,8 +65,7 @@ def rows_of_files(cycle_rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def current_rows(tables: BillingTables) -> DataFrame:
     """Decoded rows of every cycle's current file."""
-    return rows_of_files(tables.cycle_rows,
-                         current_cycle_files(tables.cycle_files, tables.cycle_rows))
+    return rows_of_files(tables.cycle_rows, current_files(tables.file_status()))
 
 
 def score_rows(rows: DataFrame, thresholds: Thresholds,
@@ -95,7 +93,7 @@ def score_cycles(tables: BillingTables, thresholds: Thresholds | None = None) ->
 
 def latest_valid_file(tables: BillingTables) -> DataFrame:
     """The newest valid landed file over all cycles (ties: the larger path)."""
-    status = cycle_file_status(tables.cycle_files, tables.cycle_rows).filter("is_valid")
+    status = tables.file_status().filter("is_valid")
     return status.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1)
 
 
@@ -111,7 +109,7 @@ def score_latest_cycle(tables: BillingTables, thresholds: Thresholds | None = No
 
 def reload_cycles(tables: BillingTables, thresholds: Thresholds | None = None) -> DataFrame:
     """Scored rows of the cycles that received a valid corrected workbook."""
-    status = cycle_file_status(tables.cycle_files, tables.cycle_rows)
+    status = tables.file_status()
     corrected = (status.filter(F.col("is_valid") & F.col("is_correction"))
                  .select(*CYCLE_KEY).distinct())
     return score_cycles(tables, thresholds).join(F.broadcast(corrected), CYCLE_KEY, "left_semi")

@@ -86,11 +86,15 @@ def cycle_from_path(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:
         "is_valid", "is_current", "reject_reason")
 
 
+def current_files(status: DataFrame) -> DataFrame:
+    """The current file of every cycle from a file status table."""
+    return (status.filter(F.col("is_current"))
+            .select("file_path", *CYCLE_KEY, "modified_at", "is_correction", "rows_read"))
+
+
 def current_cycle_files(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:
     """The current file of every cycle: file_path, cycle key, modified_at."""
-    return (cycle_file_status(cycle_files, cycle_rows)
-            .filter(F.col("is_current"))
-            .select("file_path", *CYCLE_KEY, "modified_at", "is_correction", "rows_read"))
+    return current_files(cycle_file_status(cycle_files, cycle_rows))
 
 
 def quarantined_files(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:

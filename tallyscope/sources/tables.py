@@ -7,10 +7,13 @@ of the jobs reach the scan (predicate pushdown and column pruning).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyscope.session import ensure_checkpoint_dir
+from tallyscope.sources.cycle_files import cycle_file_status
+
 TABLE_NAMES = (
     "cycle_files",
     "cycle_rows",
@@ -31,15 +34,44 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Tables whose size grows with the data; the others are listings and
+# settings with a handful of rows.
+GROWING_TABLES = ("cycle_rows", "charge_postings", "analyst_notes", "case_updates",
+                  "code_descriptions")
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has
+    cores (e.g. one large row group) over all cores.  Column pruning and
+    filters still reach the scan, below the repartition.  A large input
+    already has more splits than cores and is returned unchanged, so this
+    never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass
 class BillingTables:
     """The landed tables of one data set, read lazily."""
 
     spark: SparkSession
     root: str
+    _status: DataFrame | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread_narrow_input(df) if name in GROWING_TABLES else df
+
+    def file_status(self) -> DataFrame:
+        """Per landed file: parsed cycle, validity, currency, reject reason and
+        rows read.  One row per landed file; computed once and checkpointed,
+        so every plan of this data set reads the same small table."""
+        if self._status is None:
+            ensure_checkpoint_dir(self.spark)
+            self._status = cycle_file_status(self.cycle_files, self.cycle_rows).checkpoint()
+        return self._status
 
     @property
     def cycle_files(self) -> DataFrame:

@@ -38,10 +38,10 @@ CASES = {
         f.tables.charge_postings, f.thresholds), postings.POSTING_LADDER_CASES_SQL),
     "junk_amount_cells": (lambda f: quality.junk_amount_cells(f.tables.cycle_rows),
                           quality.JUNK_AMOUNT_CELLS_SQL),
-    "cycle_cell_check": (lambda f: quality.cycle_cell_check(f.tables.cycle_files,
+    "cycle_cell_check": (lambda f: quality.cycle_cell_check(f.tables.file_status(),
                                                             f.tables.cycle_rows),
                          quality.CYCLE_CELL_CHECK_SQL),
-    "processing_log": (lambda f: quality.processing_log(f.tables.cycle_files, f.tables.cycle_rows),
+    "processing_log": (lambda f: quality.processing_log(f.tables.file_status()),
                        quality.PROCESSING_LOG_SQL),
 }
 
