@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyscope.session import ensure_checkpoint_dir
@@ -42,14 +43,17 @@ GROWING_TABLES = ("cycle_rows", "charge_postings", "analyst_notes", "case_update
 
 def spread_narrow_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the session has
-    cores (e.g. one large row group) over all cores.  Column pruning and
-    filters still reach the scan, below the repartition.  A large input
-    already has more splits than cores and is returned unchanged, so this
-    never adds a shuffle at scale."""
+    cores (e.g. one large row group) over all cores, and keep that spread
+    copy (memory, then disk) so the several branches of a plan read it once.
+
+    Such an input is at most a few splits, so the copy is small.  A large
+    input already has at least as many splits as cores and is returned
+    unchanged: no shuffle and no copy at scale, where column pruning and
+    filter pushdown apply to every scan."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass
