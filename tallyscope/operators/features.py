@@ -41,14 +41,17 @@ def add_ladder_features(rows: DataFrame, active: str = "active",
     hist = [F.col(h) for h in history]
     act = F.col(active)
     any_history = F.coalesce(*hist).isNotNull()
-    return (rows
-            .withColumn("rolling_avg", rolling_average(hist))
-            .withColumn("diff", act - F.col("rolling_avg"))
-            .withColumn("pct", ratio(F.col("diff"), F.col("rolling_avg")))
-            .withColumn("mom", act - F.col(history[0]))
-            .withColumn("mom_pct", ratio(F.col("mom"), F.col(history[0])))
-            .withColumn("drop_to_zero", (act.isNull() | (act == 0)) & any_history)
-            .withColumn("new_code", ~any_history & act.isNotNull()))
+    averaged = rows.withColumns({
+        "rolling_avg": rolling_average(hist),
+        "mom": act - F.col(history[0]),
+        "drop_to_zero": (act.isNull() | (act == 0)) & any_history,
+        "new_code": ~any_history & act.isNotNull(),
+    })
+    with_diff = averaged.withColumn("diff", act - F.col("rolling_avg"))
+    return with_diff.withColumns({
+        "pct": ratio(F.col("diff"), F.col("rolling_avg")),
+        "mom_pct": ratio(F.col("mom"), F.col(history[0])),
+    })
 
 
 def guarded_pct(diff: Column, rolling_avg: Column) -> Column:

@@ -65,10 +65,11 @@ def add_threshold_terms(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add the type's limits (`limit_abs`, `limit_pct`), `gpct` and
     `flag_threshold`."""
     bill_type = F.col("bill_type")
-    with_limits = (scored
-                   .withColumn("limit_abs", thresholds.absolute_limit(bill_type))
-                   .withColumn("limit_pct", thresholds.percent_limit(bill_type))
-                   .withColumn("gpct", guarded_pct(F.col("diff"), F.col("rolling_avg"))))
+    with_limits = scored.withColumns({
+        "limit_abs": thresholds.absolute_limit(bill_type),
+        "limit_pct": thresholds.percent_limit(bill_type),
+        "gpct": guarded_pct(F.col("diff"), F.col("rolling_avg")),
+    })
     breach = (F.col("limit_abs").isNotNull()
               & (F.abs(F.col("diff")) >= F.col("limit_abs"))
               & (F.abs(F.col("gpct")) >= F.col("limit_pct")))

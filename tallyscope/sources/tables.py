@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyscope.session import ensure_checkpoint_dir
 from tallyscope.sources.cycle_files import cycle_file_status
 
 TABLE_NAMES = (
@@ -63,18 +62,23 @@ class BillingTables:
     spark: SparkSession
     root: str
     _status: DataFrame | None = field(default=None, repr=False)
+    _read: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.root, name)
-        return spread_narrow_input(df) if name in GROWING_TABLES else df
+        """The table `name`, read once per data set."""
+        if name not in self._read:
+            df = read_table(self.spark, self.root, name)
+            self._read[name] = spread_narrow_input(df) if name in GROWING_TABLES else df
+        return self._read[name]
 
     def file_status(self) -> DataFrame:
         """Per landed file: parsed cycle, validity, currency, reject reason and
-        rows read.  One row per landed file; computed once and checkpointed,
-        so every plan of this data set reads the same small table."""
+        rows read.  One row per landed file; kept once computed, so every plan
+        of this data set reads the same small table.  It is a deterministic
+        function of its inputs, so a lost block is simply recomputed."""
         if self._status is None:
-            ensure_checkpoint_dir(self.spark)
-            self._status = cycle_file_status(self.cycle_files, self.cycle_rows).checkpoint()
+            self._status = cycle_file_status(self.cycle_files, self.cycle_rows).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._status
 
     @property
