@@ -61,8 +61,14 @@ def row_counts_by_file(cycle_rows: DataFrame) -> DataFrame:
 def cycle_file_status(cycle_files: DataFrame, cycle_rows: DataFrame) -> DataFrame:
     """One row per landed file with its parsed cycle, validity, currency and
     reject reason, plus modified_at and the number of rows read from it."""
-    parsed = parse_cycle_name(cycle_files)
     counts = row_counts_by_file(cycle_rows).withColumnRenamed("source_file", "file_path")
+    return file_status_from_counts(cycle_files, counts)
+
+
+def file_status_from_counts(cycle_files: DataFrame, counts: DataFrame) -> DataFrame:
+    """The file status from a listing and per-file row counts
+    (file_path, rows_read), e.g. counts kept by a stream as files land."""
+    parsed = parse_cycle_name(cycle_files)
     # The listing has one row per landed file, so its join with the per-file
     # counts stays small; Spark's size estimates decide the join strategy.
     with_counts = parsed.join(counts, "file_path", "left").withColumn(

@@ -7,11 +7,13 @@ arrival order).  Every micro-batch, in `foreachBatch`:
 1. the batch's rows are kept in `landed_rows`, one partition per landed
    file and batch (dynamic overwrite, so a replayed batch rewrites exactly
    its own part, while a workbook whose rows span two batches keeps both);
-2. the landed-file list is extended with the batch's files;
+2. the per-file row counts of landed files are updated (a small ledger, one
+   row per file), so file validity never needs a scan of past rows;
 3. for every cycle touched by the batch, the current file among all landed
    files is chosen (latest arrival; an older file landing late changes
-   nothing) and the whole cycle is rescored from that file's rows, which
-   replaces its stored rows, registry entry and cases;
+   nothing) and the whole cycle is rescored from that file's rows alone
+   (the read is pruned to that file's partitions), which replaces its
+   stored rows, registry entry and cases;
 4. misnamed files are quarantined.
 
 The z-score needs a whole cycle, and a cycle is one file, so no streaming
@@ -29,41 +31,55 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyscope.operators.thresholds import Thresholds
 from tallyscope.plans.backfill import score_and_store
 from tallyscope.sinks.store import AuditStore
-from tallyscope.sources.cycle_files import CYCLE_KEY, cycle_file_status
+from tallyscope.sources.cycle_files import CYCLE_KEY, file_status_from_counts
 
 
-def _landed_rows(store: AuditStore) -> DataFrame:
-    return store.spark.read.parquet(store.path("landed_rows")).drop("file_id", "batch")
+def _file_id(path: F.Column) -> F.Column:
+    return F.xxhash64(path)
+
+
+def landed_rows_of(store: AuditStore, files: DataFrame) -> DataFrame:
+    """Landed rows of the given files only: the files' ids are a short list,
+    so the read is pruned to their partitions."""
+    ids = [r[0] for r in files.select(_file_id(F.col("file_path"))).distinct().collect()]
+    rows = store.spark.read.parquet(store.path("landed_rows"))
+    return rows.filter(F.col("file_id").isin(ids)).drop("file_id", "batch")
 
 
 def process_landed_batch(batch: DataFrame, batch_id: int, listing: DataFrame,
                          code_descriptions: DataFrame, store: AuditStore,
                          thresholds: Thresholds) -> None:
     """Handle one micro-batch of decoded rows (see the module notes)."""
-    if not batch.take(1):
-        return
-    (batch.withColumn("file_id", F.xxhash64("source_file"))
+    (batch.withColumn("file_id", _file_id(F.col("source_file")))
      .withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id", "batch").parquet(store.path("landed_rows")))
 
-    arrived = batch.select(F.col("source_file").alias("file_path")).distinct()
-    previous = store.read_snapshot("landed_files")
-    landed = arrived if previous is None else previous.unionByName(arrived).distinct()
-    store.write_snapshot("landed_files", landed, version=batch_id + 1)
+    arrived = (batch.groupBy(F.col("source_file").alias("file_path"))
+               .agg(F.count(F.lit(1)).alias("rows_read")))
+    previous = None
+    if batch_id > 0:
+        previous = store.spark.read.parquet(f"{store.path('landed_files')}/v={batch_id:06d}")
+    counts = arrived if previous is None else (
+        previous.unionByName(arrived).groupBy("file_path")
+        .agg(F.sum("rows_read").alias("rows_read")))
+    store.write_snapshot("landed_files", counts, version=batch_id + 1)
+    counts = store.spark.read.parquet(f"{store.path('landed_files')}/v={batch_id + 1:06d}")
 
-    rows = _landed_rows(store)
-    status = cycle_file_status(listing.join(F.broadcast(landed), "file_path", "left_semi"), rows)
-    touched = (status.join(F.broadcast(arrived), "file_path", "left_semi")
+    landed = listing.join(F.broadcast(counts.select("file_path")), "file_path", "left_semi")
+    status = file_status_from_counts(landed, counts).persist()
+    touched = (status.join(F.broadcast(arrived.select("file_path")), "file_path", "left_semi")
                .filter("is_valid").select(*CYCLE_KEY).distinct())
     current = (status.filter("is_current").join(F.broadcast(touched), CYCLE_KEY, "left_semi")
                .select("file_path", *CYCLE_KEY, "modified_at"))
     if current.take(1):
+        rows = landed_rows_of(store, current)
         score_and_store(rows, code_descriptions, store, current, thresholds)
-    rejected = status.join(F.broadcast(arrived), "file_path", "left_semi") \
+    rejected = status.join(F.broadcast(arrived.select("file_path")), "file_path", "left_semi") \
         .filter(~F.col("is_valid"))
     store.write_snapshot("stream_quarantine", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason"), version=batch_id + 1)
+    status.unpersist()
 
 
 def start_cycle_scoring(rows_stream: DataFrame, listing: DataFrame, code_descriptions: DataFrame,
