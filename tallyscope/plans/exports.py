@@ -43,7 +43,7 @@ def decimals_as_doubles(df: DataFrame) -> DataFrame:
 def _documents(section: str, df: DataFrame) -> DataFrame:
     plain = decimals_as_doubles(df)
     return plain.select(F.lit(section).alias("section"),
-                        F.to_json(F.struct(*[F.col(c) for c in plain.columns])).alias("document"))
+                        F.to_json(F.struct(*[F.col(c) for c in plain.columns])).alias("value"))
 
 
 def dashboard_documents(frames, as_of: dt.datetime) -> DataFrame:

@@ -84,6 +84,18 @@ class AuditFrames:
     def codes(self) -> DataFrame:
         return codes_from_rows(self.scored, description_lookup(self.tables.code_descriptions))
 
+    @classmethod
+    def from_store(cls, tables: BillingTables, store, thresholds: Thresholds | None = None):
+        """Frames over results already kept in an audit store: stored scored
+        rows (pruned by cycle partition when filtered), the registry and the
+        cases snapshots.  Reports then read what the backfill wrote instead
+        of scoring again."""
+        frames = cls(tables, thresholds)
+        frames._scored = store.read_facts()
+        frames._registry = store.read_snapshot("registry")
+        frames._cases = store.read_snapshot("cases")
+        return frames
+
 
 def months_before(as_of: dt.datetime, months: int) -> dt.datetime:
     """`as_of` moved back by whole calendar months (day clipped to the month)."""

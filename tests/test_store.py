@@ -98,3 +98,26 @@ def test_reports_of_backfill_have_descriptions_last(stored, tiny_tables, spark):
     report = spark.read.option("header", True).csv(stored.path("anomaly_reports"))
     assert report.columns[-4] == "description"
     assert report.count() == stored.read_facts().filter(F.col("is_anomaly")).count()
+
+
+def test_reports_from_store_equal_reports_from_tables(stored, tiny_tables):
+    from tallyscope.plans import reports
+    live = AuditFrames(tiny_tables)
+    kept = AuditFrames.from_store(tiny_tables, stored)
+    for build in (reports.cycle_stats, reports.monthly_summary, reports.severity_type_counts):
+        a, b = build(kept), build(live)
+        assert _rows(a, a.columns) == _rows(b, b.columns)
+
+
+def test_exports_write_headers(stored, tiny_tables, spark, tmp_path):
+    import datetime as dt
+    from tallyscope.sinks.exports import write_csv_exports, write_dashboard_json
+    frames = AuditFrames(tiny_tables)
+    write_csv_exports(frames, str(tmp_path / "csv"))
+    latest = spark.read.option("header", True).csv(str(tmp_path / "csv" / "latest_rows"))
+    assert latest.columns[0] == "position" and latest.count() == min(100, frames.scored.count())
+    cycles = spark.read.option("header", True).csv(str(tmp_path / "csv" / "cycles"))
+    assert cycles.count() == frames.registry.count()
+    write_dashboard_json(frames, str(tmp_path / "json"), dt.datetime(2025, 8, 1))
+    docs = spark.read.json(str(tmp_path / "json" / "section=kpis"))
+    assert docs.count() == 1 and "total_revenue" in docs.columns
