@@ -29,7 +29,7 @@ from tallyscope.plans.reports import REPORT_COLUMNS
 from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
 from tallyscope.plans.workflow import NOTE_COLUMNS, detach_purged_notes, validate_notes
 from tallyscope.operators.lookups import attach_descriptions
-from tallyscope.sinks.store import AuditStore
+from tallyscope.sinks.store import AuditStore, new_id
 from tallyscope.sources.cycle_files import CYCLE_KEY
 from tallyscope.sources.tables import BillingTables
 
@@ -134,26 +134,28 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
 
 
 def write_anomaly_reports(tables: BillingTables, store: AuditStore, cycles: DataFrame,
-                          fmt: str = "csv") -> None:
-    """One report per cycle (a partition folder per cycle) of its flagged rows
-    with descriptions, description last."""
+                          fmt: str = "csv") -> str:
+    """One report per cycle (a partition folder per cycle, under a new run
+    folder that is returned) of its flagged rows with descriptions,
+    description last."""
     facts = store.read_facts().join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
     flagged = facts.filter(F.col("is_anomaly"))
     report = attach_descriptions(flagged, description_lookup(tables.code_descriptions)) \
         .select(*REPORT_COLUMNS)
-    writer = (report.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(*CYCLE_KEY))
+    out = f"{store.path('anomaly_reports')}/run={new_id()}"
+    writer = report.write.mode("errorifexists").partitionBy(*CYCLE_KEY)
     if fmt == "csv":
-        writer.option("header", True).csv(store.path("anomaly_reports"))
+        writer.option("header", True).csv(out)
     else:
-        writer.parquet(store.path("anomaly_reports"))
+        writer.parquet(out)
+    return out
 
 
 def write_cycle_exports(store: AuditStore, out: str) -> None:
     """All rows and flagged rows of every stored cycle, one folder per cycle
-    and sheet, as CSV with headers."""
+    and sheet, as CSV with headers, into the new folder `out`."""
     rows = cycle_export_rows(store.read_facts())
-    (rows.write.mode("overwrite").option("header", True)
+    (rows.write.mode("errorifexists").option("header", True)
      .partitionBy(*CYCLE_KEY, "sheet").csv(out))
 
 
@@ -174,7 +176,7 @@ def accept_notes(store: AuditStore, notes: DataFrame) -> None:
 def purge_stored_cycles(store: AuditStore, cycles: DataFrame) -> None:
     """Remove the chosen cycles' scored rows (marked purged), cases and
     registry rows, and detach the notes that pointed at them."""
-    store.mark_purged(cycles)
+    store.purge_facts(cycles)
     for table, columns in (("cases", CASE_COLUMNS), ("registry", REGISTRY_COLUMNS)):
         previous = store.read_snapshot(table)
         if previous is not None:

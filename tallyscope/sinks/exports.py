@@ -1,9 +1,9 @@
 """File exports for other stores and for reviewers: CSV with header rows,
 JSON documents per dashboard section.
 
-All writers are distributed Spark writes: a folder per export, files
-written by the executors, partitioned where a consumer reads one part
-(a cycle, a section) at a time.
+All writers are distributed Spark writes into a new folder per export
+(an existing folder is an error, never replaced), partitioned where a
+consumer reads one part (a cycle, a section) at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tallyscope.sources.cycle_files import CYCLE_KEY
 
 
 def _csv(df: DataFrame, out: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("errorifexists").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(out)
@@ -37,5 +37,5 @@ def write_csv_exports(frames: AuditFrames, out: str, sample_rows: int = 100) ->
 def write_dashboard_json(frames: AuditFrames, out: str, as_of: dt.datetime) -> None:
     """The dashboard's JSON documents, one folder per section, one document
     per line."""
-    (dashboard_documents(frames, as_of).write.mode("overwrite")
+    (dashboard_documents(frames, as_of).write.mode("errorifexists")
      .partitionBy("section").text(out))

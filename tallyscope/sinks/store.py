@@ -1,26 +1,30 @@
 """Where the audit keeps its results: Parquet tables under one root folder.
 
-* `facts` (scored rows) is partitioned by cycle and written with dynamic
-  partition overwrite, so rescoring a cycle replaces exactly its partition.
-* Small and medium tables that change as a whole (registry, code dimension,
-  cases, case state, notes, rejects) are written as numbered snapshots:
-  `<table>/v=000007/`.  A new snapshot is always written to a new folder,
-  never over the one being read, and readers take the highest complete
-  version, so a failed write leaves the previous version in place.
+Nothing here deletes or overwrites earlier output.  Every write goes to a
+new folder and becomes visible by a small commit that names it:
+
+* `facts` (scored rows) is appended under a new load id per write,
+  partitioned by cycle and load: `facts/year=/month=/cycle_number=/load=/`.
+  The `facts_loads` snapshot names the current load of every cycle;
+  readers join it (a broadcast, one row per cycle), so Spark prunes the
+  scan to the current load's partitions.  Rescoring a cycle writes a new
+  load and moves the pointer; purging a cycle drops it from the pointer.
+* Tables that change as a whole (registry, code dimension, cases, notes,
+  ledgers) are snapshots: `<table>/v=000007.<attempt>/`.  Readers take the
+  highest version with a `_SUCCESS` marker; a repeated attempt of the same
+  version (a replayed streaming batch) writes identical content beside it.
 * Audit tables (processing log, quarantine) are appended.
 
-Nothing here deletes files: old snapshot versions stay until an operator's
-retention job removes them, and a purged cycle is marked in a small
-`purged_cycles` snapshot that readers of the facts exclude (a broadcast
-anti join).  The root must be a path the driver can list (a local or
-mounted shared file system); the tables themselves are written and read by
-the executors.
+Old loads and versions stay until an operator's retention job removes them.
+The root must be a path the driver can list (a local or mounted shared file
+system); the tables themselves are written and read by the executors.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +32,18 @@ from pyspark.sql import functions as F
 
 from tallyscope.sources.cycle_files import CYCLE_KEY
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)\.(r[0-9a-f]+)$")
 
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def new_id() -> str:
+    """A unique, time-ordered id for one write."""
+    return f"r{uuid.uuid1().int >> 64:016x}{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class AuditStore:
     """Tables of one audit installation under `root` (a shared file system)."""
@@ -47,7 +56,7 @@ class AuditStore:
 
     # Snapshots ---------------------------------------------------------------
 
-    def _versions(self, table: str) -> list[int]:
+    def _complete(self, table: str) -> list[tuple[int, str]]:
         base = _local(self.path(table))
         if not os.path.isdir(base):
             return []
@@ -55,59 +64,63 @@ class AuditStore:
         for name in os.listdir(base):
             m = _VERSION.match(name)
             if m and os.path.exists(os.path.join(base, name, "_SUCCESS")):
-                found.append(int(m.group(1)))
+                found.append((int(m.group(1)), name))
         return sorted(found)
 
     def latest_version(self, table: str) -> int | None:
-        versions = self._versions(table)
-        return versions[-1] if versions else None
+        done = self._complete(table)
+        return done[-1][0] if done else None
+
+    def read_version(self, table: str, version: int) -> DataFrame | None:
+        """A complete attempt of `version`, or None."""
+        names = [n for v, n in self._complete(table) if v == version]
+        if not names:
+            return None
+        return self.spark.read.parquet(f"{self.path(table)}/{names[0]}")
 
     def read_snapshot(self, table: str) -> DataFrame | None:
-        version = self.latest_version(table)
-        if version is None:
+        done = self._complete(table)
+        if not done:
             return None
-        return self.spark.read.parquet(f"{self.path(table)}/v={version:06d}")
+        return self.spark.read.parquet(f"{self.path(table)}/{done[-1][1]}")
 
     def write_snapshot(self, table: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as a new version of `table` (or as the given version, so
-        that repeating a streaming batch rewrites the same version)."""
+        that repeating a streaming batch writes the same version again)."""
         if version is None:
             latest = self.latest_version(table)
             version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/v={version:06d}")
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/v={version:06d}.{new_id()}")
         return version
 
     # Facts -----------------------------------------------------------------
 
-    def write_facts(self, scored: DataFrame, cycles: DataFrame) -> None:
-        """Replace the partitions of `cycles` with `scored`, and lift any
-        purge mark on those cycles."""
-        (scored.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*CYCLE_KEY)
-         .parquet(self.path("facts")))
-        purged = self.read_snapshot("purged_cycles")
-        if purged is not None:
-            self.write_snapshot("purged_cycles",
-                                purged.join(F.broadcast(cycles), CYCLE_KEY, "left_anti"))
-
-    def mark_purged(self, cycles: DataFrame) -> None:
-        """Mark cycles as purged: their partitions stay on disk (this library
-        never deletes earlier output) but readers no longer see them."""
-        purged = self.read_snapshot("purged_cycles")
-        marks = cycles.select(*CYCLE_KEY)
-        self.write_snapshot("purged_cycles",
-                            marks if purged is None else purged.unionByName(marks).distinct())
+    def write_facts(self, scored: DataFrame, cycles: DataFrame) -> str:
+        """Append `scored` as a new load of `cycles` and make it current."""
+        load = new_id()
+        (scored.withColumn("load", F.lit(load)).write.mode("append")
+         .partitionBy(*CYCLE_KEY, "load").parquet(self.path("facts")))
+        marks = cycles.select(*CYCLE_KEY).distinct().withColumn("load", F.lit(load))
+        previous = self.read_snapshot("facts_loads")
+        current = marks if previous is None else previous.join(
+            F.broadcast(marks.select(*CYCLE_KEY)), CYCLE_KEY, "left_anti").unionByName(marks)
+        self.write_snapshot("facts_loads", current)
+        return load
+
+    def purge_facts(self, cycles: DataFrame) -> None:
+        """Stop serving the stored rows of `cycles` (their files stay)."""
+        previous = self.read_snapshot("facts_loads")
+        if previous is not None:
+            self.write_snapshot("facts_loads", previous.join(
+                F.broadcast(cycles.select(*CYCLE_KEY)), CYCLE_KEY, "left_anti"))
 
     def read_facts(self) -> DataFrame | None:
-        """Stored scored rows of every cycle that is not purged."""
-        if not os.path.isdir(_local(self.path("facts"))):
+        """Stored scored rows of the current load of every cycle."""
+        loads = self.read_snapshot("facts_loads")
+        if loads is None:
             return None
         facts = self.spark.read.parquet(self.path("facts"))
-        purged = self.read_snapshot("purged_cycles")
-        if purged is None:
-            return facts
-        return facts.join(F.broadcast(purged), CYCLE_KEY, "left_anti")
+        return facts.join(F.broadcast(loads), CYCLE_KEY + ["load"], "left_semi").drop("load")
 
     # Appends ---------------------------------------------------------------
 

@@ -59,11 +59,14 @@ def write_cycle_workbooks(scored: DataFrame, out_dir: str,
                           rows_per_file: int = 800_000) -> DataFrame:
     """Write the workbooks and return one summary row per file written.
 
-    `out_dir` must be reachable from every executor (a shared mount).  The
-    returned DataFrame writes the files when it is evaluated.
+    `out_dir` must be new or empty and reachable from every executor (a
+    shared mount).  The returned DataFrame writes the files when it is
+    evaluated; a retried task rewrites its own file.
     """
     if rows_per_file >= MAX_SHEET_ROWS:
         raise ValueError("rows_per_file must leave room for the header row")
+    if os.path.exists(out_dir) and os.listdir(out_dir):
+        raise FileExistsError(f"{out_dir} is not empty; workbooks go to a new folder")
     os.makedirs(out_dir, exist_ok=True)
     rows = scored.select(*SCORED_COLUMNS)
     sizes = rows.groupBy(*CYCLE_KEY).agg(

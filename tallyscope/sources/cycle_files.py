@@ -127,7 +127,7 @@ WITH parsed AS (
          CASE WHEN ok THEN CAST(regexp_extract(file_name, '^Billing_Cycle_[0-9]+-[0-9]+-([0-9]{4})', 1) AS INT) END AS year,
          EXISTS (SELECT 1 FROM cycle_rows r WHERE r.source_file = n.file_path) AS has_rows
   FROM named n
-), judged AS (
+), classified AS (
   SELECT *,
          CASE WHEN NOT ok THEN 'bad_name' WHEN NOT has_rows THEN 'no_rows' END AS reject_reason
   FROM counted
@@ -135,11 +135,11 @@ WITH parsed AS (
 SELECT file_path, file_name, year, month, cycle_number,
        reject_reason IS NULL AS is_valid,
        reject_reason IS NULL AND NOT EXISTS (
-         SELECT 1 FROM judged o
+         SELECT 1 FROM classified o
          WHERE o.reject_reason IS NULL AND o.year = j.year AND o.month = j.month
            AND o.cycle_number = j.cycle_number
            AND (o.modified_at > j.modified_at
                 OR (o.modified_at = j.modified_at AND o.file_path > j.file_path))) AS is_current,
        reject_reason
-FROM judged j
+FROM classified j
 """

@@ -4,22 +4,23 @@ The stream carries decoded sheet rows; each landed workbook's rows arrive
 together (one or more files per workbook in the rows folder, picked up in
 arrival order).  Every micro-batch, in `foreachBatch`:
 
-1. the batch's rows are kept in `landed_rows`, one partition per landed
-   file and batch (dynamic overwrite, so a replayed batch rewrites exactly
-   its own part, while a workbook whose rows span two batches keeps both);
-2. the per-file row counts of landed files are updated (a small ledger, one
-   row per file), so file validity never needs a scan of past rows;
+1. the ledger of landed files is extended: for every workbook, the landing
+   files that carried its rows and how many rows each held (a small table,
+   one row per landing file), so file validity never needs a scan of past
+   rows and no row is copied;
+2. the per-file status (validity, current file) is derived from the ledger;
 3. for every cycle touched by the batch, the current file among all landed
    files is chosen (latest arrival; an older file landing late changes
    nothing) and the whole cycle is rescored from that file's rows alone
-   (the read is pruned to that file's partitions), which replaces its
-   stored rows, registry entry and cases;
+   (read back from the landing files the ledger names), which replaces
+   its stored rows, registry entry and cases;
 4. misnamed files are quarantined.
 
 The z-score needs a whole cycle, and a cycle is one file, so no streaming
 state or watermark is needed; the checkpoint records which files were
-processed, and every write is idempotent, so a restart at any point gives
-the same stored rows as a batch backfill of the landed files.
+processed, the ledger version written by batch n is read by batch n + 1,
+and every store write goes to a new folder, so a restart at any point
+gives the same stored rows as a batch backfill of the landed files.
 """
 
 from __future__ import annotations
@@ -34,48 +35,40 @@ from tallyscope.sinks.store import AuditStore
 from tallyscope.sources.cycle_files import CYCLE_KEY, file_status_from_counts
 
 
-def _file_id(path: F.Column) -> F.Column:
-    return F.xxhash64(path)
-
-
-def landed_rows_of(store: AuditStore, files: DataFrame) -> DataFrame:
-    """Landed rows of the given files only: the files' ids are a short list,
-    so the read is pruned to their partitions."""
-    ids = [r[0] for r in files.select(_file_id(F.col("file_path"))).distinct().collect()]
-    rows = store.spark.read.parquet(store.path("landed_rows"))
-    return rows.filter(F.col("file_id").isin(ids)).drop("file_id", "batch")
+def rows_of_landed_files(spark, schema, ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """The landed rows of `files`, read back from the landing files that held
+    them (a short list, taken from the ledger)."""
+    parts = ledger.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
+    landing = sorted({r[0] for r in parts.select("landing_file").distinct().collect()})
+    wanted = files.select(F.col("file_path").alias("source_file"))
+    rows = spark.read.schema(schema).parquet(*landing)
+    return rows.join(F.broadcast(wanted), "source_file", "left_semi")
 
 
 def process_landed_batch(batch: DataFrame, batch_id: int, listing: DataFrame,
                          code_descriptions: DataFrame, store: AuditStore,
-                         thresholds: Thresholds) -> None:
+                         thresholds: Thresholds, schema) -> None:
     """Handle one micro-batch of decoded rows (see the module notes)."""
-    (batch.withColumn("file_id", _file_id(F.col("source_file")))
-     .withColumn("batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id", "batch").parquet(store.path("landed_rows")))
-
-    arrived = (batch.groupBy(F.col("source_file").alias("file_path"))
+    spark = batch.sparkSession
+    arrived = (batch.groupBy(F.col("source_file").alias("file_path"), "landing_file")
                .agg(F.count(F.lit(1)).alias("rows_read")))
-    previous = None
-    if batch_id > 0:
-        previous = store.spark.read.parquet(f"{store.path('landed_files')}/v={batch_id:06d}")
-    counts = arrived if previous is None else (
-        previous.unionByName(arrived).groupBy("file_path")
-        .agg(F.sum("rows_read").alias("rows_read")))
-    store.write_snapshot("landed_files", counts, version=batch_id + 1)
-    counts = store.spark.read.parquet(f"{store.path('landed_files')}/v={batch_id + 1:06d}")
+    previous = store.read_version("landed_files", batch_id) if batch_id > 0 else None
+    ledger_now = arrived if previous is None else previous.unionByName(arrived)
+    version = store.write_snapshot("landed_files", ledger_now, version=batch_id + 1)
+    ledger = store.read_version("landed_files", version)
 
+    counts = ledger.groupBy("file_path").agg(F.sum("rows_read").alias("rows_read"))
     landed = listing.join(F.broadcast(counts.select("file_path")), "file_path", "left_semi")
     status = file_status_from_counts(landed, counts).persist()
-    touched = (status.join(F.broadcast(arrived.select("file_path")), "file_path", "left_semi")
+    new_files = arrived.select("file_path").distinct()
+    touched = (status.join(F.broadcast(new_files), "file_path", "left_semi")
                .filter("is_valid").select(*CYCLE_KEY).distinct())
     current = (status.filter("is_current").join(F.broadcast(touched), CYCLE_KEY, "left_semi")
                .select("file_path", *CYCLE_KEY, "modified_at"))
     if current.take(1):
-        rows = landed_rows_of(store, current)
+        rows = rows_of_landed_files(spark, schema, ledger, current)
         score_and_store(rows, code_descriptions, store, current, thresholds)
-    rejected = status.join(F.broadcast(arrived.select("file_path")), "file_path", "left_semi") \
+    rejected = status.join(F.broadcast(new_files), "file_path", "left_semi") \
         .filter(~F.col("is_valid"))
     store.write_snapshot("stream_quarantine", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason"), version=batch_id + 1)
@@ -85,14 +78,16 @@ def process_landed_batch(batch: DataFrame, batch_id: int, listing: DataFrame,
 def start_cycle_scoring(rows_stream: DataFrame, listing: DataFrame, code_descriptions: DataFrame,
                         store: AuditStore, checkpoint: str, thresholds: Thresholds,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the incremental scoring query over a stream of decoded rows.
+    """Start the incremental scoring query over a file stream of decoded rows.
 
     `listing` is the landing-folder listing (file_path, modified_at, ...);
     with `available_now` the query processes what has landed and stops.
     """
-    writer = (rows_stream.writeStream
+    schema = rows_stream.schema
+    tagged = rows_stream.select("*", F.col("_metadata.file_path").alias("landing_file"))
+    writer = (tagged.writeStream
               .foreachBatch(lambda df, bid: process_landed_batch(
-                  df, bid, listing, code_descriptions, store, thresholds))
+                  df, bid, listing, code_descriptions, store, thresholds, schema))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")

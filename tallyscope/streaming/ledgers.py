@@ -18,16 +18,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyscope.plans.workflow import (CASE_MATCH, NOTE_COLUMNS, latest_case_updates,
                                        validate_notes)
-from tallyscope.sinks.store import AuditStore
+from tallyscope.sinks.store import AuditStore, new_id
 
 TOTALS_KEY = ["bill_type", "billing_code", "year", "month"]
 
 
 def _previous(store: AuditStore, table: str, batch_id: int) -> DataFrame | None:
+    """The ledger as the previous batch left it."""
     if batch_id == 0:
         return None
-    path = f"{store.path(table)}/v={batch_id:06d}"
-    return store.spark.read.parquet(path)
+    previous = store.read_version(table, batch_id)
+    if previous is None:
+        raise RuntimeError(f"{table} has no version {batch_id}; the ledger and the "
+                           "stream checkpoint do not belong together")
+    return previous
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -44,7 +48,7 @@ def _seen_posting_ids(store: AuditStore, batch_id: int) -> DataFrame | None:
     if batch_id == 0:
         return None
     seen = store.spark.read.parquet(store.path("posting_ids"))
-    return seen.filter(F.col("batch") < batch_id).select("posting_id")
+    return seen.filter(F.col("batch") < batch_id).select("posting_id").distinct()
 
 
 def merge_posting_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> None:
@@ -54,8 +58,8 @@ def merge_posting_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> N
     seen = _seen_posting_ids(store, batch_id)
     if seen is not None:
         fresh = fresh.join(seen, "posting_id", "left_anti")
-    fresh.select("posting_id").write.mode("overwrite").parquet(
-        f"{store.path('posting_ids')}/batch={batch_id}")
+    fresh.select("posting_id").write.mode("errorifexists").parquet(
+        f"{store.path('posting_ids')}/batch={batch_id}/attempt={new_id()}")
     added = fresh.groupBy(*TOTALS_KEY).agg(F.sum("amount").alias("total_amount"),
                                            F.count(F.lit(1)).alias("postings"))
     previous = _previous(store, "posting_totals", batch_id)

@@ -87,15 +87,16 @@ def test_reports_written_per_cycle(spark, tiny_tables, tmp_path):
     flagged = store.read_facts().filter(F.col("is_anomaly")).count()
     if flagged == 0:
         return
-    report = spark.read.option("header", True).csv(store.path("anomaly_reports"))
+    folder = store.path("anomaly_reports")
+    report = spark.read.option("header", True).csv(folder).drop("run")
     assert report.columns[-4] == "description"
     assert report.count() == flagged
 
 
 def test_reports_of_backfill_have_descriptions_last(stored, tiny_tables, spark):
     cycles = stored.read_facts().select("year", "month", "cycle_number").distinct()
-    backfill.write_anomaly_reports(tiny_tables, stored, cycles)
-    report = spark.read.option("header", True).csv(stored.path("anomaly_reports"))
+    out = backfill.write_anomaly_reports(tiny_tables, stored, cycles)
+    report = spark.read.option("header", True).csv(out)
     assert report.columns[-4] == "description"
     assert report.count() == stored.read_facts().filter(F.col("is_anomaly")).count()
 
