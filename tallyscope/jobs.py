@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyscope.operators.lookups import description_conflicts as _description_conflicts
 from tallyscope.operators.lookups import description_lookup as _description_lookup
@@ -317,7 +316,3 @@ def dashboard_json(spark: SparkSession, root: str,
     """The dashboard's data as JSON documents, one per row, by section."""
     return dashboard_documents(_frames(spark, root), as_of)
 
-
-def flagged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Statistically flagged rows only."""
-    return scoring.score_cycles(billing_tables(spark, root)).filter(F.col("is_anomaly"))

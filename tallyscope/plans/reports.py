@@ -32,8 +32,11 @@ from tallyscope.sources.tables import BillingTables
 
 REPORT_COLUMNS = [c for c in SCORED_COLUMNS if c != "is_anomaly"] + ["description"]
 
+# Columns of the reviewer report shown as dollars and as percentages, in order.
 AMOUNT_DISPLAY = ("h1", "h2", "h3", "h4", "h5", "active", "rolling_avg", "diff", "mom")
 RATIO_DISPLAY = ("pct", "mom_pct")
+DISPLAY_ORDER = ("h1", "h2", "h3", "h4", "h5", "active", "rolling_avg", "diff", "pct", "mom",
+                 "mom_pct")
 
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
@@ -124,12 +127,9 @@ def anomaly_report(frames: AuditFrames) -> DataFrame:
 def format_report(frames: AuditFrames) -> DataFrame:
     """The anomaly report for reviewers: amounts as dollars, ratios as percents."""
     report = anomaly_report(frames)
-    cols = [*ROW_KEY, "billing_code"]
-    cols += [dollars(F.col(c)).alias(c) for c in ("h1", "h2", "h3", "h4", "h5", "active",
-                                                  "rolling_avg", "diff")]
-    cols += [percent(F.col("pct")).alias("pct"), dollars(F.col("mom")).alias("mom"),
-             percent(F.col("mom_pct")).alias("mom_pct"), "z", "description"]
-    return report.select(*cols)
+    shown = [dollars(F.col(c)).alias(c) if c in AMOUNT_DISPLAY else percent(F.col(c)).alias(c)
+             for c in DISPLAY_ORDER]
+    return report.select(*ROW_KEY, "billing_code", *shown, "z", "description")
 
 
 def cycle_stats(frames: AuditFrames) -> DataFrame:

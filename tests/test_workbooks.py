@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import zipfile
 
-from pyspark.sql import functions as F
-
 from tallyscope.functions.xlsx import iter_sheet_rows, write_workbook
 from tallyscope.plans.scoring import SCORED_COLUMNS, score_cycles
 from tallyscope.sinks.workbooks import write_cycle_workbooks

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql, spark_rows
-from tallyscope.operators.thresholds import resolve_thresholds
 from tallyscope.plans import postings, quality, workflow
 from tallyscope.plans.reports import AuditFrames
 
