@@ -23,11 +23,14 @@ from tallyscope.operators.rules import add_business_flag, add_threshold_terms
 from tallyscope.operators.thresholds import Thresholds, resolve_thresholds
 from tallyscope.plans.cases import CASE_COLUMNS, cases_from_terms
 from tallyscope.plans.exports import cycle_export_rows
+from tallyscope.plans.postings import posting_duplicates
+from tallyscope.plans.quality import junk_amount_cells
 from tallyscope.plans.registry import (REGISTRY_COLUMNS, codes_from_rows, cycle_counts,
-                                       merge_codes, registry_from)
+                                       merge_codes, registry_from, unresolved_rows)
 from tallyscope.plans.reports import REPORT_COLUMNS
 from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
-from tallyscope.plans.workflow import NOTE_COLUMNS, detach_purged_notes, validate_notes
+from tallyscope.plans.workflow import (NOTE_COLUMNS, detach_purged_notes,
+                                       latest_case_updates, state_of_cases, validate_notes)
 from tallyscope.operators.lookups import attach_descriptions
 from tallyscope.sinks.store import AuditStore, new_id
 from tallyscope.sources.cycle_files import CYCLE_KEY
@@ -79,6 +82,10 @@ def score_and_store(cycle_rows: DataFrame, code_descriptions: DataFrame, store:
     previous = store.read_snapshot("codes")
     store.write_snapshot("codes", new_codes if previous is None else merge_codes(previous,
                                                                                  new_codes))
+    unresolved = unresolved_rows(facts, store.read_snapshot("registry"),
+                                 store.read_snapshot("codes"))
+    store.append("rejected_rows", unresolved.select(
+        *SCORED_COLUMNS, "source_file", "reject_reason", _now().alias("rejected_at")))
     return cycles
 
 
@@ -93,6 +100,8 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
         "file_path", "file_name", "modified_at", "reject_reason",
         F.lit(run).alias("run"), _now().alias("quarantined_at")))
     store.append("processing_log", _log_rows(rejected, "failed", "ERROR", run))
+    store.append("quarantine_cells", junk_amount_cells(tables.cycle_rows).select(
+        "*", F.lit(run).alias("run"), _now().alias("quarantined_at")))
 
     current = status.filter(F.col("is_current"))
     if only_corrected:
@@ -173,6 +182,21 @@ def accept_notes(store: AuditStore, notes: DataFrame) -> None:
     store.append("rejected_notes", checked.filter(~F.col("accepted")))
 
 
+def store_case_state(store: AuditStore, updates: DataFrame) -> None:
+    """Write the current workflow state of every stored case as a new
+    snapshot, from the status updates received so far."""
+    cases = store.read_snapshot("cases")
+    store.write_snapshot("case_state", state_of_cases(cases, latest_case_updates(updates)))
+
+
+def quarantine_posting_copies(store: AuditStore, postings: DataFrame) -> None:
+    """Append the extra copies of re-sent postings (all but one per id) to a
+    quarantine table, numbered from 2."""
+    extra = posting_duplicates(postings).withColumn(
+        "copy_no", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))))
+    store.append("quarantine_postings", extra.select("*", _now().alias("quarantined_at")))
+
+
 def purge_stored_cycles(store: AuditStore, cycles: DataFrame) -> None:
     """Remove the chosen cycles' scored rows (marked purged), cases and
     registry rows, and detach the notes that pointed at them."""

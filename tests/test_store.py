@@ -122,3 +122,17 @@ def test_exports_write_headers(stored, tiny_tables, spark, tmp_path):
     write_dashboard_json(frames, str(tmp_path / "json"), dt.datetime(2025, 8, 1))
     docs = spark.read.json(str(tmp_path / "json" / "section=kpis"))
     assert docs.count() == 1 and "total_revenue" in docs.columns
+
+
+def test_quarantines_and_case_state(stored, tiny_tables):
+    cells = stored.read_appended("quarantine_cells")
+    assert cells is not None and cells.count() > 0
+    assert stored.read_appended("rejected_rows").count() == 0
+    backfill.store_case_state(stored, tiny_tables.case_updates)
+    state = stored.read_snapshot("case_state")
+    assert state.count() == stored.read_snapshot("cases").count()
+    backfill.quarantine_posting_copies(stored, tiny_tables.charge_postings)
+    copies = stored.read_appended("quarantine_postings")
+    total = tiny_tables.charge_postings.count()
+    unique = tiny_tables.charge_postings.select("posting_id").distinct().count()
+    assert copies.count() == total - unique
