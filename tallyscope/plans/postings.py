@@ -1,9 +1,10 @@
 """Long-form charge postings: duplicates, late postings, monthly ladders and
 their scoring, and approximate figures for very large months.
 
-Postings are deduplicated by `posting_id` (a hash shuffle on the id, which
-also spreads the hot billing code evenly), then aggregated per code and
-billing month with map-side partial sums.  A ladder row is built by sending
+Postings are deduplicated with a `distinct` over the columns a job needs
+(re-sent copies are identical rows; the hash includes `posting_id`, which
+spreads the hot billing code evenly), then aggregated per code and billing
+month with map-side partial sums.  A ladder row is built by sending
 each monthly total to the six ladder rows that use it (the month itself and
 the five after it) and pivoting with conditional aggregates; this keeps
 missing months null and gives a code that vanished a row for each of the
@@ -29,18 +30,23 @@ LADDER_COLUMNS = ["bill_type", "billing_code", "year", "month",
                   "h1", "h2", "h3", "h4", "h5", "active"]
 
 
-def unique_postings(postings: DataFrame) -> DataFrame:
-    """One row per posting_id (re-sent copies are identical rows)."""
-    return postings.dropDuplicates(["posting_id"])
+POSTING_COLUMNS = ["posting_id", "account_id", "bill_type", "billing_code", "year", "month",
+                   "cycle_number", "amount", "posted_at"]
+
+
+def unique_postings(postings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per posting_id.  Re-sent copies are identical rows, so this is
+    a `distinct` over the columns a job needs: a hash aggregate on those
+    columns, pruned before the shuffle."""
+    return postings.select(*(columns or POSTING_COLUMNS)).distinct()
 
 
 def posting_duplicates(postings: DataFrame) -> DataFrame:
     """Posting ids that arrived more than once, with the number of copies."""
-    return (postings.groupBy("posting_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 *[F.first(c).alias(c) for c in
-                   ("bill_type", "billing_code", "year", "month", "amount", "posted_at")])
-            .filter(F.col("copies") >= 2))
+    values = ["posting_id", "bill_type", "billing_code", "year", "month", "amount", "posted_at"]
+    return (postings.groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") >= 2)
+            .select("posting_id", "copies", *values[1:]))
 
 
 def period_end(year: F.Column, month: F.Column) -> F.Column:
@@ -51,7 +57,9 @@ def period_end(year: F.Column, month: F.Column) -> F.Column:
 
 def late_postings(postings: DataFrame) -> DataFrame:
     """Postings posted at or after the end of their billing month."""
-    unique = unique_postings(postings).withColumn("_end", period_end(F.col("year"), F.col("month")))
+    unique = unique_postings(postings, ["posting_id", "bill_type", "billing_code", "year",
+                                        "month", "cycle_number", "amount", "posted_at"]) \
+        .withColumn("_end", period_end(F.col("year"), F.col("month")))
     late = unique.filter(F.col("posted_at") >= F.col("_end"))
     seconds = F.unix_seconds(F.col("posted_at")) - F.unix_seconds(F.col("_end"))
     return late.select("posting_id", "bill_type", "billing_code", "year", "month",
@@ -65,7 +73,8 @@ def month_index(year: F.Column, month: F.Column) -> F.Column:
 
 def monthly_code_totals(postings: DataFrame) -> DataFrame:
     """Exact total per code and billing month, each posting once."""
-    return (unique_postings(postings).groupBy(*CODE, *MONTH)
+    unique = unique_postings(postings, ["posting_id", *CODE, *MONTH, "amount"])
+    return (unique.groupBy(*CODE, *MONTH)
             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("postings")))
 
 
@@ -82,16 +91,22 @@ def build_ladder(postings: DataFrame, last_month: int | None = None) -> DataFram
     months, for every month up to the last one with postings in which the
     code has a posting in that month or one of the five before."""
     m0 = last_posting_month(postings) if last_month is None else last_month
+    # Totals travel as exact integer cents, so the pivot below is a hash
+    # aggregate on fixed-width values.
     totals = monthly_code_totals(postings).select(
-        *CODE, month_index(F.col("year"), F.col("month")).alias("_m"), "total")
+        *CODE, month_index(F.col("year"), F.col("month")).alias("_m"),
+        (F.col("total") * 100).cast("long").alias("total"))
     spread = totals.select(*CODE, "total", "_m",
                            F.explode(F.sequence(F.lit(0), F.lit(LADDER_DEPTH))).alias("_k"))
     spread = spread.withColumn("_target", F.col("_m") + F.col("_k")) \
         .filter(F.col("_target") <= F.lit(m0))
-    money = "decimal(20,2)"
-    cells = [F.max(F.when(F.col("_k") == 0, F.col("total"))).cast(money).alias("active")]
-    cells += [F.max(F.when(F.col("_k") == k, F.col("total"))).cast(money).alias(f"h{k}")
-              for k in range(1, LADDER_DEPTH + 1)]
+
+    def cell(k: int) -> F.Column:
+        cents = F.max(F.when(F.col("_k") == k, F.col("total")))
+        return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
+
+    cells = [cell(0).alias("active")]
+    cells += [cell(k).alias(f"h{k}") for k in range(1, LADDER_DEPTH + 1)]
     ladder = spread.groupBy(*CODE, "_target").agg(*cells)
     return ladder.select(
         *CODE,
@@ -129,7 +144,8 @@ def posting_ladder_cases(postings: DataFrame, thresholds: Thresholds) -> DataFra
 def approx_distinct_accounts(postings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact distinct postings and a HyperLogLog++ estimate of distinct
     accounts per code and billing month."""
-    return (unique_postings(postings).groupBy(*CODE, *MONTH)
+    unique = unique_postings(postings, ["posting_id", "account_id", *CODE, *MONTH])
+    return (unique.groupBy(*CODE, *MONTH)
             .agg(F.count(F.lit(1)).alias("postings"),
                  F.approx_count_distinct("account_id", rsd=relative_sd).alias("accounts_est")))
 
