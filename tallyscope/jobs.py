@@ -91,95 +91,130 @@ def processing_log(spark: SparkSession, root: str) -> DataFrame:
 # Rule sets and cases -----------------------------------------------------------
 
 def flag_business(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold rule and documented business rule flags of every scored row: a limit breach, a
+    new code, a fall to zero after non-zero history, or a 'Grand Total' row."""
     return cases.flag_business(billing_tables(spark, root))
 
 
 def rule_set_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The statistical, threshold and business rule sets side by side on every scored row,
+    never blended."""
     return cases.rule_set_comparison(billing_tables(spark, root))
 
 
 def rule_agreement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cycle: rows flagged by each rule set, by all three, by none and by the statistical
+    rule alone."""
     return cases.rule_agreement_summary(billing_tables(spark, root))
 
 
 def alarm_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month alarm weight of every row and its colour band (gray unless the
+    threshold rule flags it)."""
     return cases.alarm_bands(billing_tables(spark, root))
 
 
 def build_anomaly_cases(spark: SparkSession, root: str) -> DataFrame:
+    """One case per row breaching its bill type's limits, with score, severity, reason and the
+    fields of a newly opened case."""
     return cases.build_anomaly_cases(billing_tables(spark, root))
 
 
 # Registry and dimensions -------------------------------------------------------
 
 def register_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The cycle registry: label, dates, current file and stored counts of every cycle with a
+    valid file."""
     return registry.register_cycles(billing_tables(spark, root))
 
 
 def upsert_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The billing code dimension keyed by (bill_type, billing_code): description, first and
+    last billing month seen."""
     return registry.upsert_codes(billing_tables(spark, root))
 
 
 def default_code_labels(spark: SparkSession, root: str) -> DataFrame:
+    """A readable label for every code: its bill type's name and the code."""
     return registry.default_code_labels(registry.upsert_codes(billing_tables(spark, root)))
 
 
 def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored row with its registered cycle label and code dimension entry."""
     return registry.resolve_keys_job(billing_tables(spark, root))
 
 
 # Reports --------------------------------------------------------------------------
 
 def anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    """The analyst report: statistically flagged rows of each cycle with their code
+    descriptions, description last."""
     return reports.anomaly_report(_frames(spark, root))
 
 
 def format_report(spark: SparkSession, root: str) -> DataFrame:
+    """The analyst report for reviewers: amounts as dollars, ratios as percentages."""
     return reports.format_report(_frames(spark, root))
 
 
 def cycle_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per cycle: rows, flagged rows, distinct codes and distinct bill types."""
     return reports.cycle_stats(_frames(spark, root))
 
 
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cycle and bill type: flagged rows with their mean signed change and mean percent
+    change."""
     return reports.anomaly_summary(_frames(spark, root))
 
 
 def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered cycle's header with its per-bill-type anomaly figures as a list."""
     return reports.cycle_summary(_frames(spark, root))
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Registered cycles rolled up by billing month: cycles, records and anomalies."""
     return reports.monthly_summary(_frames(spark, root))
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row: scored rows, distinct codes, distinct bill types and the size of the code
+    dimension."""
     return reports.dataset_overview(_frames(spark, root))
 
 
 def code_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per code: first and last billing month, occurrences and statistically flagged
+    occurrences."""
     return reports.code_lifetime_stats(_frames(spark, root))
 
 
 def year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's billed total per bill type beside the same month a year earlier."""
     return reports.year_over_year(_frames(spark, root))
 
 
 def distinct_months(spark: SparkSession, root: str) -> DataFrame:
+    """The billing months present, keyed 'YYYY-MM' and labelled for a month picker."""
     return reports.distinct_months(_frames(spark, root))
 
 
 def filter_billing(spark: SparkSession, root: str, cycle_number: int | None = None,
                    billing_month: str | None = "2025-02", bill_type: str | None = "ACR") -> DataFrame:
+    """Scored rows matching every given filter: cycle number, billing month 'YYYY-MM' and bill
+    type."""
     return reports.filter_billing(_frames(spark, root), cycle_number, billing_month, bill_type)
 
 
 def sample_cycles(spark: SparkSession, root: str, n: int = 2, seed: int = 7) -> DataFrame:
+    """Every scored row of n cycles picked by a seeded hash, for analyst review; fails when
+    fewer exist."""
     return reports.sample_cycles(_frames(spark, root), n, seed)
 
 
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recently processed statistically flagged rows."""
     return reports.recent_anomalies(_frames(spark, root))
 
 
@@ -189,117 +224,152 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_history(spark: SparkSession, root: str, code: str = "SEC0000007") -> DataFrame:
+    """Every scored row of one billing code in any bill type, newest processed cycle first."""
     return reports.code_history(_frames(spark, root), code)
 
 
 def cycle_detail(spark: SparkSession, root: str, year: int = 2024, month: int = 2,
                  cycle_number: int = 30) -> DataFrame:
+    """Every scored row of one cycle with its code description, ordered by bill type and code."""
     return reports.cycle_detail(_frames(spark, root), year, month, cycle_number)
 
 
 def processing_history(spark: SparkSession, root: str) -> DataFrame:
+    """All registered cycles, newest processed first."""
     return reports.processing_history(_frames(spark, root))
 
 
 def recent_cycles(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Cycles processed in the six months up to `as_of`, with case and row counts, newest
+    first."""
     return reports.recent_cycles(_frames(spark, root), as_of)
 
 
 def monthly_totals(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Total active amount per billing month and bill type over the recently processed cycles."""
     return reports.monthly_totals(_frames(spark, root), as_of)
 
 
 def monthly_pivot(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """The latest six billing months of the recent totals, one column per bill type."""
     return reports.monthly_pivot(_frames(spark, root), as_of)
 
 
 def kpis(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Headline figures: total billed amount, cases, critical cases and recently processed
+    cycles."""
     return reports.kpis(_frames(spark, root), as_of)
 
 
 def severity_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Case counts per (severity, anomaly type), per severity and per type."""
     return reports.severity_type_counts(_frames(spark, root))
 
 
 def anomalies_by_bill_type(spark: SparkSession, root: str) -> DataFrame:
+    """Case counts for the four bill types, zero where a type has none."""
     return reports.anomalies_by_bill_type(_frames(spark, root))
 
 
 def top_anomaly_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten billing codes with the most cases."""
     return reports.top_anomaly_codes(_frames(spark, root))
 
 
 def recurring_anomaly_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes with cases in at least three consecutive billing months, with their longest run."""
     return reports.recurring_anomaly_codes(_frames(spark, root))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of active amounts per bill type and billing
+    month."""
     return postings.approx_amount_quantiles(_frames(spark, root).scored)
 
 
 # Workflow --------------------------------------------------------------------------
 
 def append_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Every submitted analyst note, accepted or rejected with a reason (missing field, unknown
+    case)."""
     return workflow.append_notes(_frames(spark, root))
 
 
 def case_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current workflow state of every case from its latest valid status update."""
     return workflow.case_status(_frames(spark, root))
 
 
 def anomaly_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard case feed: every case with cycle, amounts, state and accepted notes,
+    numbered newest first."""
     return workflow.anomaly_feed(_frames(spark, root))
 
 
 def billing_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard billing table: every scored row with cycle, optional case and its notes,
+    numbered newest first."""
     return workflow.billing_feed(_frames(spark, root))
 
 
 def billing_page(spark: SparkSession, root: str, page: int = 3, size: int = 50) -> DataFrame:
+    """One page of the billing table with the table's size, page count and cases on the page."""
     return workflow.billing_page(_frames(spark, root), page, size)
 
 
 def draft_notes(spark: SparkSession, root: str, analyst_name: str = "Draft") -> DataFrame:
+    """A templated first note for the five highest-scoring cases."""
     return workflow.draft_notes(_frames(spark, root), analyst_name)
 
 
 def purge_cycles(spark: SparkSession, root: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """Accepted notes after purging every cycle of a billing month: links to purged cycles are
+    nulled."""
     return workflow.purge_cycles(_frames(spark, root), year, month)
 
 
 def analyst_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignee (unassigned as its own group): open, closed and researched cases."""
     return workflow.analyst_workload(_frames(spark, root))
 
 
 def case_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per bill type: cases by current status and the false-positive share of closed cases."""
     return workflow.case_resolution_summary(_frames(spark, root))
 
 
 # Postings --------------------------------------------------------------------------
 
 def posting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Postings that arrived more than once, with their number of copies."""
     return postings.posting_duplicates(billing_tables(spark, root).charge_postings)
 
 
 def late_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings posted after their billing month had closed, with the whole days late."""
     return postings.late_postings(billing_tables(spark, root).charge_postings)
 
 
 def build_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ladder rows from postings: a code's month total beside its five previous months."""
     return postings.build_ladder(billing_tables(spark, root).charge_postings)
 
 
 def score_posting_ladders(spark: SparkSession, root: str) -> DataFrame:
+    """Posting ladders scored with the statistical rule, each billing month one population."""
     t = billing_tables(spark, root)
     return postings.score_posting_ladders(t.charge_postings, resolve_thresholds(t.rule_settings))
 
 
 def posting_ladder_cases(spark: SparkSession, root: str) -> DataFrame:
+    """The threshold rule on posting ladders, with raw score and severity of each flagged code-
+    month."""
     t = billing_tables(spark, root)
     return postings.posting_ladder_cases(t.charge_postings, resolve_thresholds(t.rule_settings))
 
 
 def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct postings and an estimate of distinct accounts per code and billing month."""
     return postings.approx_distinct_accounts(billing_tables(spark, root).charge_postings)
 
 
