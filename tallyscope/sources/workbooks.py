@@ -100,3 +100,24 @@ def workbook_rejects(decoded: DataFrame) -> DataFrame:
     """Workbooks that could not be decoded, with the error."""
     return decoded.filter(F.col("decode_error").isNotNull()).select("source_file",
                                                                     "decode_error")
+
+
+# Lookup workbooks and the bill type whose descriptions each one holds.
+LOOKUP_FILES = {
+    "Single_Event_Charge_Codes.xlsx": "SEC",
+    "Account_Correction_Codes.xlsx": "ACR",
+}
+
+
+def lookup_rows(decoded: DataFrame) -> DataFrame:
+    """Description lookup rows from decoded lookup workbooks, in the layout of
+    `code_descriptions`: the bill type comes from the workbook's name, and
+    workbooks that are not lookups are left out."""
+    name = F.substring_index(F.col("source_file"), "/", -1)
+    bill_type = None
+    for file_name, code in LOOKUP_FILES.items():
+        bill_type = (F.when(name == file_name, F.lit(code)) if bill_type is None
+                     else bill_type.when(name == file_name, F.lit(code)))
+    ok = decoded.filter(F.col("decode_error").isNull()).withColumn("bill_type", bill_type)
+    return ok.filter(F.col("bill_type").isNotNull() & F.col("billing_code").isNotNull()).select(
+        "billing_code", "bill_type", "description", name.alias("lookup_file"))

@@ -62,3 +62,24 @@ def test_cycle_workbooks_hold_all_rows_and_flagged_rows(spark, tiny_tables, tmp_
     assert read[0][2] == {i: c for i, c in enumerate(SCORED_COLUMNS)}
     assert len(read) - 1 == first.all_rows
     assert os.path.basename(first.path).startswith("Cycle_")
+
+
+def test_lookup_workbooks_become_description_rows(spark, tmp_path):
+    from tallyscope.operators.lookups import description_lookup
+    from tallyscope.sources.workbooks import lookup_rows
+    folder = tmp_path / "lookups"
+    folder.mkdir()
+    # made-up lookup workbooks
+    write_workbook(str(folder / "Single_Event_Charge_Codes.xlsx"), [
+        ("Codes", ["Billing_CODE", "Billing Code Description"],
+         iter([(2, ["SEC0000001", " Late fee "]), (3, ["SEC0000001", "Another"]),
+               (4, ["SEC0000002", None])]))])
+    write_workbook(str(folder / "Account_Correction_Codes.xlsx"), [
+        ("Codes", ["Billing_CODE", "Billing Code Description"], iter([(2, ["ACR0000009", "Refund"])]))])
+    write_workbook(str(folder / "Other.xlsx"), [
+        ("Codes", ["Billing_CODE", "Billing Code Description"], iter([(2, ["X1", "ignored"])]))])
+    rows = lookup_rows(scan_workbooks(spark, str(folder)))
+    assert rows.count() == 4
+    got = sorted(tuple(r) for r in description_lookup(rows).collect())
+    assert got == [("ACR", "ACR0000009", "Refund"), ("SEC", "SEC0000001", "Another"),
+                   ("SEC", "SEC0000002", None)]
