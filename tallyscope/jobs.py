@@ -24,8 +24,8 @@ from tallyscope.sources.tables import billing_tables
 DASHBOARD_AS_OF = dt.datetime(2025, 8, 1)
 
 
-def _frames(spark: SparkSession, root: str) -> AuditFrames:
-    return AuditFrames(billing_tables(spark, root))
+def _frames(spark: SparkSession, root: str, keep_scored: bool = True) -> AuditFrames:
+    return AuditFrames(billing_tables(spark, root), keep_scored=keep_scored)
 
 
 # Scoring -------------------------------------------------------------------
@@ -204,7 +204,8 @@ def filter_billing(spark: SparkSession, root: str, cycle_number: int | None = No
                    billing_month: str | None = "2025-02", bill_type: str | None = "ACR") -> DataFrame:
     """Scored rows matching every given filter: cycle number, billing month 'YYYY-MM' and bill
     type."""
-    return reports.filter_billing(_frames(spark, root), cycle_number, billing_month, bill_type)
+    return reports.filter_billing(_frames(spark, root, keep_scored=False), cycle_number,
+                                  billing_month, bill_type)
 
 
 def sample_cycles(spark: SparkSession, root: str, n: int = 2, seed: int = 7) -> DataFrame:
@@ -225,7 +226,7 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def code_history(spark: SparkSession, root: str, code: str = "SEC0000007") -> DataFrame:
     """Every scored row of one billing code in any bill type, newest processed cycle first."""
-    return reports.code_history(_frames(spark, root), code)
+    return reports.code_history(_frames(spark, root, keep_scored=False), code)
 
 
 def cycle_detail(spark: SparkSession, root: str, year: int = 2024, month: int = 2,

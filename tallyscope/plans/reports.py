@@ -24,8 +24,8 @@ from tallyscope.operators.rules import add_business_flag, add_threshold_terms
 from tallyscope.plans.cases import RULE_TERMS_PART, cases_from_terms
 from tallyscope.plans.registry import (ANOMALY_REPORT_SQL_BODY, CODES_CTES, CODES_PART,
                                        REGISTRY_COLUMNS, REGISTRY_CTES, REGISTRY_PART,
-                                       codes_from_rows, cycle_counts, month_start,
-                                       registry_from)
+                                       codes_from_rows, cycle_counts, cycle_label,
+                                       month_start, registry_from)
 from tallyscope.plans.scoring import ROW_KEY, SCORED_COLUMNS, SCORED_ROWS_CTES, scored_rows
 from tallyscope.sources.cycle_files import CYCLE_KEY, current_files
 from tallyscope.sources.tables import BillingTables
@@ -46,9 +46,11 @@ class AuditFrames:
     """The scored rows, registry and cases of one data set, built once per
     job so that reports sharing them share one plan."""
 
-    def __init__(self, tables: BillingTables, thresholds: Thresholds | None = None):
+    def __init__(self, tables: BillingTables, thresholds: Thresholds | None = None,
+                 keep_scored: bool = True):
         self.tables = tables
         self.thresholds = thresholds or resolve_thresholds(tables.rule_settings)
+        self.keep_scored = keep_scored
         self._scored = None
         self._registry = None
         self._cases = None
@@ -57,15 +59,26 @@ class AuditFrames:
     def scored(self) -> DataFrame:
         """Scored rows with description, active_money and processed_at.
 
-        Several reports of one job read them (cases, registry counts, the
-        rows themselves), so they are persisted in memory and on disk;
-        lost blocks are recomputed from their deterministic lineage.
+        Reports that read them several times over all cycles (cases, registry
+        counts, the rows themselves) keep them in memory and on disk; lost
+        blocks are recomputed from their deterministic lineage.  A report
+        that filters them (one code, one cycle) is built with
+        `keep_scored=False`, so its filter reaches the scan instead.
         """
         if self._scored is None:
-            self._scored = scored_rows(self.tables, self.thresholds).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            scored = scored_rows(self.tables, self.thresholds)
+            self._scored = scored.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_scored \
+                else scored
         return self._scored
 
+    def cycle_labels(self) -> DataFrame:
+        """Label and processing time of every cycle's current file (one row per
+        cycle), without the counts the full registry needs."""
+        files = current_files(self.tables.file_status())
+        return files.select(*CYCLE_KEY, cycle_label(F.col("year"), F.col("month"),
+                                                    F.col("cycle_number")).alias("cycle_label"),
+                            F.col("modified_at").alias("processed_at"))
+
     @property
     def registry(self) -> DataFrame:
         if self._registry is None:
@@ -271,7 +284,7 @@ def latest_scored_rows(frames: AuditFrames, k: int = 100) -> DataFrame:
 def code_history(frames: AuditFrames, code: str) -> DataFrame:
     """Every scored row of one billing code (any type), newest processed first."""
     rows = frames.scored.filter(F.col("billing_code") == F.lit(code))
-    labels = frames.registry.select(*CYCLE_KEY, "cycle_label")
+    labels = frames.cycle_labels().select(*CYCLE_KEY, "cycle_label")
     joined = rows.join(F.broadcast(labels), CYCLE_KEY)
     order = [F.col("processed_at").desc(), *[F.col(c) for c in ROW_KEY]]
     return with_position(joined, order).select(*SCORED_COLUMNS, "cycle_label", "processed_at",
