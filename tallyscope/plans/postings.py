@@ -50,9 +50,12 @@ def posting_duplicates(postings: DataFrame) -> DataFrame:
 
 
 def period_end(year: F.Column, month: F.Column) -> F.Column:
-    """First instant of the month after (year, month), in the session time zone."""
-    first = F.make_date(year, month, F.lit(1))
-    return F.add_months(first, 1).cast("timestamp")
+    """First instant (UTC) of the month after (year, month), whatever the
+    session time zone."""
+    next_year = F.when(month == 12, year + 1).otherwise(year)
+    next_month = F.when(month == 12, F.lit(1)).otherwise(month + 1)
+    return F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0),
+                            F.lit("UTC"))
 
 
 def late_postings(postings: DataFrame) -> DataFrame:

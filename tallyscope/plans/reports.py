@@ -124,7 +124,10 @@ def months_before(as_of: dt.datetime, months: int) -> dt.datetime:
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    """A literal instant; a naive `value` is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
 
 
 # ---------------------------------------------------------------------------
