@@ -190,6 +190,12 @@ def code_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.code_lifetime_stats(_frames(spark, root))
 
 
+def description_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per SEC and ACR: codes seen, codes the lookup describes, and rows whose
+    code has no description."""
+    return reports.description_coverage(_frames(spark, root))
+
+
 def year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Each month's billed total per bill type beside the same month a year earlier."""
     return reports.year_over_year(_frames(spark, root))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyscope.functions.positions import top_with_position, with_position
 from tallyscope.functions.text import dollars, percent
-from tallyscope.operators.lookups import attach_descriptions, description_lookup
+from tallyscope.operators.lookups import LOOKUP_TYPES, attach_descriptions, description_lookup
 from tallyscope.operators.thresholds import BILL_TYPES, Thresholds, resolve_thresholds
 from tallyscope.operators.rules import add_business_flag, add_threshold_terms
 from tallyscope.plans.cases import RULE_TERMS_PART, cases_from_terms
@@ -212,6 +212,22 @@ def code_lifetime_stats(frames: AuditFrames) -> DataFrame:
                     "occurrences", "anomaly_count"))
 
 
+def description_coverage(frames: AuditFrames) -> DataFrame:
+    """Per lookup bill type (SEC, ACR): the codes seen in scored rows, how many
+    of them the lookup describes, and the rows whose code it does not."""
+    lookup = description_lookup(frames.tables.code_descriptions)
+    per_code = (frames.scored.filter(F.col("bill_type").isin(*LOOKUP_TYPES))
+                .groupBy("bill_type", "billing_code").agg(F.count(F.lit(1)).alias("_rows")))
+    joined = per_code.join(lookup, ["bill_type", "billing_code"], "left")
+    missing = F.col("description").isNull()
+    return joined.groupBy("bill_type").agg(
+        F.count(F.lit(1)).alias("codes"),
+        F.count_if(~missing).alias("described_codes"),
+        F.count_if(missing).alias("undescribed_codes"),
+        F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("undescribed_rows"))
+
+
 def month_type_totals(scored: DataFrame) -> DataFrame:
     """Exact total of active amounts per billing month and bill type."""
     return (scored.groupBy("year", "month", "bill_type")
@@ -652,3 +668,15 @@ SELECT bill_type, billing_code, CAST(arg_max(len, (len, -s)) AS INT) AS longest_
        count(*) AS run_count
 FROM runs GROUP BY bill_type, billing_code
 """
+
+DESCRIPTION_COVERAGE_SQL = f"""
+WITH {CODES_CTES},
+per_code AS (SELECT bill_type, billing_code, count(*) AS n FROM scored
+             WHERE bill_type IN ('SEC', 'ACR') GROUP BY bill_type, billing_code)
+SELECT p.bill_type, count(*) AS codes,
+       count(*) FILTER (WHERE l.description IS NOT NULL) AS described_codes,
+       count(*) FILTER (WHERE l.description IS NULL) AS undescribed_codes,
+       coalesce(sum(p.n) FILTER (WHERE l.description IS NULL), 0) AS undescribed_rows
+FROM per_code p LEFT JOIN lookup l USING (bill_type, billing_code)
+GROUP BY p.bill_type
+"""

@@ -42,6 +42,7 @@ CASES = {
     "dataset_overview": (reports.dataset_overview, reports.DATASET_OVERVIEW_SQL),
     "code_lifetime_stats": (reports.code_lifetime_stats, reports.CODE_LIFETIME_STATS_SQL),
     "year_over_year": (reports.year_over_year, reports.YEAR_OVER_YEAR_SQL),
+    "description_coverage": (reports.description_coverage, reports.DESCRIPTION_COVERAGE_SQL),
     "distinct_months": (reports.distinct_months, reports.DISTINCT_MONTHS_SQL),
     "filter_billing": (lambda f: reports.filter_billing(f, None, "2025-02", "ACR"),
                        reports.FILTER_BILLING_SQL),
