@@ -10,34 +10,28 @@ new folder and becomes visible by a small commit that names it:
   scan to the current load's partitions.  Rescoring a cycle writes a new
   load and moves the pointer; purging a cycle drops it from the pointer.
 * Tables that change as a whole (registry, code dimension, cases, notes,
-  ledgers) are snapshots: `<table>/v=000007.<attempt>/`.  Readers take the
-  highest version with a `_SUCCESS` marker; a repeated attempt of the same
+  ledgers) are snapshots: `<table>/v=000007.<attempt>/`, committed by
+  appending one row to `<table>.commits` once the data is written.  Readers
+  take the highest committed version; a repeated attempt of the same
   version (a replayed streaming batch) writes identical content beside it.
 * Audit tables (processing log, quarantine) are appended.
 
 Old loads and versions stay until an operator's retention job removes them.
-The root must be a path the driver can list (a local or mounted shared file
-system); the tables themselves are written and read by the executors.
+All reads and writes, commit logs included, go through Spark, so the root
+can be on any file system Spark supports.
 """
 
 from __future__ import annotations
 
-import os
-import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.sources.cycle_files import CYCLE_KEY
 
-_VERSION = re.compile(r"^v=(\d+)\.(r[0-9a-f]+)$")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def new_id() -> str:
     """A unique, time-ordered id for one write."""
@@ -46,7 +40,8 @@ def new_id() -> str:
 
 @dataclass
 class AuditStore:
-    """Tables of one audit installation under `root` (a shared file system)."""
+    """Tables of one audit installation under `root`: any file system Spark
+    reads and writes (shared disk, HDFS, object store)."""
 
     spark: SparkSession
     root: str
@@ -54,43 +49,48 @@ class AuditStore:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
     # Snapshots ---------------------------------------------------------------
 
-    def _complete(self, table: str) -> list[tuple[int, str]]:
-        base = _local(self.path(table))
-        if not os.path.isdir(base):
+    def _commits(self, table: str) -> list:
+        """Committed (version, folder) pairs of `table`, oldest first: one
+        row per completed write, appended after its data is in place."""
+        log = self._read(self.path(f"{table}.commits"))
+        if log is None:
             return []
-        found = []
-        for name in os.listdir(base):
-            m = _VERSION.match(name)
-            if m and os.path.exists(os.path.join(base, name, "_SUCCESS")):
-                found.append((int(m.group(1)), name))
-        return sorted(found)
+        return sorted((r["version"], r["folder"]) for r in log.collect())
 
     def latest_version(self, table: str) -> int | None:
-        done = self._complete(table)
+        done = self._commits(table)
         return done[-1][0] if done else None
 
     def read_version(self, table: str, version: int) -> DataFrame | None:
-        """A complete attempt of `version`, or None."""
-        names = [n for v, n in self._complete(table) if v == version]
-        if not names:
-            return None
-        return self.spark.read.parquet(f"{self.path(table)}/{names[0]}")
+        """A committed attempt of `version`, or None."""
+        folders = [f for v, f in self._commits(table) if v == version]
+        return self.spark.read.parquet(f"{self.path(table)}/{folders[0]}") if folders else None
 
     def read_snapshot(self, table: str) -> DataFrame | None:
-        done = self._complete(table)
+        done = self._commits(table)
         if not done:
             return None
         return self.spark.read.parquet(f"{self.path(table)}/{done[-1][1]}")
 
     def write_snapshot(self, table: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as a new version of `table` (or as the given version, so
-        that repeating a streaming batch writes the same version again)."""
+        that repeating a streaming batch writes the same version again), then
+        commit it."""
         if version is None:
             latest = self.latest_version(table)
             version = 1 if latest is None else latest + 1
-        df.write.mode("errorifexists").parquet(f"{self.path(table)}/v={version:06d}.{new_id()}")
+        folder = f"v={version:06d}.{new_id()}"
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/{folder}")
+        commit = self.spark.createDataFrame([(version, folder)], "version int, folder string")
+        commit.write.mode("append").parquet(self.path(f"{table}.commits"))
         return version
 
     # Facts -----------------------------------------------------------------
@@ -128,6 +128,4 @@ class AuditStore:
         df.write.mode("append").parquet(self.path(table))
 
     def read_appended(self, table: str) -> DataFrame | None:
-        if not os.path.isdir(_local(self.path(table))):
-            return None
-        return self.spark.read.parquet(self.path(table))
+        return self._read(self.path(table))
