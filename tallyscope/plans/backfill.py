@@ -4,13 +4,18 @@ score the newest file, append validated notes and purge cycles.
 Order of the backfill, so that a failure never leaves a registered cycle
 without its rows:
 
-1. quarantine rejected files and log them as failed;
-2. write the scored rows of every cycle's current file (cycle partitions
-   replaced by dynamic overwrite);
+1. quarantine rejected files and junk amount cells, log rejected files as
+   failed and the chosen files as started;
+2. write the scored rows of every cycle's current file as a new load and
+   point each cycle at it (the previous load stays on disk, unseen);
 3. read the written rows back and register their cycles with counts;
 4. write the cases of the rescored cycles (a new snapshot that drops the
    old cases of those cycles, so a cycle that lost all its cases is cleared);
-5. merge the code dimension; 6. log the processed files as completed.
+5. merge the code dimension and record rows that resolve to no cycle or
+   code; 6. log the processed files as completed.
+
+Running it again gives the same visible tables: every step writes a new
+load or snapshot version rather than adding to the previous one.
 """
 
 from __future__ import annotations
