@@ -203,7 +203,8 @@ def detach_purged_notes(notes: DataFrame, purged_cycles: DataFrame) -> DataFrame
             "billing_code": "string", "row_no": "bigint"}
     return marked.select(
         "note_id",
-        *[F.when(purged, F.lit(None).cast(t)).otherwise(F.col(c)).alias(c) for c, t in link.items()],
+        *[F.when(purged, F.lit(None).cast(t)).otherwise(F.col(c)).alias(c)
+          for c, t in link.items()],
         "analyst_name", "note", "created_at")
 
 
