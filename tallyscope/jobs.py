@@ -335,6 +335,13 @@ def purge_cycles(spark: SparkSession, root: str, year: int = 2024, month: int =
     return workflow.purge_cycles(_frames(spark, root), year, month)
 
 
+def case_aging(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Cases still open or under investigation at `as_of`, with days since
+    their cycle was processed and since their last status update."""
+    moment = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    return workflow.case_aging(_frames(spark, root), moment)
+
+
 def analyst_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per assignee (unassigned as its own group): open, closed and researched cases."""
     return workflow.analyst_workload(_frames(spark, root))

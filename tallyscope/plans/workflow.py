@@ -218,6 +218,24 @@ def purge_cycles(frames: AuditFrames, year: int, month: int) -> DataFrame:
     return detach_purged_notes(accepted_notes(frames), cycles_of_month(frames, year, month))
 
 
+def case_aging(frames: AuditFrames, as_of) -> DataFrame:
+    """Cases still open or under investigation at `as_of` (an instant), with
+    whole days since their cycle was processed and since their last status
+    update (null without one)."""
+    state = case_status(frames).filter(F.col("status").isin(*OPEN_STATES))
+    cases = frames.cases.select(*ROW_KEY, "billing_code", "severity")
+    labels = frames.registry.select(*CYCLE_KEY, "processed_at")
+    at = F.lit(as_of)
+
+    def days(since: Column) -> Column:
+        return F.floor((F.unix_seconds(at) - F.unix_seconds(since)) / F.lit(86400)).cast("int")
+
+    return (state.join(cases, ROW_KEY).join(F.broadcast(labels), CYCLE_KEY)
+            .select(*ROW_KEY, "billing_code", "severity", "status", "assigned_to",
+                    days(F.col("processed_at")).alias("days_open"),
+                    days(F.col("updated_at")).alias("days_since_update")))
+
+
 def analyst_workload(frames: AuditFrames) -> DataFrame:
     """Per assignee (null as its own group): open, closed and researched cases."""
     return case_status(frames).groupBy("assigned_to").agg(
@@ -374,3 +392,17 @@ SELECT bill_type, count(*) AS case_count,
          AS false_positive_rate
 FROM state GROUP BY bill_type
 """
+
+CASE_AGING_SQL = f"""
+WITH {WORKFLOW_CTES}
+SELECT s.year, s.month, s.cycle_number, s.bill_type, s.row_no, c.billing_code, c.severity,
+       s.status, s.assigned_to,
+       CAST(floor((epoch(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch(g.processed_at)) / 86400) AS INT)
+         AS days_open,
+       CAST(floor((epoch(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch(s.updated_at)) / 86400) AS INT)
+         AS days_since_update
+FROM state s
+JOIN cases c USING (year, month, cycle_number, bill_type, row_no)
+JOIN registry g USING (year, month, cycle_number)
+WHERE s.status IN ('open', 'investigating')
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from compare import assert_matches_sql, spark_rows
@@ -23,6 +25,8 @@ CASES = {
     "draft_notes": (workflow.draft_notes, workflow.DRAFT_NOTES_SQL),
     "purge_cycles": (lambda f: workflow.purge_cycles(f, 2024, 1), workflow.PURGE_CYCLES_SQL),
     "analyst_workload": (workflow.analyst_workload, workflow.ANALYST_WORKLOAD_SQL),
+    "case_aging": (lambda f: workflow.case_aging(
+        f, dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)), workflow.CASE_AGING_SQL),
     "case_resolution_summary": (workflow.case_resolution_summary,
                                 workflow.CASE_RESOLUTION_SUMMARY_SQL),
     "posting_duplicates": (lambda f: postings.posting_duplicates(f.tables.charge_postings),
