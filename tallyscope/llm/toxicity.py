@@ -139,19 +139,24 @@ class ToxicityModel:
         seen: Counter = Counter()
         hits: Counter = Counter()
         # Copies of one text would lend their rare words false weight, so examples
-        # that share their longest word count once.
-        single = {max(own, key=lambda w: (len(w), w)): (own, label)
-                  for own, label in zip(words, labels, strict=True) if own}
+        # that share their three longest words count once.
+        single = {tuple(sorted(own, key=lambda w: (-len(w), w))[:3]): (own, label)
+                  for own, label in zip(words, labels, strict=True)}
         for own, label in single.values():
             terms = {(w, True) for w in own} | {(w[:n], False) for w in own for n in PREFIX_LENGTHS if len(w) > n}
             seen.update(terms)
             if label:
                 hits.update(terms)
+        # A beginning that only one or two toxic words have says no more than those words.
+        endings = Counter(w[:n] for w in {w for own, label in single.values() if label for w in own}
+                          for n in PREFIX_LENGTHS if len(w) > n)
         rate = labels.mean()
         ranked = []
         for term, n_hits in hits.items():
             n = seen[term]
             deviation = (n_hits - n * rate) / math.sqrt(n * rate * (1 - rate))
+            if not term[1] and endings[term[0]] < 3:
+                continue
             if n >= min_examples and deviation >= min_deviation and 2 * n_hits > n:
                 ranked.append((-deviation, term))
         return [term for _, term in sorted(ranked)[:max_terms]]
