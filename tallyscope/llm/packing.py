@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.tokens import TextEncoder, in_groups
+from tallyscope.llm.tokens import TextEncoder
+from tallyscope.llm.words import parts
 
 #: Pieces that a task holds while it looks for the best combination.
 POOL = 8192
@@ -128,14 +129,14 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int, window: i
         kind = pa.int64()
         for batch in batches:
             kind = batch.schema.field(0).type
-            rows = iter(batch.column(0).to_pylist())
-            for group in in_groups(batch.column(1).to_pylist()):
+            for part in parts(batch):
                 runs = []
-                for ids in encode(group):
-                    name, whole = next(rows), len(ids) // window * window
+                texts = encode(part.column(1).to_pylist())
+                for name, ids in zip(part.column(0).to_pylist(), texts, strict=True):
+                    whole = len(ids) // window * window
                     runs += [[(name, at, len(ids), ids[at:at + window])] for at in range(0, whole, window)]
                     if whole < len(ids):
-                        packer.add((name, whole, len(ids), ids[whole:]))
+                        packer.add((name, whole, len(ids), ids[whole:].copy()))
                 while packer.size > POOL and packer.tokens >= window:
                     runs.append(packer.fill())
                 yield table(runs)

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyscope.llm.words import parts
+
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -102,13 +104,15 @@ def with_secrets(texts: DataFrame, text: str = "text", mask: bool = False) -> Da
     """
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = keyword_automaton()
-        for batch in batches:
-            values = batch.to_pylist()
-            found = [find_secrets(value, automaton) for value in values]
+
+        def result(texts: list[str | None]) -> pa.Array:
+            found = [find_secrets(t, automaton) for t in texts]
             if mask:
-                yield pa.array([masked(v, f) for v, f in zip(values, found, strict=True)], pa.string())
-            else:
-                yield pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found], pa.list_(SPAN))
+                return pa.array([masked(t, f) for t, f in zip(texts, found, strict=True)], pa.string())
+            return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in f] for f in found], pa.list_(SPAN))
+
+        for batch in batches:
+            yield pa.concat_arrays([result(part.to_pylist()) for part in parts(batch)] or [result([])])
 
     if mask:
         return texts.withColumn(text, F.arrow_udf(scan, "string")(F.col(text)))

@@ -3,22 +3,40 @@
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Made-up texts on which a tokenizer shows whether it ever joins text across white space.
+#: Made-up texts on which a tokenizer shows whether it ever joins text across white space,
+#: and words on which it shows whether it treats each letter on its own.
 PROBES = ["it's a b\nc  d", " lead, 12 34\tÉtude x ", "a\n\nb'll"]
-KEPT_PIECES = 500_000
+PROBE_WORDS = ["Étude", "naïveté", "straßeñandú", "ÀÍ", "token", "ΣΟΦΟΣ", "Übermut"]
+KEPT_PIECES = 450_000
+
+
+class LetterForms(dict):
+    """How a tokenizer writes each letter before it merges letters, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        form = self.tokenizer.normalizer.normalize_str(chr(letter)) if self.tokenizer.normalizer else chr(letter)
+        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(form))
+        return self[letter]
 
 
 class TextEncoder:
     """Encodes texts, remembering the ids of stretches between white space.
 
     Most stretches occur again and again, and looking them up is many times
-    faster than encoding them.  For a vocabulary that keeps white space or joins
-    across it, each text is encoded as a whole.
+    faster than encoding them.  In a new one, the word goes straight to the
+    merges, without the patterns that split longer texts.  Whether a vocabulary
+    allows either is tried first; if not, each text is encoded as a whole.
     """
 
     def __init__(self, vocabulary: str, end_id: int | None = None):
@@ -26,20 +44,39 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.end = [] if end_id is None else [end_id]
+        # Characters that a word's neighbours may have: none that joins it or could belong to a special token.
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.around = "".join(c for c in string.punctuation + string.digits if c not in special + "'")
+        self.letters = LetterForms(self.tokenizer)
+        self.model = self.tokenizer.model
         self.by_piece = all(self._whole(p) == [i for w in p.split() for i in self._whole(w)] for p in PROBES)
+        self.by_word = self.by_piece and all(self._word(w) == self._whole(w) for w in PROBE_WORDS)
         self._forget()
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _word(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.translate(self.letters))]
+
+    def _piece(self, piece: str) -> list[int]:
+        word = piece.strip(self.around)
+        if not (self.by_word and word.isalpha() and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)):
+            return self._whole(piece)
+        before, _, after = piece.partition(word)
+        for mark in (before, after):
+            if mark not in self.marks:
+                self.marks[mark] = self._whole(mark)
+        return self.marks[before] + self._word(word) + self.marks[after]
+
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.marks: dict[str, list[int]] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        ids = [f.ids for f in found]
+        ids = [self._piece(p.decode()) for p in pieces]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
@@ -64,15 +101,3 @@ class TextEncoder:
         cuts = np.r_[0, ends][np.cumsum(counts)] if counts else []
         end = np.array(self.end, dtype=np.uint32)
         return [np.r_[part, end] for part in np.split(ids, cuts[:-1])] if counts else []
-
-
-def in_groups(values: list, characters: int = 2_000_000) -> list[list]:
-    """The texts in runs of about so many characters, each text whole."""
-    groups, size = [[]], 0
-    for value in values:
-        if size > characters:
-            groups.append([])
-            size = 0
-        groups[-1].append(value)
-        size += len(value or "")
-    return groups

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -21,3 +24,9 @@ def lower_words(text: str | None) -> list[bytes]:
 def plain_words(text: str | None) -> list[bytes]:
     """Lower-case words of any script without ASCII punctuation."""
     return (text or "").lower().encode().translate(PUNCTUATION_TO_SPACE).split()
+
+
+def parts(batch: pa.Array | pa.RecordBatch, rows: int = 256) -> Iterator[pa.Array | pa.RecordBatch]:
+    """A batch in short slices, so that few texts at a time become Python strings."""
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
