@@ -18,25 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.words import plain_words
+from tallyscope.llm.words import plain_words, shingle_hashes
 
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
-                    0xFF51AFD7ED558CCD, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], dtype=np.uint64)
 FILTER_BITS = 20
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """One number per run of `size` words, equal for equal runs within one process."""
-    n = len(words) - size + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
-    each = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    total = np.zeros(n, np.uint64)
-    for k in range(size):
-        total = (total ^ (each[k:k + n] >> np.uint64(29)) ^ each[k:k + n]) * FACTORS[k]
-    return total ^ (total >> np.uint64(32))
-
-
 class ItemSearch:
     """Exact containment search for a bounded block of short items."""
 

@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyscope.llm import decontamination, packing, secrets, simhash, toxicity
+from tallyscope.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from tallyscope.session import ensure_checkpoint_dir
 
 END_OF_TEXT = 1
 #: Labelled rows that the toxicity model is fitted on, at most.
 LABELLED_SAMPLE = 6000
 HELD_OUT_LABELS = 2
+HELD_OUT_TEXTS = 1
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +97,37 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack_documents(table(spark, folder, "documents"), vocabulary_path(), END_OF_TEXT)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model learnt from four fifths of them."""
+    texts = table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(texts.withColumn("held_out", fold("doc_id", 5) == HELD_OUT_TEXTS))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = html_text.with_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the quality rules, with the facts behind the most common ones."""
+    facts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.with_quality(table(spark, folder, "documents").select("doc_id", "text"), facts=facts)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", *facts, failed.alias("base_failed"), "kept")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    judged = url_filter.with_url_verdict(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to token files and list what these hold."""
+    path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(table(spark, folder, "documents"), path, vocabulary_path(), END_OF_TEXT)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

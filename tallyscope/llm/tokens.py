@@ -48,7 +48,7 @@ class TextEncoder:
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.around = "".join(c for c in string.punctuation + string.digits if c not in special + "'")
         self.letters = LetterForms(self.tokenizer)
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
         self.by_piece = all(self._whole(p) == [i for w in p.split() for i in self._whole(w)] for p in PROBES)
         self.by_word = self.by_piece and all(self._word(w) == self._whole(w) for w in PROBE_WORDS)
         self._forget()
@@ -57,17 +57,23 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.translate(self.letters))]
+        return [t.id for t in self.merge(word.translate(self.letters))]
 
     def _piece(self, piece: str) -> list[int]:
         word = piece.strip(self.around)
-        if not (self.by_word and word.isalpha() and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)):
+        if not self.by_word or not word.isalpha():
             return self._whole(piece)
+        if not piece.isascii() and not (word.lower().isalpha() and unicodedata.is_normalized("NFC", word)):
+            return self._whole(piece)
+        if word == piece:
+            return self._word(word)
         before, _, after = piece.partition(word)
-        for mark in (before, after):
-            if mark not in self.marks:
-                self.marks[mark] = self._whole(mark)
-        return self.marks[before] + self._word(word) + self.marks[after]
+        return self._mark(before) + self._word(word) + self._mark(after)
+
+    def _mark(self, mark: str) -> list[int]:
+        if mark not in self.marks:
+            self.marks[mark] = self._whole(mark)
+        return self.marks[mark]
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
