@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain signed decimal, anchored at both ends.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-# Exact money type of stored amounts: fifteen digits, two after the point.
-MONEY = "decimal(15,2)"
+# Exact money type of stored amounts: eighteen digits before the point, two after.
+MONEY = "decimal(20,2)"
 
 
 def is_plain_decimal(text: Column) -> Column:

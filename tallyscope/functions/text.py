@@ -1,8 +1,7 @@
 """Text helpers: Unicode-aware trimming and display formats for reviewers.
 
-All formatting is built from integers (cents, or hundredths of a percent) so
-that rounding is exactly half up, never banker's rounding or a binary
-floating-point artefact.
+Numbers are rounded as exact decimals, so that rounding is half up, never
+banker's rounding or a binary floating-point artefact.
 """
 
 from __future__ import annotations
@@ -29,51 +28,30 @@ def blank_to_null(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def _half_up_units(value: Column, places: int) -> Column:
-    """Round half up (away from zero) to `places` decimals, as a long number
-    of units (cents for two places)."""
-    # decimal(28,10) times a three-digit factor stays within 38 digits, so
-    # Spark keeps all ten decimals instead of rounding the product first.
-    scaled = F.abs(value).cast("decimal(28,10)") * F.lit(10 ** places).cast("decimal(3,0)")
-    units = F.floor(scaled + F.lit(0.5).cast("decimal(2,1)")).cast("long")
-    return F.when(value < 0, -units).otherwise(units)
-
-
-def _grouped(units_abs: Column, places: int) -> Column:
-    """Digits of `units_abs / 10**places` with comma thousands groups and
-    exactly `places` decimals."""
-    whole = F.floor(units_abs / F.lit(10 ** places)).cast("long")
-    frac = (units_abs % F.lit(10 ** places)).cast("long")
-    whole_text = F.format_number(whole, 0)
-    if places == 0:
-        return whole_text
-    return F.concat(whole_text, F.lit("."), F.lpad(frac.cast("string"), places, "0"))
+def _rounded(value: Column, places: int) -> Column:
+    """|value| rounded half up as an exact decimal; null if it has over 28 whole digits."""
+    return F.round(F.abs(value).try_cast("decimal(38,10)"), places)
 
 
 def grouped_amount(value: Column, places: int = 2) -> Column:
     """|value| rounded half up, written with thousands groups: 1,234.50."""
-    units = _half_up_units(value, places)
-    return _grouped(F.abs(units), places)
+    return F.coalesce(F.format_number(_rounded(value, places), places), F.format_number(F.abs(value), places))
+
+
+def _minus(value: Column, places: int) -> Column:
+    """A '-' for a number that is still negative once rounded."""
+    return F.when((value < 0) & F.coalesce(_rounded(value, places) > 0, F.lit(True)), "-").otherwise("")
 
 
 def dollars(value: Column) -> Column:
     """Money for display: '$1,234.50', '-$12.00', '$0.00'; null stays null."""
-    units = _half_up_units(value, 2)
-    text = F.concat(F.lit("$"), _grouped(F.abs(units), 2))
-    return F.when(value.isNull(), F.lit(None).cast("string")) \
-        .when(units < 0, F.concat(F.lit("-"), text)).otherwise(text)
+    return F.concat(_minus(value, 2), F.lit("$"), grouped_amount(value, 2))
 
 
 def signed_fixed(value: Column, places: int) -> Column:
     """A number rounded half up to `places` decimals, written without groups,
     with a '-' for negative results: '-12.5', '3.0'."""
-    units = _half_up_units(value, places)
-    a = F.abs(units)
-    whole = F.floor(a / F.lit(10 ** places)).cast("long").cast("string")
-    frac = F.lpad((a % F.lit(10 ** places)).cast("long").cast("string"), places, "0")
-    body = F.concat(whole, F.lit("."), frac) if places else whole
-    return F.when(value.isNull(), F.lit(None).cast("string")) \
-        .when(units < 0, F.concat(F.lit("-"), body)).otherwise(body)
+    return F.concat(_minus(value, places), F.replace(grouped_amount(value, places), F.lit(",")))
 
 
 def percent(ratio: Column, places: int = 2) -> Column:

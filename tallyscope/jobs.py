@@ -16,7 +16,8 @@ from tallyscope.operators.lookups import description_lookup as _description_look
 from tallyscope.operators.thresholds import invalid_settings as _invalid_settings
 from tallyscope.operators.thresholds import resolve_thresholds
 from tallyscope.operators.thresholds import threshold_config as _threshold_config
-from tallyscope.plans import cases, postings, quality, registry, reports, scoring, workflow
+from tallyscope.plans import (cases, postings, quality, reconciliation, registry, reports, scoring,
+                              workflow)
 from tallyscope.plans.exports import cycle_export_rows, dashboard_documents
 from tallyscope.plans.reports import AuditFrames
 from tallyscope.sources.tables import billing_tables
@@ -24,8 +25,8 @@ from tallyscope.sources.tables import billing_tables
 DASHBOARD_AS_OF = dt.datetime(2025, 8, 1)
 
 
-def _frames(spark: SparkSession, root: str, keep_scored: bool = True) -> AuditFrames:
-    return AuditFrames(billing_tables(spark, root), keep_scored=keep_scored)
+def _frames(spark: SparkSession, root: str) -> AuditFrames:
+    return AuditFrames(billing_tables(spark, root))
 
 
 # Scoring -------------------------------------------------------------------
@@ -210,7 +211,7 @@ def filter_billing(spark: SparkSession, root: str, cycle_number: int | None = No
                    billing_month: str | None = "2025-02", bill_type: str | None = "ACR") -> DataFrame:
     """Scored rows matching every given filter: cycle number, billing month 'YYYY-MM' and bill
     type."""
-    return reports.filter_billing(_frames(spark, root, keep_scored=False), cycle_number,
+    return reports.filter_billing(_frames(spark, root), cycle_number,
                                   billing_month, bill_type)
 
 
@@ -232,7 +233,7 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def code_history(spark: SparkSession, root: str, code: str = "SEC0000007") -> DataFrame:
     """Every scored row of one billing code in any bill type, newest processed cycle first."""
-    return reports.code_history(_frames(spark, root, keep_scored=False), code)
+    return reports.code_history(_frames(spark, root), code)
 
 
 def cycle_detail(spark: SparkSession, root: str, year: int = 2024, month: int = 2,
@@ -335,6 +336,11 @@ def purge_cycles(spark: SparkSession, root: str, year: int = 2024, month: int =
     return workflow.purge_cycles(_frames(spark, root), year, month)
 
 
+def posting_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per code and billing month: billed against booked amounts, and the cycles that disagree."""
+    return reconciliation.posting_reconciliation(billing_tables(spark, root))
+
+
 def case_aging(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
     """Cases still open or under investigation at `as_of`, with days since
     their cycle was processed and since their last status update."""

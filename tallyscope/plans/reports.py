@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +45,9 @@ class AuditFrames:
     """The scored rows, registry and cases of one data set, built once per
     job so that reports sharing them share one plan."""
 
-    def __init__(self, tables: BillingTables, thresholds: Thresholds | None = None,
-                 keep_scored: bool = True):
+    def __init__(self, tables: BillingTables, thresholds: Thresholds | None = None):
         self.tables = tables
         self.thresholds = thresholds or resolve_thresholds(tables.rule_settings)
-        self.keep_scored = keep_scored
         self._scored = None
         self._registry = None
         self._cases = None
@@ -59,16 +56,11 @@ class AuditFrames:
     def scored(self) -> DataFrame:
         """Scored rows with description, active_money and processed_at.
 
-        Reports that read them several times over all cycles (cases, registry
-        counts, the rows themselves) keep them in memory and on disk; lost
-        blocks are recomputed from their deterministic lineage.  A report
-        that filters them (one code, one cycle) is built with
-        `keep_scored=False`, so its filter reaches the scan instead.
+        They are worked out anew for each report, so that its columns and
+        filters reach the scan; `from_store` reads kept results instead.
         """
         if self._scored is None:
-            scored = scored_rows(self.tables, self.thresholds)
-            self._scored = scored.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_scored \
-                else scored
+            self._scored = scored_rows(self.tables, self.thresholds)
         return self._scored
 
     def cycle_labels(self) -> DataFrame:
@@ -370,7 +362,7 @@ def monthly_pivot(frames: AuditFrames, as_of: dt.datetime, months: int = 6,
 
 def kpis(frames: AuditFrames, as_of: dt.datetime, months: int = 6) -> DataFrame:
     """One row of headline figures, combined by a union and one aggregate."""
-    money = "decimal(15,2)"
+    money = "decimal(20,2)"
     parts = (frames.scored.select(F.col("active_money").alias("revenue"),
                                   F.lit(0).alias("is_case"), F.lit(0).alias("is_critical"),
                                   F.lit(0).alias("is_recent"))

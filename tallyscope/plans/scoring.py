@@ -141,7 +141,7 @@ parsed AS (
   SELECT c.year, c.month, c.cycle_number, r.bill_type, r.billing_code, r.row_no,
          {", ".join(f"{_amount_sql(cell)} AS {name}" for name, cell in AMOUNT_CELLS.items())},
          CASE WHEN regexp_full_match(r.active_month, '-?[0-9]+(\\.[0-9]+)?')
-              THEN CAST(r.active_month AS DECIMAL(15,2)) END AS active_money,
+              THEN CAST(r.active_month AS DECIMAL(20,2)) END AS active_money,
          r.description, r.source_file, r.sheet_name, c.processed_at
   FROM cycle_rows r JOIN current_files c ON r.source_file = c.file_path
 ),

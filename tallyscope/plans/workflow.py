@@ -221,11 +221,13 @@ def purge_cycles(frames: AuditFrames, year: int, month: int) -> DataFrame:
 def case_aging(frames: AuditFrames, as_of) -> DataFrame:
     """Cases still open or under investigation at `as_of` (an instant), with
     whole days since their cycle was processed and since their last status
-    update (null without one)."""
-    state = case_status(frames).filter(F.col("status").isin(*OPEN_STATES))
-    cases = frames.cases.select(*ROW_KEY, "billing_code", "severity")
-    labels = frames.registry.select(*CYCLE_KEY, "processed_at")
+    update (null without one).  Cycles processed and updates made later are
+    left out."""
     at = F.lit(as_of)
+    updates = latest_case_updates(frames.tables.case_updates.filter(F.col("updated_at") <= at))
+    state = state_of_cases(frames.cases, updates).filter(F.col("status").isin(*OPEN_STATES))
+    cases = frames.cases.select(*ROW_KEY, "billing_code", "severity")
+    labels = frames.cycle_labels().select(*CYCLE_KEY, "processed_at").filter(F.col("processed_at") <= at)
 
     def days(since: Column) -> Column:
         return F.floor((F.unix_seconds(at) - F.unix_seconds(since)) / F.lit(86400)).cast("int")
@@ -393,16 +395,18 @@ SELECT bill_type, count(*) AS case_count,
 FROM state GROUP BY bill_type
 """
 
+_AS_OF = "TIMESTAMPTZ '2025-08-01 00:00:00+00'"
+
 CASE_AGING_SQL = f"""
-WITH {WORKFLOW_CTES}
+WITH {WORKFLOW_CTES.replace("FROM case_updates", f"FROM (SELECT * FROM case_updates WHERE updated_at <= {_AS_OF})")}
 SELECT s.year, s.month, s.cycle_number, s.bill_type, s.row_no, c.billing_code, c.severity,
        s.status, s.assigned_to,
-       CAST(floor((epoch(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch(g.processed_at)) / 86400) AS INT)
+       CAST(floor((epoch({_AS_OF}) - epoch(g.processed_at)) / 86400) AS INT)
          AS days_open,
-       CAST(floor((epoch(TIMESTAMPTZ '2025-08-01 00:00:00+00') - epoch(s.updated_at)) / 86400) AS INT)
+       CAST(floor((epoch({_AS_OF}) - epoch(s.updated_at)) / 86400) AS INT)
          AS days_since_update
 FROM state s
 JOIN cases c USING (year, month, cycle_number, bill_type, row_no)
 JOIN registry g USING (year, month, cycle_number)
-WHERE s.status IN ('open', 'investigating')
+WHERE s.status IN ('open', 'investigating') AND g.processed_at <= {_AS_OF}
 """

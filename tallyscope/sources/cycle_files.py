@@ -22,7 +22,7 @@ CYCLE_KEY = ["year", "month", "cycle_number"]
 # Well-formed cycle file name: month 01-12, cycle 1-30 without a leading
 # zero, four-digit year, an optional correction suffix, and nothing else.
 CYCLE_FILE_NAME_PATTERN = (
-    r"^Billing_Cycle_(0[1-9]|1[0-2])-([1-9]|[12][0-9]|30)-([0-9]{4})(_corrected)?\.xlsx$"
+    r"\ABilling_Cycle_(0[1-9]|1[0-2])-([1-9]|[12][0-9]|30)-([0-9]{4})(_corrected)?\.xlsx\z"
 )
 
 REJECT_BAD_NAME = "bad_name"

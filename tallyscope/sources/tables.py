@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyscope.sources.cycle_files import cycle_file_status
@@ -20,6 +19,7 @@ TABLE_NAMES = (
     "code_descriptions",
     "rule_settings",
     "charge_postings",
+    "ledger_entries",
     "analyst_notes",
     "case_updates",
 )
@@ -34,27 +34,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Tables whose size grows with the data; the others are listings and
-# settings with a handful of rows.
-GROWING_TABLES = ("cycle_rows", "charge_postings", "analyst_notes", "case_updates",
-                  "code_descriptions")
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has
-    cores (e.g. one large row group) over all cores, and keep that spread
-    copy (memory, then disk) so the several branches of a plan read it once.
-
-    Such an input is at most a few splits, so the copy is small.  A large
-    input already has at least as many splits as cores and is returned
-    unchanged: no shuffle and no copy at scale, where column pruning and
-    filter pushdown apply to every scan."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 @dataclass
 class BillingTables:
     """The landed tables of one data set, read lazily."""
@@ -67,18 +46,14 @@ class BillingTables:
     def table(self, name: str) -> DataFrame:
         """The table `name`, read once per data set."""
         if name not in self._read:
-            df = read_table(self.spark, self.root, name)
-            self._read[name] = spread_narrow_input(df) if name in GROWING_TABLES else df
+            self._read[name] = read_table(self.spark, self.root, name)
         return self._read[name]
 
     def file_status(self) -> DataFrame:
         """Per landed file: parsed cycle, validity, currency, reject reason and
-        rows read.  One row per landed file; kept once computed, so every plan
-        of this data set reads the same small table.  It is a deterministic
-        function of its inputs, so a lost block is simply recomputed."""
+        rows read.  One row per landed file."""
         if self._status is None:
-            self._status = cycle_file_status(self.cycle_files, self.cycle_rows).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            self._status = cycle_file_status(self.cycle_files, self.cycle_rows)
         return self._status
 
     @property
@@ -106,6 +81,11 @@ class BillingTables:
         """Long-form charges, one row per posting."""
         return self.table("charge_postings")
 
+    @property
+    def ledger_entries(self) -> DataFrame:
+        """General ledger bookings of the billed amounts, one row per entry."""
+        return self.table("ledger_entries")
+
     @property
     def analyst_notes(self) -> DataFrame:
         """Notes submitted by analysts."""

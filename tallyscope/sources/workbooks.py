@@ -49,6 +49,8 @@ _CHUNK = 20_000
 def _decode_file(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     rows: list[list] = []
     try:
+        for _ in iter_sheet_rows(content):  # to the end first: a damaged workbook gives no rows
+            pass
         sheet, columns = None, {}
         for name, number, cells in iter_sheet_rows(content):
             if name != sheet:

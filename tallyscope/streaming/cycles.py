@@ -14,7 +14,7 @@ arrival order).  Every micro-batch, in `foreachBatch`:
    nothing) and the whole cycle is rescored from that file's rows alone
    (read back from the landing files the ledger names), which replaces
    its stored rows, registry entry and cases;
-4. misnamed files are quarantined.
+4. misnamed, lock and empty files of the listing are quarantined.
 
 The z-score needs a whole cycle, and a cycle is one file, so no streaming
 state or watermark is needed; the checkpoint records which files were
@@ -25,6 +25,8 @@ gives the same stored rows as a batch backfill of the landed files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyscope.operators.thresholds import Thresholds
 from tallyscope.plans.backfill import score_and_store
 from tallyscope.sinks.store import AuditStore
-from tallyscope.sources.cycle_files import CYCLE_KEY, file_status_from_counts
+from tallyscope.sources.cycle_files import (CYCLE_KEY, REJECT_BAD_NAME, REJECT_NO_ROWS,
+                                            file_status_from_counts)
+from tallyscope.streaming.ledgers import previous_version
 
 
 def rows_of_landed_files(spark, schema, ledger: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,25 +45,26 @@ def rows_of_landed_files(spark, schema, ledger: DataFrame, files: DataFrame) ->
     parts = ledger.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
     landing = sorted({r[0] for r in parts.select("landing_file").distinct().collect()})
     wanted = files.select(F.col("file_path").alias("source_file"))
-    rows = spark.read.schema(schema).parquet(*landing)
+    rows = (spark.read.schema(schema).parquet(*landing)
+            .dropDuplicates(["source_file", "sheet_name", "row_no"]))  # a row may be delivered again
     return rows.join(F.broadcast(wanted), "source_file", "left_semi")
 
 
-def process_landed_batch(batch: DataFrame, batch_id: int, listing: DataFrame,
+def process_landed_batch(batch: DataFrame, batch_id: int, read_listing: Callable[[], DataFrame],
                          code_descriptions: DataFrame, store: AuditStore,
                          thresholds: Thresholds, schema) -> None:
     """Handle one micro-batch of decoded rows (see the module notes)."""
     spark = batch.sparkSession
     arrived = (batch.groupBy(F.col("source_file").alias("file_path"), "landing_file")
                .agg(F.count(F.lit(1)).alias("rows_read")))
-    previous = store.read_version("landed_files", batch_id) if batch_id > 0 else None
+    previous = previous_version(store, "landed_files", batch_id)
     ledger_now = arrived if previous is None else previous.unionByName(arrived)
     version = store.write_snapshot("landed_files", ledger_now, version=batch_id + 1)
     ledger = store.read_version("landed_files", version)
 
     counts = ledger.groupBy("file_path").agg(F.sum("rows_read").alias("rows_read"))
-    landed = listing.join(F.broadcast(counts.select("file_path")), "file_path", "left_semi")
-    status = file_status_from_counts(landed, counts).persist()
+    listing = read_listing()
+    status = file_status_from_counts(listing, counts)
     new_files = arrived.select("file_path").distinct()
     touched = (status.join(F.broadcast(new_files), "file_path", "left_semi")
                .filter("is_valid").select(*CYCLE_KEY).distinct())
@@ -68,26 +73,30 @@ def process_landed_batch(batch: DataFrame, batch_id: int, listing: DataFrame,
     if current.take(1):
         rows = rows_of_landed_files(spark, schema, ledger, current)
         score_and_store(rows, code_descriptions, store, current, thresholds)
-    rejected = status.join(F.broadcast(new_files), "file_path", "left_semi") \
-        .filter(~F.col("is_valid"))
+    # The whole listing is judged again, so earlier rejects stay and each is there once.
+    # A file without rows is rejected once a newer one has arrived.
+    newest = status.filter("rows_read > 0").agg(F.max("modified_at")).first()[0]
+    rejected = status.filter((F.col("reject_reason") == REJECT_BAD_NAME)
+                             | (F.col("reject_reason") == REJECT_NO_ROWS) & (F.col("modified_at") <= F.lit(newest)))
     store.write_snapshot("stream_quarantine", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason"), version=batch_id + 1)
-    status.unpersist()
 
 
-def start_cycle_scoring(rows_stream: DataFrame, listing: DataFrame, code_descriptions: DataFrame,
+def start_cycle_scoring(rows_stream: DataFrame, read_listing: Callable[[], DataFrame],
+                        code_descriptions: DataFrame,
                         store: AuditStore, checkpoint: str, thresholds: Thresholds,
                         available_now: bool = True) -> StreamingQuery:
     """Start the incremental scoring query over a file stream of decoded rows.
 
-    `listing` is the landing-folder listing (file_path, modified_at, ...);
+    `read_listing` reads the landing-folder listing (file_path, modified_at,
+    ...) and is called for each batch, so files that land later are known;
     with `available_now` the query processes what has landed and stops.
     """
     schema = rows_stream.schema
     tagged = rows_stream.select("*", F.col("_metadata.file_path").alias("landing_file"))
     writer = (tagged.writeStream
               .foreachBatch(lambda df, bid: process_landed_batch(
-                  df, bid, listing, code_descriptions, store, thresholds, schema))
+                  df, bid, read_listing, code_descriptions, store, thresholds, schema))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")

@@ -23,7 +23,7 @@ from tallyscope.sinks.store import AuditStore, new_id
 TOTALS_KEY = ["bill_type", "billing_code", "year", "month"]
 
 
-def _previous(store: AuditStore, table: str, batch_id: int) -> DataFrame | None:
+def previous_version(store: AuditStore, table: str, batch_id: int) -> DataFrame | None:
     """The ledger as the previous batch left it."""
     if batch_id == 0:
         return None
@@ -62,7 +62,7 @@ def merge_posting_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> N
         f"{store.path('posting_ids')}/batch={batch_id}/attempt={new_id()}")
     added = fresh.groupBy(*TOTALS_KEY).agg(F.sum("amount").alias("total_amount"),
                                            F.count(F.lit(1)).alias("postings"))
-    previous = _previous(store, "posting_totals", batch_id)
+    previous = previous_version(store, "posting_totals", batch_id)
     if previous is None:
         merged = added
     else:
@@ -75,17 +75,13 @@ def merge_posting_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> N
 
 
 def start_posting_totals(postings_stream: DataFrame, store: AuditStore, checkpoint: str,
-                         dedup_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Keep monthly totals per code current as postings arrive.
 
-    Re-sent copies are dropped twice over: in streaming state while their
-    posting time is within `dedup_delay` of the newest one seen, and
-    against the ledger of posting ids in each batch.  A late posting still
-    lands in its billing month.
+    Re-sent copies are dropped against the ledger of posting ids in each
+    batch.  A late posting still lands in its billing month, however late.
     """
-    deduped = (postings_stream.withWatermark("posted_at", dedup_delay)
-               .dropDuplicatesWithinWatermark(["posting_id"]))
-    return _start(deduped, lambda df, bid: merge_posting_batch(df, bid, store), checkpoint,
+    return _start(postings_stream, lambda df, bid: merge_posting_batch(df, bid, store), checkpoint,
                   available_now)
 
 
@@ -102,7 +98,7 @@ STATE_COLUMNS = CASE_MATCH + ["status", "assigned_to", "is_researched", "updated
 def merge_update_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> None:
     """Fold a batch of status updates into the latest state per case."""
     latest = latest_case_updates(batch)
-    previous = _previous(store, "case_state", batch_id)
+    previous = previous_version(store, "case_state", batch_id)
     combined = latest if previous is None else previous.unionByName(latest)
     merged = (combined.groupBy(*CASE_MATCH)
               .agg(F.max_by(F.struct("status", "assigned_to", "is_researched", "updated_at",
@@ -129,7 +125,7 @@ def merge_note_batch(batch: DataFrame, batch_id: int, store: AuditStore,
     """Validate a batch of notes; accepted ones join the notes ledger and the
     rest the rejects ledger, each note_id at most once."""
     checked = validate_notes(batch.dropDuplicates(["note_id"]), cases)
-    previous = _previous(store, "note_intake", batch_id)
+    previous = previous_version(store, "note_intake", batch_id)
     if previous is not None:
         checked = checked.join(previous.select("note_id"), "note_id", "left_anti")
     merged = checked if previous is None else previous.unionByName(checked)

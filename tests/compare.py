@@ -16,8 +16,6 @@ def _norm(value):
         return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if isinstance(value, Decimal):
-        return float(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -28,7 +26,9 @@ def _norm(value):
 def _close(a, b, rel: float) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if isinstance(a, float) or isinstance(b, float):
+    if isinstance(a, Decimal) and isinstance(b, Decimal):
+        return a == b  # money is exact
+    if isinstance(a, (float, Decimal)) or isinstance(b, (float, Decimal)):
         if a is None or b is None:
             return a is None and b is None
         if isinstance(a, bool) or isinstance(b, bool):
@@ -41,6 +41,7 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _sort_key(row):
+    row = [float(v) if isinstance(v, Decimal) else v for v in row]
     return tuple((v is None, str(type(v)), v if not isinstance(v, tuple) else str(v)) for v in row)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from compare import assert_matches_sql, spark_rows
-from tallyscope.plans import postings, quality, workflow
+from tallyscope.plans import postings, quality, reconciliation, workflow
 from tallyscope.plans.reports import AuditFrames
 
 
@@ -29,6 +29,8 @@ CASES = {
         f, dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)), workflow.CASE_AGING_SQL),
     "case_resolution_summary": (workflow.case_resolution_summary,
                                 workflow.CASE_RESOLUTION_SUMMARY_SQL),
+    "posting_reconciliation": (lambda f: reconciliation.posting_reconciliation(f.tables),
+                               reconciliation.POSTING_RECONCILIATION_SQL),
     "posting_duplicates": (lambda f: postings.posting_duplicates(f.tables.charge_postings),
                            postings.POSTING_DUPLICATES_SQL),
     "late_postings": (lambda f: postings.late_postings(f.tables.charge_postings),
