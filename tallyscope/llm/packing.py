@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tokens import TextEncoder
-from tallyscope.llm.words import parts
+from tallyscope.llm.words import give_back_memory, parts
 
 #: Pieces that a task holds while it looks for the best combination.
 POOL = 8192
@@ -146,6 +146,8 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int, window: i
             if last and sum(len(p[3]) for p in runs[0]) < window:
                 runs = list(power_of_two_runs(runs[0], window))
             yield table(runs)
+        del encode, packer
+        give_back_memory()
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     packed = rows.mapInArrow(pack, PACKED.format(key=documents.schema[key].dataType.simpleString()))

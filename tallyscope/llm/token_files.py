@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyscope.llm.tokens import TextEncoder
-from tallyscope.llm.words import parts
+from tallyscope.llm.words import give_back_memory, parts
 
 LANES = 64
 BLOCK = "shard int, first long, n_tokens long, width int, keys array<{key}>, lengths array<long>, bits binary"
@@ -69,6 +69,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
                     "width": pa.array([width], pa.int32()), "keys": pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)),
                     "lengths": [[len(t) for t in texts]], "bits": [pack_bits(ids, width)]})
                 first += len(ids)
+        del encoder
+        give_back_memory()
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")

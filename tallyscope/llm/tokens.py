@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: and words on which it shows whether it treats each letter on its own.
 PROBES = ["it's a b\nc  d", " lead, 12 34\tÉtude x ", "a\n\nb'll"]
 PROBE_WORDS = ["Étude", "naïveté", "straßeñandú", "ÀÍ", "token", "ΣΟΦΟΣ", "Übermut"]
-KEPT_PIECES = 450_000
+KEPT_PIECES = 350_000
 
 
 class LetterForms(dict):

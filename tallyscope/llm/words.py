@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import string
 from collections.abc import Iterator
 
@@ -46,3 +48,12 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     for k in range(size):
         total = (total ^ (each[k:k + n] >> np.uint64(29)) ^ each[k:k + n]) * FACTORS[k]
     return total ^ (total >> np.uint64(32))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers live on after a task, several to an executor."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
