@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: and words on which it shows whether it treats each letter on its own.
 PROBES = ["it's a b\nc  d", " lead, 12 34\tÉtude x ", "a\n\nb'll"]
 PROBE_WORDS = ["Étude", "naïveté", "straßeñandú", "ÀÍ", "token", "ΣΟΦΟΣ", "Übermut"]
-KEPT_PIECES = 350_000
+KEPT_PIECES = 450_000
 
 
 class LetterForms(dict):
@@ -30,6 +30,19 @@ class LetterForms(dict):
         return self[letter]
 
 
+class Numbered(dict):
+    """Numbers its keys in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class TextEncoder:
     """Encodes texts, remembering the ids of stretches between white space.
 
@@ -76,7 +89,7 @@ class TextEncoder:
         return self.marks[mark]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = Numbered()
         self.marks: dict[str, list[int]] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -84,7 +97,6 @@ class TextEncoder:
     def _learn(self, pieces: list[bytes]) -> None:
         ids = [self._piece(p.decode()) for p in pieces]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
         self.lengths = np.r_[self.lengths, lengths]
         self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))]
@@ -96,11 +108,11 @@ class TextEncoder:
         if len(self.known) > KEPT_PIECES:
             self._forget()
         split = [(t or "").encode().split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(list(new))
         counts = list(map(len, split))
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(counts))
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[at] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
