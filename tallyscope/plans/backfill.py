@@ -37,6 +37,7 @@ from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
 from tallyscope.plans.workflow import (NOTE_COLUMNS, detach_purged_notes,
                                        latest_case_updates, state_of_cases, validate_notes)
 from tallyscope.operators.lookups import attach_descriptions
+from tallyscope.session import ensure_checkpoint_dir
 from tallyscope.sinks.store import AuditStore, new_id
 from tallyscope.sources.cycle_files import CYCLE_KEY
 from tallyscope.sources.tables import BillingTables
@@ -99,7 +100,8 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     """Score and store every cycle from its current file (or, with
     `only_corrected`, the cycles that received a corrected file)."""
     t = thresholds or resolve_thresholds(tables.rule_settings)
-    status = tables.file_status()
+    ensure_checkpoint_dir(tables.spark)
+    status = tables.file_status().checkpoint()  # one row per file, read at every step below
     rejected = status.filter(~F.col("is_valid"))
     store.append("quarantine_files", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason",
@@ -134,7 +136,8 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
                       thresholds: Thresholds | None = None) -> DataFrame:
     """Score the newest landed valid file alone, store it and write its report."""
     t = thresholds or resolve_thresholds(tables.rule_settings)
-    status = tables.file_status().filter("is_valid")
+    ensure_checkpoint_dir(tables.spark)
+    status = tables.file_status().filter("is_valid").checkpoint()
     newest = status.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1)
     if not newest.take(1):
         raise ValueError("no valid cycle workbook has landed")

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyscope.operators.thresholds import Thresholds
 from tallyscope.plans.backfill import score_and_store
+from tallyscope.session import ensure_checkpoint_dir
 from tallyscope.sinks.store import AuditStore
 from tallyscope.sources.cycle_files import (CYCLE_KEY, REJECT_BAD_NAME, REJECT_NO_ROWS,
                                             file_status_from_counts)
@@ -64,7 +65,8 @@ def process_landed_batch(batch: DataFrame, batch_id: int, read_listing: Callable
 
     counts = ledger.groupBy("file_path").agg(F.sum("rows_read").alias("rows_read"))
     listing = read_listing()
-    status = file_status_from_counts(listing, counts)
+    ensure_checkpoint_dir(spark)
+    status = file_status_from_counts(listing, counts).checkpoint()
     new_files = arrived.select("file_path").distinct()
     touched = (status.join(F.broadcast(new_files), "file_path", "left_semi")
                .filter("is_valid").select(*CYCLE_KEY).distinct())
