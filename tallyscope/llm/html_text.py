@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas and passes them to its
 parent and, halved, to its grandparent.  An element's points are discounted by
-the share of its text that lies in links.  The best element is the article's
-container; siblings of it with enough points belong to it too.
+the share of its text that lies in links.  The best element, or the <article>
+that it stands in, is the container; siblings of it with enough points, and
+headings beside it, belong to it too.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ OUTSIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb
     complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar navigation
     newsletter notice notices pagination popup promo promoted related replies respond share sharing sidebar signup
     social sponsor sponsored subscribe subscription toolbar widget""".split())
-WORD_LENGTH = 25
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Characters from which a paragraph earns points.
+PARAGRAPH = 25
 
 
 class Element:
@@ -47,15 +50,16 @@ class Element:
         self.length = self.linked = 0
         self.own: list[str] = []
 
-    def within(self, *tags: str) -> bool:
+    def nearest(self, *tags: str) -> Element | None:
+        """The element itself or the closest one around it that has one of the tags."""
         node = self
         while node and node.tag not in tags:
             node = node.parent
-        return node is not None
+        return node
 
 
 def is_outside(tag: str, rest: str, parent: Element) -> bool:
-    if parent.outside or tag in OUTSIDE or tag == "header" and not parent.within("article", "main"):
+    if parent.outside or tag in OUTSIDE or tag == "header" and not parent.nearest("article", "main"):
         return True
     if "=" not in rest or tag in ("body", "html", "article", "main"):
         return False
@@ -100,7 +104,7 @@ def main_text(page: str | None) -> str:
     elements, stretches = read_blocks(page or "")
     stretches = [(e, html.unescape(text)) for e, text in stretches if not e.outside]
     for element, text in stretches:
-        size, linked = len(text.strip()), element.within("a")
+        size, linked = len(text.strip()), element.nearest("a") is not None
         if not size:
             continue
         node = element
@@ -113,7 +117,7 @@ def main_text(page: str | None) -> str:
         element.own.append(text)
     for element in elements:
         text = "".join(element.own)
-        if len(text) >= WORD_LENGTH and element.parent:
+        if len(text) >= PARAGRAPH and element.parent:
             points = 1 + text.count(",") + min(len(text) // 100, 3)
             element.parent.points += points
             if element.parent.parent:
@@ -126,7 +130,9 @@ def main_text(page: str | None) -> str:
     if not value(best):
         chosen = {elements[0]}
     else:
-        chosen = {best} | {e for e in elements if e.parent is best.parent and value(e) >= max(1.0, 0.2 * value(best))}
+        enough = max(1.0, 0.2 * value(best))
+        best = best.nearest("article") or best
+        chosen = {best} | {e for e in elements if e.parent is best.parent and (value(e) >= enough or e.tag in HEADINGS)}
     inside = {e: e in chosen for e in elements[:1]}
     for element in elements[1:]:  # parents come before their children
         inside[element] = element in chosen or inside[element.parent]

@@ -32,10 +32,15 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(PUNCTUATION_TO_SPACE).split()
 
 
-def parts(batch: pa.Array | pa.RecordBatch, rows: int = 256) -> Iterator[pa.Array | pa.RecordBatch]:
-    """A batch in short slices, so that few texts at a time become Python strings."""
+def parts(batch: pa.Array | pa.RecordBatch, rows: int = 256, size: int = 4 << 20) -> Iterator[pa.Array | pa.RecordBatch]:
+    """A batch in slices of at most `rows` rows and, where these have several, `size` bytes, so that
+    few texts at a time become Python strings."""
     for start in range(0, len(batch), rows):
-        yield batch.slice(start, rows)
+        part = batch.slice(start, rows)
+        if len(part) > 1 and part.nbytes > size:
+            yield from parts(part, -(-len(part) // 2), size)
+        else:
+            yield part
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:

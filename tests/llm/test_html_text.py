@@ -14,6 +14,9 @@ PAGES = {
         <aside><p>{LONG}</p></aside><div class="comments"><p>{LONG}</p></div></div>
         <form><p>{LONG}</p></form><footer>{LONG}</footer></body></html>""", f"Head {LONG} one two"),
     "links": (f"<div><div><a href=a>{LONG}</a><p><a href=b>{LONG}</a></p></div><div><p>{LONG} x</p></div></div>", f"{LONG} x"),
+    "nested body": (f"<article><h1>Top</h1><p>Lead.</p><div><div><p>{LONG}</p><p>{LONG}</p></div></div></article><p>Left over.</p>",
+                    f"Top Lead. {LONG} {LONG}"),
+    "heading beside": (f"<div><h1>Top</h1><div><p>{LONG}</p></div><p>Menu</p></div>", f"Top {LONG}"),
     "short": ("<body><nav>menu</nav><article><p>Hi.</article>", "Hi."),
     "comment": (f"<p>{LONG}<!-- <p>no</p> --></p><!-- open {LONG}", LONG),
     "no markup": ("a < b, &lt;c&gt;", "a < b, <c>"),
