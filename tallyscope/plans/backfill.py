@@ -11,11 +11,13 @@ without its rows:
 3. read the written rows back and register their cycles with counts;
 4. write the cases of the rescored cycles (a new snapshot that drops the
    old cases of those cycles, so a cycle that lost all its cases is cleared);
-5. merge the code dimension and record rows that resolve to no cycle or
-   code; 6. log the processed files as completed.
+5. work out the code dimension from the current loads of all cycles and record
+   rows that resolve to no cycle or code;
+6. log the processed files as completed, or as failed if a step broke off.
 
 Running it again gives the same visible tables: every step writes a new
-load or snapshot version rather than adding to the previous one.
+load or snapshot version rather than adding to the previous one, and
+quarantine tables take only rows that they don't hold yet.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from tallyscope.plans.exports import cycle_export_rows
 from tallyscope.plans.postings import posting_duplicates
 from tallyscope.plans.quality import junk_amount_cells
 from tallyscope.plans.registry import (REGISTRY_COLUMNS, codes_from_rows, cycle_counts,
-                                       merge_codes, registry_from, unresolved_rows)
+                                       registry_from, unresolved_rows)
 from tallyscope.plans.reports import REPORT_COLUMNS
 from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
 from tallyscope.plans.workflow import (NOTE_COLUMNS, detach_purged_notes,
@@ -69,8 +71,8 @@ def replace_cycles(store: AuditStore, table: str, new_rows: DataFrame, cycles: D
 def score_and_store(cycle_rows: DataFrame, code_descriptions: DataFrame, store: AuditStore,
                     files: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Score the rows of `files` (one per cycle), write them, register their
-    cycles, replace their cases and merge the code dimension.  Returns the
-    cycle keys that were written."""
+    cycles, replace their cases and renew the code dimension, which covers the
+    rows of all stored cycles.  Returns the cycle keys that were written."""
     rows = rows_of_files(cycle_rows, files)
     scored = score_rows(rows, thresholds).select(*FACT_COLUMNS)
     cycles = files.select(*CYCLE_KEY).distinct()
@@ -84,17 +86,28 @@ def score_and_store(cycle_rows: DataFrame, code_descriptions: DataFrame, store:
     replace_cycles(store, "cases", cases_from_terms(terms), cycles, CASE_COLUMNS)
 
     lookup = description_lookup(code_descriptions)
-    new_codes = codes_from_rows(facts, lookup)
-    previous = store.read_snapshot("codes")
-    store.write_snapshot("codes", new_codes if previous is None else merge_codes(previous,
-                                                                                 new_codes))
+    store.write_snapshot("codes", codes_from_rows(store.read_facts(), lookup))
     unresolved = unresolved_rows(facts, store.read_snapshot("registry"),
                                  store.read_snapshot("codes"))
-    store.append("rejected_rows", unresolved.select(
-        *SCORED_COLUMNS, "source_file", "reject_reason", _now().alias("rejected_at")))
+    store.append_new("rejected_rows", unresolved.select(
+        *SCORED_COLUMNS, "source_file", "reject_reason", _now().alias("rejected_at")),
+        ["source_file", "bill_type", "row_no", "reject_reason"])
     return cycles
 
 
+def score_and_log(tables: BillingTables, store: AuditStore, files: DataFrame,
+                  thresholds: Thresholds, run: str) -> DataFrame:
+    """`score_and_store`, with each file logged as started and, if the work breaks off, as failed."""
+    store.append("processing_log", _log_rows(files, "started", "INFO", run))
+    try:
+        return score_and_store(tables.cycle_rows, tables.code_descriptions, store, files, thresholds)
+    except Exception as error:
+        reason = f"{type(error).__name__}: {error}".splitlines()[0]
+        failed = files.withColumn("reject_reason", F.lit(reason))
+        store.append("processing_log", _log_rows(failed, "failed", "ERROR", run))
+        raise
+
+
 def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Thresholds | None = None,
                  only_corrected: bool = False, run: str = "backfill") -> DataFrame:
     """Score and store every cycle from its current file (or, with
@@ -103,12 +116,14 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     ensure_checkpoint_dir(tables.spark)
     status = tables.file_status().checkpoint()  # one row per file, read at every step below
     rejected = status.filter(~F.col("is_valid"))
-    store.append("quarantine_files", rejected.select(
+    store.append_new("quarantine_files", rejected.select(
         "file_path", "file_name", "modified_at", "reject_reason",
-        F.lit(run).alias("run"), _now().alias("quarantined_at")))
+        F.lit(run).alias("run"), _now().alias("quarantined_at")),
+        ["file_path", "modified_at", "reject_reason"])
     store.append("processing_log", _log_rows(rejected, "failed", "ERROR", run))
-    store.append("quarantine_cells", junk_amount_cells(tables.cycle_rows).select(
-        "*", F.lit(run).alias("run"), _now().alias("quarantined_at")))
+    store.append_new("quarantine_cells", junk_amount_cells(tables.cycle_rows).select(
+        "*", F.lit(run).alias("run"), _now().alias("quarantined_at")),
+        ["source_file", "sheet_name", "row_no", "column_name"])
 
     current = status.filter(F.col("is_current"))
     if only_corrected:
@@ -117,8 +132,7 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
         current = current.join(F.broadcast(corrected), CYCLE_KEY, "left_semi")
     chosen = current.select("file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current",
                             F.lit(None).cast("string").alias("reject_reason"))
-    store.append("processing_log", _log_rows(chosen, "started", "INFO", run))
-    cycles = score_and_store(tables.cycle_rows, tables.code_descriptions, store, chosen, t)
+    cycles = score_and_log(tables, store, chosen, t, run)
     valid = status.filter(F.col("is_valid"))
     if only_corrected:
         valid = valid.join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
@@ -143,8 +157,7 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
         raise ValueError("no valid cycle workbook has landed")
     chosen = newest.select("file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current",
                            F.lit(None).cast("string").alias("reject_reason"))
-    store.append("processing_log", _log_rows(chosen, "started", "INFO", "latest"))
-    cycles = score_and_store(tables.cycle_rows, tables.code_descriptions, store, chosen, t)
+    cycles = score_and_log(tables, store, chosen, t, "latest")
     write_anomaly_reports(tables, store, cycles)
     store.append("processing_log", _log_rows(chosen, "completed", "INFO", "latest"))
     return cycles
@@ -152,15 +165,16 @@ def score_newest_file(tables: BillingTables, store: AuditStore,
 
 def write_anomaly_reports(tables: BillingTables, store: AuditStore, cycles: DataFrame,
                           fmt: str = "csv") -> str:
-    """One report per cycle (a partition folder per cycle, under a new run
-    folder that is returned) of its flagged rows with descriptions,
+    """One report file per cycle (in a partition folder per cycle, under a new
+    run folder that is returned) of its flagged rows with descriptions,
     description last."""
     facts = store.read_facts().join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
     flagged = facts.filter(F.col("is_anomaly"))
     report = attach_descriptions(flagged, description_lookup(tables.code_descriptions)) \
         .select(*REPORT_COLUMNS)
     out = f"{store.path('anomaly_reports')}/run={new_id()}"
-    writer = report.write.mode("errorifexists").partitionBy(*CYCLE_KEY)
+    # All flagged rows of a cycle go to one task, as its report is one file.
+    writer = report.repartition(*CYCLE_KEY).write.mode("errorifexists").partitionBy(*CYCLE_KEY)
     if fmt == "csv":
         writer.option("header", True).csv(out)
     else:
@@ -187,7 +201,7 @@ def accept_notes(store: AuditStore, notes: DataFrame) -> None:
         accepted = previous.unionByName(accepted.join(previous.select("note_id"), "note_id",
                                                       "left_anti"))
     store.write_snapshot("notes", accepted.dropDuplicates(["note_id"]))
-    store.append("rejected_notes", checked.filter(~F.col("accepted")))
+    store.append_new("rejected_notes", checked.filter(~F.col("accepted")), ["note_id", "reject_reason"])
 
 
 def store_case_state(store: AuditStore, updates: DataFrame) -> None:
@@ -202,7 +216,8 @@ def quarantine_posting_copies(store: AuditStore, postings: DataFrame) -> None:
     quarantine table, numbered from 2."""
     extra = posting_duplicates(postings).withColumn(
         "copy_no", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))))
-    store.append("quarantine_postings", extra.select("*", _now().alias("quarantined_at")))
+    store.append_new("quarantine_postings", extra.select("*", _now().alias("quarantined_at")),
+                     ["posting_id", "copy_no"])
 
 
 def purge_stored_cycles(store: AuditStore, cycles: DataFrame) -> None:

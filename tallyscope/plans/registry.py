@@ -100,21 +100,6 @@ def upsert_codes(tables: BillingTables) -> DataFrame:
     return codes_from_rows(current_rows(tables), description_lookup(tables.code_descriptions))
 
 
-def merge_codes(previous: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge a new code snapshot into an earlier one: first seen keeps the
-    earliest date, last seen the latest, and a null description never
-    replaces text."""
-    key = ["bill_type", "billing_code"]
-    p = previous.select(*key, *(F.col(c).alias(f"_p_{c}") for c in
-                                ("description", "first_seen", "last_seen")))
-    joined = p.join(new, key, "full_outer")
-    return joined.select(
-        *key,
-        F.coalesce(F.col("description"), F.col("_p_description")).alias("description"),
-        F.least(F.col("first_seen"), F.col("_p_first_seen")).alias("first_seen"),
-        F.greatest(F.col("last_seen"), F.col("_p_last_seen")).alias("last_seen"))
-
-
 def default_code_labels(codes: DataFrame) -> DataFrame:
     """'<type name> - <code>' for every code of the dimension."""
     name = F.col("bill_type")

@@ -71,6 +71,14 @@ class AuditFrames:
                                                     F.col("cycle_number")).alias("cycle_label"),
                             F.col("modified_at").alias("processed_at"))
 
+    def cycle_sizes(self) -> DataFrame:
+        """Processing time and number of scored rows of every cycle (one row per
+        cycle), known without scoring."""
+        if self._registry is not None:
+            return self._registry.select("processed_at", F.col("total_records").alias("n_rows"))
+        files = current_files(self.tables.file_status())
+        return files.select(F.col("modified_at").alias("processed_at"), F.col("rows_read").alias("n_rows"))
+
     @property
     def registry(self) -> DataFrame:
         if self._registry is None:

@@ -153,34 +153,37 @@ def billing_feed(frames: AuditFrames) -> DataFrame:
 
 def billing_page(frames: AuditFrames, page: int = 1, size: int = 50) -> DataFrame:
     """One page of the billing table with the table's size and the page's
-    case count.  The page-level figures are joined through a union and a
-    window over at most `size` + 1 rows."""
+    case count.
+
+    The table is ordered by processing time first, so the cycles' row counts
+    tell which cycles the page falls in.  Only their rows are sorted, and cases
+    are looked up for the rows of the page alone.
+    """
     if size not in (25, 50, 100, 200):
         raise ValueError("page size must be 25, 50, 100 or 200")
     if page < 1:
         raise ValueError("pages are numbered from 1")
-    rows = billing_rows(frames).select(*ROW_KEY, "billing_code", "has_case", "processed_at")
-    order = [F.col("processed_at").desc(), *[F.col(c) for c in BILLING_ORDER]]
-    numbered = with_position(rows, order)
     first, last = (page - 1) * size + 1, page * size
-    on_page = (numbered.filter(F.col("position").between(first, last))
-               .select("position", *ROW_KEY, "billing_code", "has_case",
-                       F.lit(None).cast("bigint").alias("_total")))
-    total = frames.scored.agg(F.count(F.lit(1)).alias("_total")).select(
-        F.lit(None).cast("bigint").alias("position"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("year", "int"), ("month", "int"), ("cycle_number", "int"), ("bill_type", "string"),
-           ("row_no", "bigint"), ("billing_code", "string"), ("has_case", "boolean"))],
-        "_total")
-    everything = Window.partitionBy()
-    combined = on_page.unionByName(total).withColumns({
-        "total_rows": F.max("_total").over(everything),
-        "page_cases": F.count_if(F.coalesce(F.col("has_case"), F.lit(False))).over(everything),
-    })
-    return (combined.filter(F.col("position").isNotNull())
-            .select("position", *ROW_KEY, "billing_code", "has_case", "total_rows",
-                    F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint").alias("page_count"),
-                    F.col("page_cases").cast("bigint")))
+    # These windows and the broadcast hold one row per processing time, at most one for each cycle.
+    newest_first = Window.orderBy(F.col("processed_at").desc())
+    spans = (frames.cycle_sizes().groupBy("processed_at").agg(F.sum("n_rows").alias("_n"))
+             .withColumns({"_end": F.sum("_n").over(newest_first),
+                           "total_rows": F.sum("_n").over(Window.partitionBy())})
+             .filter((F.col("_end") >= first) & (F.col("_end") - F.col("_n") < last))
+             .withColumn("_skipped", F.min(F.col("_end") - F.col("_n")).over(Window.partitionBy()))
+             .select("processed_at", "total_rows", "_skipped"))
+    rows = frames.scored.select(*CASE_MATCH, "processed_at").join(F.broadcast(spans), "processed_at")
+    numbered = with_position(rows, [F.col("processed_at").desc(), *[F.col(c) for c in BILLING_ORDER]])
+    on_page = (numbered.withColumn("position", F.col("position") + F.col("_skipped"))
+               .filter(F.col("position").between(first, last)))
+    found = (frames.cases.select(*CASE_MATCH)
+             .join(F.broadcast(on_page.select(*CASE_MATCH)), CASE_MATCH, "left_semi")
+             .withColumn("has_case", F.lit(True)))
+    has_case = F.coalesce(F.col("has_case"), F.lit(False))
+    return on_page.join(F.broadcast(found), CASE_MATCH, "left").select(
+        "position", *ROW_KEY, "billing_code", has_case.alias("has_case"), "total_rows",
+        F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint").alias("page_count"),
+        F.count_if(has_case).over(Window.partitionBy()).cast("bigint").alias("page_cases"))
 
 
 def draft_notes(frames: AuditFrames, analyst_name: str = "Draft", k: int = 5) -> DataFrame:

@@ -129,5 +129,12 @@ class AuditStore:
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 
+    def append_new(self, table: str, df: DataFrame, key: list[str]) -> None:
+        """Append the rows of `df` whose key `table` doesn't hold yet, so that repeating a job adds nothing."""
+        earlier = self.read_appended(table)
+        if earlier is not None:
+            df = df.join(earlier.select(*key).distinct(), key, "left_anti")
+        self.append(table, df)
+
     def read_appended(self, table: str) -> DataFrame | None:
         return self._read(self.path(table))

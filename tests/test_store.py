@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyscope.operators.thresholds import resolve_thresholds
 from tallyscope.plans import backfill, registry
 from tallyscope.plans.cases import build_anomaly_cases
 from tallyscope.plans.reports import AuditFrames
@@ -40,11 +43,16 @@ def test_registry_and_cases_match_batch(stored, tiny_tables):
 def test_rerun_and_reload_change_nothing(stored, tiny_tables):
     before = _rows(stored.read_facts(), SCORED_COLUMNS)
     cases_before = stored.read_snapshot("cases").count()
+    quarantined = [stored.read_appended(t).count() for t in ("quarantine_files", "quarantine_cells")]
     backfill.run_backfill(tiny_tables, stored)
     backfill.reload_corrected_cycles(tiny_tables, stored)
     backfill.reload_corrected_cycles(tiny_tables, stored)
     assert _rows(stored.read_facts(), SCORED_COLUMNS) == before
     assert stored.read_snapshot("cases").count() == cases_before
+    assert [stored.read_appended(t).count() for t in ("quarantine_files", "quarantine_cells")] == quarantined
+    codes = registry.upsert_codes(tiny_tables)
+    assert _rows(stored.read_snapshot("codes"), ["bill_type", "billing_code", "first_seen", "last_seen"]) == \
+        _rows(codes, ["bill_type", "billing_code", "first_seen", "last_seen"])
     assert stored.read_snapshot("registry").count() == \
         stored.read_facts().select("year", "month", "cycle_number").distinct().count()
 
@@ -99,6 +107,8 @@ def test_reports_of_backfill_have_descriptions_last(stored, tiny_tables, spark):
     report = spark.read.option("header", True).csv(out)
     assert report.columns[-4] == "description"
     assert report.count() == stored.read_facts().filter(F.col("is_anomaly")).count()
+    files = report.select("year", "month", "cycle_number", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("year", "month", "cycle_number").distinct().count()
 
 
 def test_reports_from_store_equal_reports_from_tables(stored, tiny_tables):
@@ -111,7 +121,6 @@ def test_reports_from_store_equal_reports_from_tables(stored, tiny_tables):
 
 
 def test_exports_write_headers(stored, tiny_tables, spark, tmp_path):
-    import datetime as dt
     from tallyscope.sinks.exports import write_csv_exports, write_dashboard_json
     frames = AuditFrames(tiny_tables)
     write_csv_exports(frames, str(tmp_path / "csv"))
@@ -136,3 +145,40 @@ def test_quarantines_and_case_state(stored, tiny_tables):
     total = tiny_tables.charge_postings.count()
     unique = tiny_tables.charge_postings.select("posting_id").distinct().count()
     assert copies.count() == total - unique
+
+
+ROWS = ("source_file string, sheet_name string, row_no long, bill_type string, billing_code string, description string, "
+        "months_ago_1 string, months_ago_2 string, months_ago_3 string, months_ago_4 string, months_ago_5 string, "
+        "active_month string, year int, month int, cycle_number int")
+FILES = ("file_path string, year int, month int, cycle_number int, modified_at timestamp, rows_read long, "
+         "is_current boolean, reject_reason string")
+
+
+def test_reloading_an_old_cycle_keeps_newer_descriptions(spark, tiny_tables, scratch):
+    """The rows are made up."""
+    store = AuditStore(spark, scratch)
+    limits = resolve_thresholds(tiny_tables.rule_settings)
+
+    def load(name, month, codes):
+        rows = [(name, "SUB", i, "SUB", code, text, *["5.00"] * 6, 2025, month, 1) for i, (code, text) in enumerate(codes)]
+        file = (name, 2025, month, 1, dt.datetime(2025, month, 9), len(rows), True, None)
+        backfill.score_and_store(spark.createDataFrame(rows, ROWS), tiny_tables.code_descriptions, store,
+                                 spark.createDataFrame([file], FILES), limits)
+
+    load("jan", 1, [("A", "old"), ("B", "gone")])
+    load("feb", 2, [("A", "new")])
+    load("jan corrected", 1, [("A", "older")])
+    codes = store.read_snapshot("codes").select("billing_code", "description", "first_seen", "last_seen").collect()
+    assert [tuple(r) for r in codes] == [("A", "new", dt.date(2025, 1, 1), dt.date(2025, 2, 1))]
+
+
+def test_a_cycle_that_cannot_be_scored_is_logged_as_failed(spark, tiny_tables, scratch, monkeypatch):
+    def broken(*_):
+        raise RuntimeError("no room left")
+
+    monkeypatch.setattr(backfill, "score_rows", broken)
+    store = AuditStore(spark, scratch)
+    with pytest.raises(RuntimeError):
+        backfill.score_newest_file(tiny_tables, store)
+    log = store.read_appended("processing_log").select("status", "reason").collect()
+    assert sorted(tuple(r) for r in log) == [("failed", "RuntimeError: no room left"), ("started", None)]

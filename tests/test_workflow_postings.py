@@ -90,3 +90,16 @@ def test_accepted_notes_have_cases(frames):
     notes = workflow.append_notes(frames)
     assert notes.count() == frames.tables.analyst_notes.count()
     assert notes.filter("accepted AND reject_reason IS NOT NULL").count() == 0
+
+
+def test_billing_pages_are_slices_of_the_feed(tiny_tables):
+    frames = AuditFrames(tiny_tables)
+    feed = workflow.billing_feed(frames).select("position", "bill_type", "billing_code", "row_no", "has_case").collect()
+    feed = sorted(tuple(r) for r in feed)
+    last = -(-len(feed) // 200)
+    for page in (1, last // 2 + 1, last, last + 1):
+        rows = workflow.billing_page(frames, page, 200).collect()
+        expected = feed[(page - 1) * 200:page * 200]
+        assert sorted((r.position, r.bill_type, r.billing_code, r.row_no, r.has_case) for r in rows) == expected
+        assert {(r.total_rows, r.page_count, r.page_cases) for r in rows} == (
+            {(len(feed), last, sum(r[-1] for r in expected))} if expected else set())
