@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -43,6 +44,12 @@ class Numbered(dict):
         return number
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    """The tokenizer of a file, read once per worker process."""
+    return Tokenizer.from_file(vocabulary)
+
+
 class TextEncoder:
     """Encodes texts, remembering the ids of stretches between white space.
 
@@ -55,7 +62,7 @@ class TextEncoder:
     def __init__(self, vocabulary: str, end_id: int | None = None):
         """vocabulary: path of the tokenizer's JSON file; end_id is appended to each text."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.tokenizer = load_tokenizer(vocabulary)
         self.end = [] if end_id is None else [end_id]
         # Characters that a word's neighbours may have: none that joins it or could belong to a special token.
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
@@ -73,6 +80,8 @@ class TextEncoder:
         return [t.id for t in self.merge(word.translate(self.letters))]
 
     def _piece(self, piece: str) -> list[int]:
+        if self.by_word and piece.isascii() and piece.isalpha():
+            return self._word(piece)
         word = piece.strip(self.around)
         if not self.by_word or not word.isalpha():
             return self._whole(piece)
