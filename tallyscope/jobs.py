@@ -16,7 +16,7 @@ from tallyscope.operators.lookups import description_lookup as _description_look
 from tallyscope.operators.thresholds import invalid_settings as _invalid_settings
 from tallyscope.operators.thresholds import resolve_thresholds
 from tallyscope.operators.thresholds import threshold_config as _threshold_config
-from tallyscope.plans import (cases, postings, quality, reconciliation, registry, reports, scoring,
+from tallyscope.plans import (cases, postings, quality, reconciliation, registry, reports, research, scoring,
                               workflow)
 from tallyscope.plans.exports import cycle_export_rows, dashboard_documents
 from tallyscope.plans.reports import AuditFrames
@@ -358,6 +358,39 @@ def case_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
     return workflow.case_resolution_summary(_frames(spark, root))
 
 
+# Analyses ---------------------------------------------------------------------------
+
+def dashboard_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's fact table: every billing row with guarded ratios, threshold flag, score and reason."""
+    return cases.dashboard_facts(billing_tables(spark, root))
+
+
+def code_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each code's billed amount grows or shrinks over the billing months."""
+    return research.code_trends(_frames(spark, root))
+
+
+def correction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that corrected workbooks added, removed or changed, with the anomaly flags before and after."""
+    return research.correction_impact(billing_tables(spark, root))
+
+
+def threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Cases under lower and higher limits, and the confirmed and dismissed cases each would keep."""
+    return research.threshold_backtest(_frames(spark, root))
+
+
+def research_file(spark: SparkSession, root: str) -> DataFrame:
+    """Every open case with its code's description and how earlier cases of the code ended."""
+    return research.research_file(_frames(spark, root))
+
+
+def posting_anomaly_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The five accounts behind most of the change of every flagged code and month."""
+    t = billing_tables(spark, root)
+    return postings.posting_anomaly_drivers(t.charge_postings, resolve_thresholds(t.rule_settings))
+
+
 # Postings --------------------------------------------------------------------------
 
 def posting_duplicates(spark: SparkSession, root: str) -> DataFrame:

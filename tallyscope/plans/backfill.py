@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyscope.operators.lookups import description_lookup
 from tallyscope.operators.rules import add_business_flag, add_threshold_terms
 from tallyscope.operators.thresholds import Thresholds, resolve_thresholds
-from tallyscope.plans.cases import CASE_COLUMNS, cases_from_terms
+from tallyscope.plans.cases import CASE_COLUMNS, cases_from_terms, dashboard_facts
 from tallyscope.plans.exports import cycle_export_rows
 from tallyscope.plans.postings import posting_duplicates
 from tallyscope.plans.quality import junk_amount_cells
@@ -190,6 +190,11 @@ def write_cycle_exports(store: AuditStore, out: str) -> None:
      .partitionBy(*CYCLE_KEY, "sheet").csv(out))
 
 
+def write_dashboard_facts(tables: BillingTables, out: str) -> None:
+    """The dashboard's fact table, flagged rows and all others, into the new folder `out` by cycle."""
+    dashboard_facts(tables).write.mode("errorifexists").partitionBy(*CYCLE_KEY).parquet(out)
+
+
 def accept_notes(store: AuditStore, notes: DataFrame) -> None:
     """Validate submitted notes against the stored cases; append accepted
     notes (never a note_id twice) and write the rejects with their reason."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyscope.operators.features import HISTORY, guarded_pct
 from tallyscope.operators.rules import (IMPACT_HIGH, IMPACT_MODERATE, RECOMMENDED_ACTION,
                                         add_business_flag, add_threshold_terms, alarm_band,
                                         alarm_weight, anomaly_type, raw_score, reason_text,
@@ -98,6 +99,17 @@ def build_anomaly_cases(tables: BillingTables, thresholds: Thresholds | None = N
     return cases_from_terms(rule_terms(tables, thresholds))
 
 
+def dashboard_facts(tables: BillingTables, thresholds: Thresholds | None = None) -> DataFrame:
+    """Every scored row with the dashboard's guarded ratios (0 where the base isn't positive) and, where
+    its case is, the case's score and reason."""
+    flagged = F.col("flag_threshold")
+    return rule_terms(tables, thresholds).select(
+        *ROW_KEY, "billing_code", *HISTORY, "active", "rolling_avg", "diff", F.col("gpct").alias("pct"),
+        "mom", guarded_pct(F.col("mom"), F.col("h1")).alias("mom_pct"), flagged.alias("is_anomaly"),
+        F.when(flagged, F.least(F.lit(1.0), raw_score())).alias("score"),
+        F.when(flagged, reason_text()).alias("reason"))
+
+
 def case_keys(tables: BillingTables, thresholds: Thresholds | None = None) -> DataFrame:
     """Key columns and billing_code of every case."""
     return build_anomaly_cases(tables, thresholds).select(*ROW_KEY, "billing_code")
@@ -185,6 +197,15 @@ FROM (SELECT *, least(1.0, (coalesce(abs(mom), 0) / 100000.0 + coalesce(abs(mom_
                 AS alarm_weight FROM ruled)
 """
 
+DASHBOARD_FACTS_SQL = f"""
+WITH {RULE_TERMS_CTES}
+SELECT r.year, r.month, r.cycle_number, r.bill_type, r.row_no, r.billing_code, r.h1, r.h2, r.h3, r.h4, r.h5,
+       r.active, r.rolling_avg, r.diff, r.gpct AS pct, r.mom,
+       CASE WHEN r.h1 > 0 THEN r.mom / r.h1 ELSE 0.0 END AS mom_pct,
+       c.row_no IS NOT NULL AS is_anomaly, c.score, c.description AS reason
+FROM ruled r LEFT JOIN cases c USING (year, month, cycle_number, bill_type, row_no, billing_code)
+"""
+
 BUILD_ANOMALY_CASES_SQL = f"""
 WITH {RULE_TERMS_CTES}
 SELECT {", ".join(CASE_COLUMNS)} FROM cases

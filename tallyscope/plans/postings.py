@@ -13,10 +13,10 @@ five months after its last posting, which `lag` over present rows would not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyscope.operators.features import add_ladder_features
+from tallyscope.operators.features import HISTORY, add_ladder_features
 from tallyscope.operators.rules import (add_statistical_flag, add_threshold_terms, anomaly_type,
                                         raw_score, severity)
 from tallyscope.operators.thresholds import EFFECTIVE_SETTINGS_SQL, THRESHOLD_CONFIG_SQL, Thresholds
@@ -136,6 +136,37 @@ def score_posting_ladders(postings: DataFrame, thresholds: Thresholds) -> DataFr
     return score_ladders(build_ladder(postings), thresholds).select(*SCORED_LADDER_COLUMNS)
 
 
+def posting_anomaly_drivers(postings: DataFrame, thresholds: Thresholds, k: int = 5) -> DataFrame:
+    """For every flagged code and month, the `k` accounts whose amount moved most against their share of
+    the code's monthly average.
+
+    Amounts are summed per account before they meet the anomalies, and each
+    task keeps only its own first `k` accounts before the ranking.  Accounts
+    are ranked by exact amounts.
+    """
+    ladder = score_ladders(build_ladder(postings), thresholds)
+    n_months = sum((F.col(h).isNotNull().cast("int") for h in HISTORY), F.lit(0))
+    flagged = ladder.filter("is_anomaly").select(
+        *CODE, *MONTH, month_index(F.col("year"), F.col("month")).alias("_target"), F.greatest(n_months, F.lit(1)).alias("_n"))
+    by_account = (unique_postings(postings, ["posting_id", "account_id", *CODE, *MONTH, "amount"])
+                  .groupBy(*CODE, "account_id", month_index(F.col("year"), F.col("month")).alias("_m"))
+                  .agg(F.sum("amount").alias("amount")))
+    spread = (by_account.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(LADDER_DEPTH))))
+              .withColumn("_target", F.col("_m") + F.col("_k")).join(flagged, [*CODE, "_target"]))
+
+    def total(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+
+    moved = F.col("month_amount") * F.col("_n") - F.col("history_amount")  # n times the contribution, exact
+    largest_first = Window.partitionBy(*CODE, *MONTH).orderBy(F.abs("_moved").desc(), F.col("account_id").asc_nulls_last())
+    return (spread.groupBy(*CODE, *MONTH, "_n", "account_id")
+            .agg(total(F.col("_k") == 0).alias("month_amount"), total(F.col("_k") > 0).alias("history_amount"))
+            .withColumn("_moved", moved).withColumn("position", F.row_number().over(largest_first))
+            .filter(F.col("position") <= k)
+            .select(*CODE, *MONTH, F.col("position").cast("long").alias("position"), "account_id", "month_amount",
+                    "history_amount", (F.col("_moved").cast("double") / F.col("_n")).alias("contribution")))
+
+
 def posting_ladder_cases(postings: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The threshold rule on posting ladders, with a score and severity."""
     terms = add_threshold_terms(score_ladders(build_ladder(postings), thresholds), thresholds)
