@@ -36,16 +36,21 @@ OUTSIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb
     complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar navigation
     newsletter notice notices pagination popup promo promoted related replies respond share sharing sidebar signup
     social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Of these, the names of what readers wrote: often more text than the article itself.
+REPLY_NAMES = set("comment comments commentlist replies respond".split())
+# Before one of those words, these tell what stands beside the text: has-sidebar, no-comments.
+BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Characters from which a paragraph earns points.
 PARAGRAPH = 25
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "points", "length", "linked", "own")
+    __slots__ = ("tag", "parent", "outside", "marks", "points", "length", "linked", "own")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Element | None, outside: bool, marks: set[str] = frozenset()):
+        """marks: words in its names that speak against it."""
+        self.tag, self.parent, self.outside, self.marks = tag, parent, outside, marks
         self.points = 0.0
         self.length = self.linked = 0
         self.own: list[str] = []
@@ -58,13 +63,56 @@ class Element:
         return node
 
 
-def is_outside(tag: str, rest: str, parent: Element) -> bool:
-    if parent.outside or tag in OUTSIDE or tag == "header" and not parent.nearest("article", "main"):
-        return True
-    if "=" not in rest or tag in ("body", "html", "article", "main"):
-        return False
-    names = {w for found in NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return not OUTSIDE_NAMES.isdisjoint(names)
+def is_outside(tag: str, parent: Element) -> bool:
+    return parent.outside or tag in OUTSIDE or tag == "header" and not parent.nearest("article", "main")
+
+
+def marks_of(tag: str, rest: str, parent: Element) -> set[str]:
+    """Words in class, id and role that mark an element as no part of the article."""
+    if "=" not in rest or tag in ("body", "html"):
+        return set()
+    names = " ".join("".join(found) for found in NAMES.findall(rest)).lower()
+    marks = OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
+    if marks and parent.nearest("article", "main"):
+        marks = set() if tag == "header" else marks - {"header", "masthead"}
+    return marks
+
+
+def drop_marked(elements: list[Element], stretches: list[tuple[Element, str]]) -> None:
+    """Put marked elements outside, except those around the article or, on a page without one, most paragraph text."""
+    if not any(e.marks for e in elements):
+        return
+    sizes: dict[Element, int] = {}
+    filled = set()
+    for element, text in stretches:
+        if not element.outside and text.strip() and not element.nearest("a"):
+            filled.add(element.nearest("article", "main"))
+            while element.tag in INLINE and element.parent:
+                element = element.parent
+            sizes[element] = sizes.get(element, 0) + len(text.strip())
+    sizes = {e: n if n >= PARAGRAPH else 0 for e, n in sizes.items()}
+    total = sum(sizes.values())
+    for element in reversed(elements):  # children come before their parents
+        if element.parent:
+            sizes[element.parent] = sizes.get(element.parent, 0) + sizes.get(element, 0)
+    free = {elements[0]}  # what stands in no marked element
+    for element in elements[1:]:
+        if element.parent in free and not element.marks:
+            free.add(element)
+    unmarked = total - sum(sizes.get(e, 0) for e in elements if e.marks and e.parent in free)
+    bodies = [e for e in elements if e in filled and not e.outside and not e.marks]
+    node = max(bodies, key=lambda e: (e in free, sizes.get(e, 0)), default=None)
+    if node and node not in free and sizes.get(node, 0) < unmarked:
+        node = None  # a teaser in a sidebar, not the article
+    has_article, around = node is not None, set()
+    while node:
+        around.add(node)
+        node = node.parent
+    for element in elements[1:]:
+        share = sizes.get(element, 0)
+        most = share == total > 0 if element.marks & REPLY_NAMES else 2 * share > total
+        marked = element.marks and element.tag not in ("article", "main") and element not in around and (has_article or not most)
+        element.outside = element.outside or element.parent.outside or bool(marked)
 
 
 def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -92,10 +140,11 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                     open_ = open_.parent
                 if open_ and open_.tag == "p":
                     node = open_.parent
-            node = Element(tag, node, is_outside(tag, found["rest"], node))
+            node = Element(tag, node, is_outside(tag, node), marks_of(tag, found["rest"], node))
             elements.append(node)
     if at < len(page):
         stretches.append((node, page[at:]))
+    drop_marked(elements, stretches)
     return elements, stretches
 
 

@@ -17,6 +17,13 @@ PAGES = {
     "nested body": (f"<article><h1>Top</h1><p>Lead.</p><div><div><p>{LONG}</p><p>{LONG}</p></div></div></article><p>Left over.</p>",
                     f"Top Lead. {LONG} {LONG}"),
     "heading beside": (f"<div><h1>Top</h1><div><p>{LONG}</p></div><p>Menu</p></div>", f"Top {LONG}"),
+    "wrapper named after its sidebar": (f"<div class='layout sidebar'><article><p>{LONG}</p></article><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    "wrapper without article": (f"<div class='layout has-sidebar'><div><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", f"{LONG} {LONG}"),
+    "most text": (f"<div class='promo'><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div>", f"{LONG} {LONG}"),
+    "header in article": (f"<article><header class='entry-header'><h1>Top</h1></header><p>{LONG}</p></article>", f"Top {LONG}"),
+    "more comments than article": (f"<article><p>{LONG}</p></article><div class=comments>" + f"<article class=comment><p>{LONG} {LONG}</p></article>" * 3 + "</div>", LONG),
+    "teaser in sidebar": (f"<div><div class=post><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><article><p>{LONG}</p></article></div></div>", f"{LONG} {LONG}"),
+    "short article beside a long notice": (f"<div class=notice><p>{LONG}</p></div><article><p>Short one.</p></article>", "Short one."),
     "short": ("<body><nav>menu</nav><article><p>Hi.</article>", "Hi."),
     "comment": (f"<p>{LONG}<!-- <p>no</p> --></p><!-- open {LONG}", LONG),
     "no markup": ("a < b, &lt;c&gt;", "a < b, <c>"),
