@@ -3,8 +3,9 @@
 Each paragraph earns points for its length and commas and passes them to its
 parent and, halved, to its grandparent.  An element's points are discounted by
 the share of its text that lies in links.  The best element, or the <article>
-that it stands in, is the container; siblings of it with enough points, and
-headings beside it, belong to it too.
+that it stands in, is the container; siblings of an <article> with enough
+points, and headings beside it, belong to it too.  Without an <article>, all
+blocks around the container that hold paragraphs of text do.
 """
 
 from __future__ import annotations
@@ -148,6 +149,36 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     return elements, stretches
 
 
+def holds_text(element: Element) -> bool:
+    """Whether a block beside the container is article text: by its own paragraphs and the share of links."""
+    if element.tag == "p":
+        text = "".join(element.own).strip()
+        return 4 * element.linked < element.length and (len(text) >= PARAGRAPH or text.endswith((".", "!", "?")))
+    return element.tag in HEADINGS or element.points > 0 and 2 * element.linked < element.length
+
+
+def blocks_beside(best: Element, elements: list[Element]) -> set[Element]:
+    """Article text around a container that no <article> holds.
+
+    Goes up from the container as long as other branches hold text worth a
+    fifth of its own, and takes what stands between two blocks of text too.
+    """
+    children: dict[Element, list[Element]] = {}
+    for element in elements[1:]:
+        if not element.outside:
+            children.setdefault(element.parent, []).append(element)
+    found, pending, node = set(), set(), best
+    while node.parent and node.tag not in ("main", "body"):
+        row = children[node.parent]
+        texts = [i for i, e in enumerate(row) if e is node or holds_text(e)]
+        between = {e for e in row[texts[0]:texts[-1] + 1] if e is not node and (holds_text(e) or 2 * e.linked < e.length)}
+        pending |= between
+        if node is best or any(5 * (e.length - e.linked) >= best.length and e.tag not in HEADINGS for e in between):
+            found |= pending
+        node = node.parent
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article's text, blocks joined by one space; empty for a page without any."""
     elements, stretches = read_blocks(page or "")
@@ -179,9 +210,11 @@ def main_text(page: str | None) -> str:
     if not value(best):
         chosen = {elements[0]}
     else:
-        enough = max(1.0, 0.2 * value(best))
-        best = best.nearest("article") or best
-        chosen = {best} | {e for e in elements if e.parent is best.parent and (value(e) >= enough or e.tag in HEADINGS)}
+        enough, article = max(1.0, 0.2 * value(best)), best.nearest("article")
+        if article:
+            chosen = {article} | {e for e in elements if e.parent is article.parent and (value(e) >= enough or e.tag in HEADINGS)}
+        else:
+            chosen = {best} | blocks_beside(best, elements)
     inside = {e: e in chosen for e in elements[:1]}
     for element in elements[1:]:  # parents come before their children
         inside[element] = element in chosen or inside[element.parent]

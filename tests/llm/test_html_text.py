@@ -24,6 +24,9 @@ PAGES = {
     "more comments than article": (f"<article><p>{LONG}</p></article><div class=comments>" + f"<article class=comment><p>{LONG} {LONG}</p></article>" * 3 + "</div>", LONG),
     "teaser in sidebar": (f"<div><div class=post><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><article><p>{LONG}</p></article></div></div>", f"{LONG} {LONG}"),
     "short article beside a long notice": (f"<div class=notice><p>{LONG}</p></div><article><p>Short one.</p></article>", "Short one."),
+    "lead beside": (f"<div><p>Lead: {LONG}</p><div>" + f"<p>{LONG}</p>" * 9 + "</div><p><a href=x>More stories, all of them here</a></p></div>", " ".join(["Lead:"] + [LONG] * 10)),
+    "short section": ("<div><section>" + f"<p>{LONG}</p>" * 12 + f"</section><ul><li>one</li></ul><section><p>End: {LONG}</p></section></div>", " ".join([LONG] * 12 + ["one End:", LONG])),
+    "sections with boxes": (f"<div><div><div><p>{LONG}</p><p>{LONG}</p></div></div><div><div><p>{LONG}</p></div></div></div>", " ".join([LONG] * 3)),
     "short": ("<body><nav>menu</nav><article><p>Hi.</article>", "Hi."),
     "comment": (f"<p>{LONG}<!-- <p>no</p> --></p><!-- open {LONG}", LONG),
     "no markup": ("a < b, &lt;c&gt;", "a < b, <c>"),
