@@ -1,17 +1,21 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts become TF-IDF vectors over the terms that mark toxic text in
-the labelled sample; a term is a word or the first letters of words.  A text
-is compared with all examples by exact cosine through an inverted index that
-keeps the largest weight of each term per block of examples, so that blocks
-which can't hold a near neighbour are skipped.  The neighbours vote with their
-cosine as weight, and a monotone curve fitted on the examples themselves turns
-votes into probabilities.
+Labelled texts become TF-IDF vectors over all words of the labelled sample.
+Terms that mark toxic text there, words or first letters of words, weigh more,
+so that a few of them count in a long text.  A text is compared with all
+examples by exact cosine through an inverted index that keeps the largest
+weight of each term per block of examples, so that blocks which can't hold a
+near neighbour are skipped.  The neighbours vote, close ones far more than
+distant ones, and a monotone curve fitted on the examples themselves turns votes
+into probabilities.  A text with the very words of an example is judged by that
+example's label.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,6 +27,11 @@ from pyspark.sql import functions as F
 
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 BLOCK = 64
+WORD = re.compile(r"[^\W\d_]+")
+#: How much more a term that marks toxic text weighs than another one as rare.
+EMPHASIS = 10.0
+#: Power of the cosine in a vote: a copy outvotes any number of texts that only share common words.
+SHARPNESS = 8
 
 
 class TermCounter:
@@ -56,46 +65,62 @@ class TermCounter:
         return counts
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class BlockMaxIndex:
     """Exact search for the examples with the highest cosine, skipping blocks by their bound."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
         order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i].items(), key=lambda x: (-x[1], x[0])))
         self.examples = np.array(order, dtype=np.int64)
-        n_blocks = -(-len(order) // BLOCK)
-        self.block_max = np.zeros((n_terms, n_blocks))
-        postings: list[dict[int, tuple[list[int], list[float]]]] = [{} for _ in range(n_terms)]
-        for slot, example in enumerate(order):
-            for term, weight in vectors[example].items():
-                slots, weights = postings[term].setdefault(slot // BLOCK, ([], []))
-                slots.append(slot % BLOCK)
-                weights.append(weight)
-                self.block_max[term, slot // BLOCK] = max(self.block_max[term, slot // BLOCK], weight)
-        self.postings = [{b: (np.array(s), np.array(w)) for b, (s, w) in term.items()} for term in postings]
+        self.n_blocks = -(-len(order) // BLOCK)
+        sizes = [len(vectors[i]) for i in order]
+        terms = np.fromiter((t for i in order for t in vectors[i]), np.int64, sum(sizes))
+        weights = np.fromiter((w for i in order for w in vectors[i].values()), float, sum(sizes))
+        slots = np.repeat(np.arange(len(order)), sizes)
+        by_term = np.argsort(terms, kind="stable")
+        terms, self.slots, self.weights = terms[by_term], slots[by_term], weights[by_term]
+        # A run holds the postings of one term in one block.
+        runs = terms * max(self.n_blocks, 1) + self.slots // BLOCK
+        first = np.flatnonzero(np.diff(runs, prepend=-1))
+        self.run_start = np.append(first, len(runs))
+        self.run_block = self.slots[first] // BLOCK
+        self.run_max = np.maximum.reduceat(self.weights, first) if len(first) else np.zeros(0)
+        self.term_start = np.searchsorted(terms[first], np.arange(n_terms + 1))
 
     def nearest(self, query: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest and of all that tie with the last; `skip` is left out."""
         if not query:
             return []
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.block_max[terms]
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
+        terms = np.fromiter(query, np.int64, len(query))
+        starts, ends = self.term_start[terms], self.term_start[terms + 1]
+        runs = ranges(starts, ends)
+        weights = np.repeat(np.fromiter(query.values(), float, len(query)), ends - starts)
+        blocks = self.run_block[runs]
+        bounds = np.bincount(blocks, weights * self.run_max[runs], self.n_blocks)
+        ranked = np.argsort(-bounds, kind="stable")
+        cosines, least, at, step = np.zeros(self.n_blocks * BLOCK), 0.0, 0, 8
+        while at < len(ranked):
+            wanted = np.zeros(self.n_blocks, dtype=bool)
+            part = ranked[at:at + step]
+            wanted[part[(bounds[part] > 0) & (bounds[part] >= least - 1e-9)]] = True
+            if not wanted.any():
                 break
-            cosines = np.zeros(BLOCK)
-            for term in terms:
-                if block in self.postings[term]:
-                    slots, weights = self.postings[term][block]
-                    cosines[slots] += query[term] * weights
-            hits = np.flatnonzero(cosines > max(0.0, least - 1e-9))
-            found += [(round(float(cosines[i]), 9), int(self.examples[block * BLOCK + i])) for i in hits]
-            found = [x for x in found if x[1] != skip]
-            if len(found) >= k:
-                found.sort(key=lambda x: (-x[0], x[1]))
-                least = found[k - 1][0]
-                found = [x for x in found if x[0] >= least]
+            own = wanted[blocks]
+            first, last = self.run_start[runs[own]], self.run_start[runs[own] + 1]
+            postings = ranges(first, last)
+            cosines += np.bincount(self.slots[postings], np.repeat(weights[own], last - first) * self.weights[postings], len(cosines))
+            if skip >= 0:
+                cosines[:len(self.examples)][self.examples == skip] = 0
+            if len(cosines) > k:
+                least = max(0.0, float(np.partition(cosines, -k)[-k]))
+            at, step = at + step, 4 * step
+        hits = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
+        found = [(round(float(cosines[i]), 9), int(self.examples[i])) for i in hits]
         return sorted(found, key=lambda x: (-x[0], x[1]))
 
 
@@ -115,6 +140,10 @@ def monotone_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return np.array([p[0] for p in pools]), np.array([(p[1] + rate) / (p[2] + 1) for p in pools])
 
 
+def digest(words: list[str]) -> bytes:
+    return hashlib.sha256(" ".join(words).encode("utf-8", "surrogatepass")).digest()
+
+
 class ToxicityModel:
     """Scores texts by their nearest labelled examples."""
 
@@ -124,12 +153,14 @@ class ToxicityModel:
         labels = np.array(toxic, dtype=float)
         self.neighbours, self.rate = neighbours, float(labels.mean()) if len(labels) else 0.0
         self.counter = TermCounter(self._telling(words, labels, min_deviation, min_examples, max_terms))
-        self.idf = np.zeros(len(self.counter.terms))
+        self.telling = len(self.counter.terms)
+        self.numbers = {w: i for i, w in enumerate(sorted({w for own in words for w in own}), self.telling)}
+        self.idf = np.zeros(self.telling + len(self.numbers))
         self.labels = labels
         self.index = BlockMaxIndex([], len(self.idf))
         self.curve = (np.array([]), np.array([]))
         self.silent = self.rate
-        self.scores: dict[tuple, tuple[float, list]] = {}
+        self.same: dict[bytes, list[int]] = {}
 
     @staticmethod
     def _telling(words, labels, min_deviation, min_examples, max_terms) -> list[tuple[str, bool]]:
@@ -163,9 +194,14 @@ class ToxicityModel:
 
     def fit(self, texts: list[str]) -> ToxicityModel:
         """Index the examples' texts and calibrate the votes, each example judged by the others."""
-        counts = [self.counter(t) for t in texts]
+        split = [WORD.findall(t.lower()) for t in texts]
+        for i, own in enumerate(split):
+            if own:
+                self.same.setdefault(digest(own), []).append(i)
+        counts = [self.count(t, own) for t, own in zip(texts, split, strict=True)]
         present = Counter(term for c in counts for term in c)
         self.idf = np.array([math.log((1 + len(texts)) / (1 + present[t])) + 1 for t in range(len(self.idf))])
+        self.idf[:self.telling] *= EMPHASIS
         vectors = [self.vector(c) for c in counts]
         self.index = BlockMaxIndex(vectors, len(self.idf))
         told = [i for i, v in enumerate(vectors) if v]
@@ -177,28 +213,37 @@ class ToxicityModel:
             self.curve = monotone_curve(votes, self.labels[told])
         return self
 
+    def count(self, text: str, words: list[str]) -> dict[int, int]:
+        """How often the text has each telling term and each word of the sample."""
+        counts = self.counter(text)
+        for word, n in Counter(words).items():
+            if word in self.numbers:
+                counts[self.numbers[word]] = n
+        return counts
+
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        return dict(zip(counts, (weights / np.sqrt((weights ** 2).sum())).tolist(), strict=True))
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        total = sum(c for c, _ in near)
-        return round(sum(c * self.labels[i] for c, i in near) / total, 9) if total else self.rate
+        if not near:
+            return self.rate
+        # Relative to the nearest, so that small cosines don't vanish.
+        weights = [(c / near[0][0]) ** SHARPNESS for c, _ in near]
+        return round(sum(w * self.labels[i] for w, (_, i) in zip(weights, near, strict=True)) / sum(weights), 9)
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and the positions of its nearest examples."""
-        counts = self.counter(text or "")
-        if not counts:
+        words = WORD.findall((text or "").lower())
+        same = self.same.get(digest(words))
+        if same:
+            return float((self.labels[same].sum() + self.rate) / (len(same) + 1)), same[:3]
+        counts = self.count(text or "", words)
+        near = self.index.nearest(self.vector(counts), self.neighbours) if counts else []
+        if not near:
             return self.silent, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.scores:
-            if len(self.scores) > 50_000:
-                self.scores.clear()
-            near = self.index.nearest(self.vector(counts), self.neighbours)
-            value = float(np.interp(self.vote(near), *self.curve)) if near else self.silent
-            self.scores[key] = value, [i for _, i in near[:3]]
-        return self.scores[key]
+        return float(np.interp(self.vote(near), *self.curve)), [i for _, i in near[:3]]
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
@@ -212,7 +257,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
             .select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
             .orderBy(F.xxhash64("text"), "toxic").limit(sample_size).collect())
     texts = [r.text for r in rows]
-    words = [sorted(set("".join(c if c.isalpha() else " " for c in t.lower()).split())) for t in texts]
+    words = [sorted(set(WORD.findall(t.lower()))) for t in texts]
     return ToxicityModel(words, [r.toxic for r in rows], **settings).fit(texts)
 
 

@@ -53,3 +53,23 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(r.score < 0.3 and r.near == [] for r in scores if r.doc_id >= 5000)
     nothing = toxicity.fit_toxicity(labelled.limit(0))
     assert {r.score for r in toxicity.with_toxicity(table, nothing).collect()} == {0.0}
+
+
+def test_texts_without_telling_terms_have_neighbours():
+    draw = random.Random(7)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(40)]
+    labels = [int(i % 10 == 0) for i in range(40)]
+    model = toxicity.ToxicityModel([t.split() for t in texts], labels).fit(texts)
+    assert not model.counter.terms
+    for i, text in enumerate(texts):
+        score, near = model.score(text)
+        assert near[0] == i and (score >= 0.3) == labels[i]
+        assert model.score(text + " and more")[1][0] == i
+
+
+def test_few_balanced_labels_suffice():
+    draw = random.Random(9)
+    mild, harsh = (["".join(draw.choices(letters, k=5)) for _ in range(30)] for letters in ("abcd", "efgh"))
+    texts = [" ".join(draw.choices(harsh if i % 2 else mild, k=20)) for i in range(24)]
+    model = toxicity.ToxicityModel([sorted(set(t.split())) for t in texts[:12]], [i % 2 for i in range(12)]).fit(texts[:12])
+    assert [model.score(t)[0] >= 0.5 for t in texts[12:]] == [i % 2 == 1 for i in range(12)]
