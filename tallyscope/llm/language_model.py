@@ -1,18 +1,23 @@
 """Log-probabilities of texts under a probabilistic suffix tree of words.
 
-The tree's symbols are the frequent words, the end of a text and one symbol for
-all other words.  A context of preceding symbols gets a state of its own if it
-is frequent and if what follows it diverges from what follows its shorter
-suffix by more than chance explains.  Its next-symbol distribution is smoothed
-with that of the suffix.  A text is scored symbol by symbol from the longest
-context that has a state; a word outside the alphabet adds its share among
-such words, in which all unseen words together count as one.
+The tree's symbols are all words and the end of a text.  A context of preceding
+words gets a state of its own if it occurs often enough and if what follows it
+diverges from what follows its shorter suffix by more than chance explains.  Its
+next-word distribution is smoothed with that of the suffix, at the root with the
+word counts, in which all unseen words together count as one.
+
+The tree is a table.  A word after a context adds to the score of the suffix:
+log10(s / (n + s)) for every context with a state, n times met and smoothed by s,
+and a second amount if that word was seen after it.  So a text's score is the sum
+of one looked-up value for each run of words in it, and a join finds them.  Runs
+are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -21,22 +26,58 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.words import lower_words, parts
+from tallyscope.llm.words import FACTORS, lower_words, parts
 from tallyscope.session import ensure_checkpoint_dir
 
-OTHER, END = 0, 1
-#: The end of a text among the words, none of which is empty.
+#: The end of a text among the words, none of which is empty; it also stands before a text.
 END_WORD = b""
 HELD_WORDS = 300_000
-#: Taken off the count of each word outside the alphabet, for the unseen ones.
-DISCOUNT = 0.75
+HELD_RUNS = 1_000_000
+#: Bits of a filter, as a power of two; a fuller filter lets more rows into a join, which drops them.
+FILTER_BITS = 27
+PAGE_BITS = 15
+
+
+def single(words: np.ndarray) -> np.ndarray:
+    """Hashes of runs of one word; the start isn't 0, which is the hash of a text's end."""
+    return extended(np.full(len(words), FACTORS[2]), words)
+
+
+def extended(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of runs with one more word each."""
+    mixed = (runs ^ (runs >> np.uint64(31))) * FACTORS[0] + words
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[1]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Python's hashes, which Spark's workers share as they all have the same PYTHONHASHSEED."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def runs_of(texts: list[list[bytes]], depth: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length up to depth + 1 the run that ends at each word of all texts, and each word's place in its text."""
+    words = word_hashes(list(chain.from_iterable([*own, END_WORD] for own in texts)))
+    sizes = np.fromiter((len(own) + 1 for own in texts), np.int64, len(texts))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    levels = [single(words)]
+    for _ in range(depth):
+        levels.append(extended(before(levels[-1]), words))
+    return levels, place
+
+
+def before(runs: np.ndarray) -> np.ndarray:
+    """The run that ends one word earlier; before the first text stands an end."""
+    return np.r_[single(word_hashes([END_WORD])), runs[:-1]]
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
     def table() -> pa.RecordBatch:
-        result = pa.record_batch({"word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
+        runs = single(word_hashes(list(counts)))
+        result = pa.record_batch({"run": runs.view(np.int64), "n": pa.array(list(counts.values()), pa.int64()),
+                                  "ends": pa.array([w == END_WORD for w in counts])})
         counts.clear()
         return result
 
@@ -51,183 +92,124 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield table()
 
 
-class Vocabulary:
-    """Totals of the training words, and the counts of the frequent ones."""
-
-    def __init__(self, tokens: int, distinct: int, ends: int, frequent: list[tuple[bytes, int]], alphabet_share: float):
-        """frequent: words and counts, the most frequent first, without the end of a text."""
-        self.tokens, self.distinct, self.ends = tokens, distinct, ends
-        self.position = {word: i for i, (word, _) in enumerate(frequent)}
-        self.counts = np.array([n for _, n in frequent], dtype=float)
-        self.alphabet = {word: i + 2 for i, (word, n) in enumerate(frequent) if n >= alphabet_share * tokens}
-        self.n_symbols = len(self.alphabet) + 2
-        inside = self.counts[:len(self.alphabet)]
-        self.other_tokens = tokens - ends - inside.sum()
-        self.other_distinct = distinct - (ends > 0) - len(inside)
-        self.shares = (np.r_[self.other_tokens, ends, inside] + 0.5) / (tokens + 0.5 * self.n_symbols)
-
-    def base(self, count):
-        """log10 probability of a word seen so often, without any context; also for columns."""
-        return _log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def among_others(self, count):
-        """log10 probability of a known word outside the alphabet, given that one comes; also for columns."""
-        return _log10((count - DISCOUNT) / max(self.other_tokens, 1.0))
-
-    @property
-    def unseen(self) -> float:
-        """The same for all unseen words together: what known ones were discounted by."""
-        return float(np.log10(max(DISCOUNT * self.other_distinct, 0.5) / max(self.other_tokens, 1.0)))
-
-    def symbols_of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts one after another, each text with its end, and each symbol's place in its text."""
-        get = self.alphabet.get
-        runs = [[get(w, OTHER) for w in words] + [END] for words in texts]
-        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-        symbols = np.fromiter(chain.from_iterable(runs), np.int64, int(sizes.sum()))
-        return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def _log10(value):
-    return F.log10(value) if isinstance(value, Column) else np.log10(value)
+def filter_of(runs: DataFrame) -> np.ndarray:
+    """A bit for the last bits of each `run`; its size doesn't depend on their number."""
+    pages = (runs.groupBy(F.expr(f"shiftright(run, {PAGE_BITS}) & {(1 << FILTER_BITS - PAGE_BITS) - 1}").alias("page"))
+             .agg(F.expr(f"bitmap_construct_agg(run & {(1 << PAGE_BITS) - 1})").alias("bits")).collect())
+    bits = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for page in pages:
+        bits[page.page] = np.frombuffer(page.bits, np.uint8)
+    return bits.reshape(-1)
 
 
-def contexts(symbols: np.ndarray, place: np.ndarray, length: int, base: int) -> np.ndarray:
-    """The `length` symbols before each one as a number, -1 where the text doesn't reach back so far.
+def may_hold(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    at = (runs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-    The end of the text before stands for the beginning of a text.
-    """
-    before = np.r_[np.full(length, END), symbols]
-    code = np.zeros(len(symbols), dtype=np.int64)
-    for back in range(length, 0, -1):
-        code = code * base + before[length - back:len(before) - back]
-    return np.where(place >= length - 1, code, -1)
-
-
-def positions(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each code stands in the sorted `wanted`, -1 if it doesn't."""
-    if not len(wanted):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
-    return np.where(wanted[at] == codes, at, -1)
-
-
-class SuffixTree:
-    """States by context length, each with the log10 probability of every next symbol."""
-
-    def __init__(self, root: np.ndarray, smoothing: float):
-        self.base, self.smoothing = len(root), smoothing
-        self.next = np.log10(root)[None, :]
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def state(self, code: int, length: int) -> int:
-        """Row of the longest suffix of a context that has a state."""
-        for size in range(min(length, len(self.levels)), 0, -1):
-            codes, rows = self.levels[size - 1]
-            at = positions(np.array([code % self.base ** size]), codes)[0]
-            if at >= 0:
-                return int(rows[at])
-        return 0
-
-    def grow(self, codes: np.ndarray, follows: np.ndarray) -> None:
-        """Add those contexts of the next length (sorted) whose followers diverge from their suffix's."""
-        length, kept, rows = len(self.levels) + 1, [], []
-        for code, n in zip(codes.tolist(), follows, strict=True):
-            total, seen = n.sum(), n > 0
-            parent = self.next[self.state(code, length - 1)]
-            divergence = float((n[seen] * (np.log(n[seen] / total) - parent[seen] * np.log(10))).sum())
-            if total and divergence > 0.5 * seen.sum() * np.log(total):
-                kept.append(code)
-                rows.append(np.log10((n + self.smoothing * 10.0 ** parent) / (total + self.smoothing)))
-        first = len(self.next)
-        self.next = np.vstack([self.next, *rows])
-        self.levels.append((np.array(kept, dtype=np.int64), np.arange(first, first + len(kept))))
-
-    def score(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        state = np.zeros(len(symbols), dtype=np.int64)
-        for length, (codes, rows) in enumerate(self.levels, 1):
-            at = positions(contexts(symbols, place, length, self.base), codes)
-            state[at >= 0] = rows[at[at >= 0]]
-        return self.next[state, symbols]
-
-
-def _followers(vocabulary: Broadcast, wanted: np.ndarray, length: int):
-    """Counts what follows each wanted context; a task holds one number per context and symbol."""
+
+def _followers(wanted: Broadcast, length: int):
+    """Counts the runs of a context of this length and the next word, for contexts that the filter may hold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_symbols = vocabulary.value.n_symbols
-        total = np.zeros(len(wanted) * n_symbols, dtype=np.int64)
+        held: list[np.ndarray] = []
+
+        def table() -> pa.RecordBatch:
+            run, context, suffix, ends = np.concatenate(held, axis=1)
+            held.clear()
+            _, first, n = np.unique(run, return_index=True, return_counts=True)
+            return pa.record_batch({"run": run[first].view(np.int64), "context": context[first].view(np.int64),
+                                    "suffix": suffix[first].view(np.int64), "ends": ends[first] == 1, "n": n})
+
         for batch in batches:
             for part in parts(batch):
-                symbols, place = vocabulary.value.symbols_of([lower_words(t) for t in part.column(0).to_pylist()])
-                at = positions(contexts(symbols, place, length, n_symbols), wanted)
-                cells, n = np.unique((at * n_symbols + symbols)[at >= 0], return_counts=True)
-                total[cells] += n
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "n": total[cells]})
+                texts = [lower_words(t) for t in part.column(0).to_pylist()]
+                levels, place = runs_of(texts, length)
+                context = before(levels[length - 1])
+                inside = (place >= length - 1) & may_hold(wanted.value, context)
+                ends = np.r_[place[1:] == 0, True].astype(np.uint64)
+                held.append(np.stack([levels[length], context, levels[length - 1], ends])[:, inside])
+                if sum(h.shape[1] for h in held) > HELD_RUNS:
+                    yield table()
+        if held:
+            yield table()
     return count
 
 
-def _score_texts(shared: Broadcast):
-    """A row with each text's sums over its frequent words, and one for each of its other words."""
+def log_base(count, tokens: int, distinct: int):
+    """log10 probability of a word seen so often, without any context; also for columns."""
+    value = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
+    return F.log10(value) if isinstance(value, Column) else np.log10(value)
+
+
+def learn_suffix_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, depth: int,
+                      min_count: int, smoothing: float) -> DataFrame:
+    """(run, n, value) of the tree, one pass over the table with the one column `text` for each context length."""
+    shorter = words.select("run", "n", "ends", log_base(F.col("n"), tokens, distinct).alias("p"))
+    contexts, values = words.where(F.col("n") >= min_count), []
+    for length in range(1, depth + 1):
+        wanted = texts.sparkSession.sparkContext.broadcast(filter_of(contexts))
+        met = (texts.mapInArrow(_followers(wanted, length), "run long, context long, suffix long, ends boolean, n long")
+               .groupBy("run").agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("context", "suffix", "ends")]))
+        met = met.join(shorter.select(F.col("run").alias("suffix"), F.col("p").alias("suffix_p")), "suffix").checkpoint()
+        # Every occurrence of a context has one next word, so these sum up to its count.
+        n = F.col("n")
+        states = (met.groupBy("context")
+                  .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
+                       F.sum(n * (F.log(n) - F.col("suffix_p") * float(np.log(10)))).alias("gain"))
+                  .where(F.col("total") >= min_count)
+                  .withColumn("state", F.expr("gain - total * ln(total) > 0.5 * kinds * ln(total)")))
+        grown = met.join(states, "context")
+        own = F.log10((n + smoothing * F.pow(F.lit(10.0), "suffix_p")) / (F.col("total") + smoothing))
+        shorter = grown.select("run", "n", "ends", F.when(F.col("state"), own).otherwise(F.col("suffix_p")).alias("p")).checkpoint()
+        values += [
+            grown.where("state").select("run", "n", F.log10(1 + n / (smoothing * F.pow(F.lit(10.0), "suffix_p"))).alias("value")),
+            states.where("state").select(F.col("context").alias("run"), F.col("total").alias("n"),
+                                         F.log10(smoothing / (F.col("total") + smoothing)).alias("value"))]
+        contexts = shorter.where((F.col("n") >= min_count) & ~F.col("ends"))  # nothing follows the end within a text
+    none = words.select("run", "n", F.lit(0.0).alias("value")).limit(0)
+    return reduce(DataFrame.unionAll, values, none).groupBy("run").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
+
+
+def _score_texts(shared: Broadcast, depth: int):
+    """A row with each text's sums over its frequent runs, and one for each other run that the tree may hold."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tree = shared.value
+        frequent, base, value, bits = shared.value
         row = TaskContext.get().partitionId() << 33
-        n_inside, get = len(vocabulary.alphabet), vocabulary.position.get
-        base, others = vocabulary.base(vocabulary.counts), vocabulary.among_others(vocabulary.counts)
-        others[:n_inside] = 0  # the tree has these words themselves
-        end = float(vocabulary.base(vocabulary.ends))
         for batch in batches:
             for part in parts(batch):
                 texts = [lower_words(t) for t in part.column(1).to_pylist()]
-                symbols, place = vocabulary.symbols_of(texts)
-                sums = np.add.reduceat(tree.score(symbols, place), np.flatnonzero(place == 0)) if texts else []
-                whole, rare = [], []
-                for words, total in zip(texts, sums, strict=True):
-                    at = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-                    known = at[at >= 0]
-                    # No word has a space, so this one is met by no count.
-                    whole.append((row, b" %d" % row, 0, len(words) + 1, len(known) + (vocabulary.ends > 0),
-                                  float(base[known].sum()) + end, float(others[known].sum() + total)))
-                    rare += [(row, w, n, 0, 0, 0.0, 0.0) for w, n in Counter(words[i] for i in np.flatnonzero(at < 0)).items()]
-                    row += 1
-                columns = [pa.array(c, k) for c, k in zip(zip(*whole, *rare, strict=True), KINDS, strict=True)]
-                keys = pa.concat_arrays([part.column(0), pa.nulls(len(rare), part.column(0).type)])
-                yield pa.record_batch([keys, *columns], ["key", "row", "word", "n", "n_tokens", "n_known", "base_score", "score"])
+                levels, place = runs_of(texts, depth)
+                text = np.cumsum(place == 0) - 1
+                sums = np.zeros((3, len(texts)))  # known words, their score by counts, by the tree
+                rare = []
+                for length, runs in enumerate(levels):
+                    own = text
+                    if length:
+                        inside = (place >= length - 1) & may_hold(bits, runs)
+                        runs, own = runs[inside], text[inside]
+                    at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
+                    found = frequent[at] == runs if len(frequent) else np.zeros(len(runs), dtype=bool)
+                    at, by = at[found], own[found]
+                    sums[2] += np.bincount(by, value[at], len(texts))
+                    if not length:
+                        sums[0] += np.bincount(by, minlength=len(texts))
+                        sums[1] += np.bincount(by, base[at], len(texts))
+                    rare.append((own[~found] + row, runs[~found], np.full((~found).sum(), int(length == 0))))
+                rows, runs, words = (np.concatenate(c) for c in zip(*rare, strict=True))
+                numbers = np.arange(row, row + len(texts))
+                # The texts' own rows are dealt out by hashes of their numbers and take nothing from the join.
+                dealt = single(numbers.view(np.uint64))
+                zeros = np.zeros(len(rows))
+                yield pa.record_batch({
+                    "key": pa.concat_arrays([part.column(0), pa.nulls(len(rows), part.column(0).type)]),
+                    "row": np.r_[numbers, rows], "run": np.r_[dealt, runs].view(np.int64),
+                    "word": np.r_[np.full(len(texts), -1), words], "n_tokens": np.r_[np.bincount(text, minlength=len(texts)), zeros.astype(np.int64)],
+                    "n_known": np.r_[sums[0], zeros].astype(np.int64), "base_score": np.r_[sums[1], zeros], "score": np.r_[sums[2], zeros]})
+                row += len(texts)
     return score
 
 
-KINDS = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-
-def learn_suffix_tree(texts: DataFrame, vocabulary: Vocabulary, depth: int, context_share: float,
-                      smoothing: float) -> SuffixTree:
-    """Grow the tree from a table with the one column `text`, one pass over it for each context length.
-
-    A level has at most 1 / context_share contexts, so what comes back to the
-    driver is bounded by that times the alphabet.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    n_symbols, least = vocabulary.n_symbols, max(context_share * vocabulary.tokens, 2)
-    tree = SuffixTree(vocabulary.shares, smoothing)
-    wanted = np.flatnonzero(vocabulary.shares * vocabulary.tokens >= least)
-    for length in range(1, depth + 1):
-        if not len(wanted):
-            break
-        cells = (texts.mapInArrow(_followers(shared, wanted, length), "cell long, n long")
-                 .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-        follows = np.zeros(len(wanted) * n_symbols)
-        follows[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        follows = follows.reshape(len(wanted), n_symbols)
-        tree.grow(wanted, follows)
-        context, symbol = np.nonzero(follows >= least)
-        inside = symbol != END  # nothing follows the end within a text
-        wanted = np.sort(wanted[context[inside]] * n_symbols + symbol[inside])
-    return tree
-
-
 def score_texts(texts: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                depth: int = 3, frequent_share: float = 1e-6, alphabet_share: float = 5e-4,
-                context_share: float = 5e-4, smoothing: float = 20.0) -> DataFrame:
+                depth: int = 3, min_count: int = 20, frequent_share: float = 1e-6, smoothing: float = 20.0) -> DataFrame:
     """Score every text with a tree learnt from those that aren't held out.
 
     Per row: the key, `held_out`, `n_tokens` (words and the end), `n_known`
@@ -235,34 +217,37 @@ def score_texts(texts: DataFrame, key: str = "doc_id", text: str = "text", held_
     counts alone) and `score` (by the tree).  A null or empty text is only an
     end; repeated rows are scored each; a null `held_out` counts as false.
 
-    Frequent words, at most 1 / frequent_share, are sent to every task; the
-    counts of all others are joined to the texts that have them.
+    Contexts need `min_count` occurrences, however large the table is.  Runs with
+    `frequent_share` of all words, at most 1 / frequent_share of each length, are
+    sent to every task; all others are joined to the texts that have them.
     """
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
     rows = texts.select(F.struct(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out")).alias("key"),
                         F.col(text).alias("text"))
     training = rows.where("not key.held_out").select("text")
-    counts = (training.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
-              .checkpoint())
-    tokens, distinct, ends = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"),
-                                        F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("count"))), F.lit(0))).first()
-    least = frequent_share * tokens
-    often = counts.where((F.col("count") >= least) & (F.length("word") > 0)).toArrow()
-    frequent = sorted(zip(often["word"].to_pylist(), often["count"].to_pylist(), strict=True), key=lambda x: (-x[1], x[0]))
-    vocabulary = Vocabulary(tokens, distinct, ends, frequent, alphabet_share)
-    tree = learn_suffix_tree(training, vocabulary, depth, context_share, smoothing)
-    shared = spark.sparkContext.broadcast((vocabulary, tree))
+    words = (training.mapInArrow(count_words, "run long, n long, ends boolean")
+             .groupBy("run").agg(F.sum("n").alias("n"), F.first("ends").alias("ends")).checkpoint())
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tree = learn_suffix_tree(training, words, tokens, distinct, depth if tokens else 0, min_count, smoothing)
+    table = (words.select("run", F.col("n").alias("count")).join(tree, "run", "full")
+             .select("run", "count", F.coalesce("value", F.lit(0.0)).alias("value"), F.coalesce("count", "n").alias("n")).checkpoint())
+    often = table.where(F.col("n") >= max(frequent_share * tokens, 1)).select("run", "count", "value").toArrow()
+    runs = often["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    base = log_base(np.nan_to_num(often["count"].to_numpy().astype(float)), tokens, distinct)
+    bits = filter_of(table.where("count is null"))
+    shared = spark.sparkContext.broadcast((runs[order], base[order], often["value"].to_numpy()[order], bits))
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.mapInArrow(_score_texts(shared), f"key {kind}, row long, word binary, n long, n_tokens long, "
+    scored = rows.mapInArrow(_score_texts(shared, depth), f"key {kind}, row long, run long, word long, n_tokens long, "
                              "n_known long, base_score double, score double")
-    met = scored.join(counts.where(F.col("count") < least), "word", "left")
-    count = F.col("count")
-    base = F.col("n") * vocabulary.base(F.coalesce(count, F.lit(0)))
-    own = F.col("n") * F.coalesce(vocabulary.among_others(count), F.lit(vocabulary.unseen))
+    met = scored.join(table.where(F.col("n") < frequent_share * tokens).select("run", "count", "value"), "run", "left")
+    is_word, count = F.col("word") == 1, F.col("count")
+    own = F.when(is_word, log_base(F.coalesce(count, F.lit(0)), tokens, distinct)).otherwise(0.0)
+    value = F.when(F.col("word") >= 0, F.coalesce("value", F.lit(0.0))).otherwise(0.0)
     sums = met.groupBy("row").agg(
         F.max("key").alias("key"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count.isNull(), 0).otherwise(F.col("n"))).alias("n_known"),
-        F.sum(F.col("base_score") + base).alias("base_score"), F.sum(F.col("score") + own).alias("score"))
+        F.sum(F.col("n_known") + F.when(is_word & count.isNotNull(), 1).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base_score") + own).alias("base_score"), F.sum(F.col("base_score") + F.col("score") + own + value).alias("score"))
     return sums.select(F.col("key.key").alias(key), F.col("key.held_out").alias("held_out"), "n_tokens", "n_known",
                        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

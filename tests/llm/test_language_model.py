@@ -1,12 +1,10 @@
-"""Word counts against brute force, and the tree as a proper distribution that beats counts alone."""
+"""Word counts and the tree against brute force, and the tree beats counts alone."""
 
 import math
 import random
 from collections import Counter
 
-import numpy as np
-
-from tallyscope.llm.language_model import END, SuffixTree, contexts, score_texts
+from tallyscope.llm.language_model import score_texts
 
 
 def made_up_texts(n):
@@ -26,7 +24,7 @@ def test_counts_equal_brute_force_and_tree_beats_them(spark):
     texts = made_up_texts(600) + [None, "", " ", "never seen before"]
     rows = [(i, t, i % 5 == 1, "x") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, score string").repartition(3)
-    found = {r.doc_id: r for r in score_texts(table, frequent_share=0.01, alphabet_share=0.02, context_share=0.01).collect()}
+    found = {r.doc_id: r for r in score_texts(table, frequent_share=0.01).collect()}
     split = lambda t: (t or "").lower().split() + [""]
     seen = Counter(w for _, t, held, _ in rows if not held for w in split(t))
     total = sum(seen.values())
@@ -41,16 +39,51 @@ def test_counts_equal_brute_force_and_tree_beats_them(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
-def test_every_state_is_a_distribution_and_the_longest_counts():
-    tree = SuffixTree(np.array([0.2, 0.1, 0.4, 0.3]), smoothing=5.0)
-    tree.grow(np.array([2, 3]), np.array([[0, 0, 0, 900], [200, 100, 400, 300]]))
-    tree.grow(np.array([2 * 4 + 2, 3 * 4 + 2]), np.array([[0, 0, 900, 0], [0, 0, 0, 500]]))
-    assert [len(codes) for codes, _ in tree.levels] == [1, 1]  # the others follow their suffix
-    assert np.allclose((10 ** tree.next).sum(axis=1), 1)
-    symbols, place = np.array([2, 2, 2, END, 2]), np.array([0, 1, 2, 3, 0])
-    rows = [0, 1, 2, 2, 0]
-    assert np.allclose(tree.score(symbols, place), [tree.next[r, s] for r, s in zip(rows, symbols, strict=True)])
-    assert contexts(symbols, place, 2, 4).tolist() == [-1, 2 + 4 * END, 10, 10, -1]
+def brute_force_tree(texts, depth, least, smoothing):
+    """The next-word probability after any words, worked out with plain dictionaries; and the states."""
+    runs = [[""] + t.lower().split() + [""] for t in texts]
+    seen = Counter(w for run in runs for w in run[1:])
+    total = sum(seen.values())
+    follows = {}
+    for run in runs:
+        for i in range(1, len(run)):
+            for size in range(1, min(depth, i) + 1):
+                follows.setdefault(tuple(run[i - size:i]), Counter())[run[i]] += 1
+    states = {}
+
+    def p(context, word):
+        if not context:
+            return (seen[word] + 0.5) / (total + 0.5 * (len(seen) + 1))
+        shorter = p(context[1:], word)
+        if context not in states:
+            return shorter
+        n = states[context]
+        return (n[word] + smoothing * shorter) / (n.total() + smoothing)
+
+    for context in sorted(follows, key=len):
+        n = follows[context]
+        size = n.total()
+        gain = sum(k * math.log(k / size / p(context[1:], w)) for w, k in n.items()) if size >= least else 0
+        if size >= least and gain > 0.5 * len(n) * math.log(size):
+            states[context] = n
+    return p, states, [*seen, "never seen"]
+
+
+def test_tree_equals_brute_force_and_grows_with_the_texts(spark):
+    sizes = []
+    for n in (150, 1500):
+        texts = [f"{t} name{i // 30} likes food{i // 30}" for i, t in enumerate(made_up_texts(n))]
+        p, states, words = brute_force_tree(texts, 3, 20, 20.0)
+        sizes.append(len(states))
+        assert all(math.isclose(sum(p(context, w) for w in words), 1) for context in list(states)[:20])
+        rows = [(i, t, False) for i, t in enumerate(texts)] + [(n, "red fish new sun sets", True)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+        found = {r.doc_id: r.score for r in score_texts(table, frequent_share=0.003).collect()}
+        for i, text, _ in rows[-60:]:
+            run = ["", *text.lower().split(), ""]
+            score = sum(math.log10(p(tuple(run[max(0, at - 3):at]), run[at])) for at in range(1, len(run)))
+            assert math.isclose(found[i], score, abs_tol=1e-6)
+    assert sizes[1] > 3 * sizes[0]
 
 
 def test_tables_without_rows_or_training(spark):
