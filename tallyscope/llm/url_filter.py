@@ -83,15 +83,15 @@ def with_url_verdict(pages: DataFrame, rules: list[Rule], url: str = "url") -> D
 
     The score is the models' mean log-ratio per character, lower for URLs that
     look rejected.  Without decided URLs of both kinds, all others are allowed.
-    Null and odd URLs have an empty host and path and are judged like any other
-    text.  New columns replace old ones of the same name.
+    The models read the whole URL.  Null and odd URLs have an empty host and path
+    and are judged like any other text.  New columns replace old ones of the same name.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     named = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     named = named.withColumns({
         "rule": matching_rule(rules, F.col("host"), F.col("path"), lambda r: r[1] + r[2]),
         "_decided": matching_rule(rules, F.col("host"), F.col("path"), lambda r: r[0]),
-        "_text": F.concat("host", "path")})
+        "_text": F.coalesce(F.col(url).cast("string"), F.lit(""))})
     texts = named.groupBy(F.col("_text").alias("text")).agg(F.max("_decided").alias("decided"))
     held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLD)) == 0
     trains = F.when(held_back, None).otherwise(F.col("decided"))

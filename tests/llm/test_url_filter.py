@@ -36,3 +36,12 @@ def test_models_follow_the_decided_urls(spark):
     assert [verdicts[u] for u in new] == ["block"] * 20 + ["allow"] * 20
     plans = with_url_verdict(table, RULES)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plans and "Arrow" not in plans
+
+
+def test_models_read_the_whole_url(spark):
+    urls = [f"http://{'good' if i % 2 else 'bad'}.org/p?{'topic=science' if i % 2 else 'spin=casino'}{i}" for i in range(200)]
+    new = ["http://x.com/p?topic=science", "http://x.com/p?spin=casino", "topic=science", "spin=casino"]
+    table = spark.createDataFrame([(u,) for u in urls + new], "url string")
+    rules = [("allow", "good.org", "/"), ("block", "bad.org", "/")]
+    found = {r.url: r.verdict for r in with_url_verdict(table, rules).collect()}
+    assert [found[u] for u in new] == ["allow", "block"] * 2
