@@ -14,6 +14,7 @@ example's label.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 import re
 from collections import Counter
@@ -75,7 +76,7 @@ class BlockMaxIndex:
     """Exact search for the examples with the highest cosine, skipping blocks by their bound."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i].items(), key=lambda x: (-x[1], x[0])))
+        order = sorted(range(len(vectors)), key=lambda i: heapq.nsmallest(8, vectors[i].items(), key=lambda x: (-x[1], x[0])))
         self.examples = np.array(order, dtype=np.int64)
         self.n_blocks = -(-len(order) // BLOCK)
         sizes = [len(vectors[i]) for i in order]
