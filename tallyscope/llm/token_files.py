@@ -78,6 +78,13 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     ordered.mapInArrow(encode, BLOCK.format(key=kind)).write.parquet(path)
 
 
+def shard_offsets(blocks: DataFrame) -> DataFrame:
+    """The number of ids before each shard."""
+    # One row per shard, so that the running total needs no more than one task.
+    totals = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    return totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
+
+
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """Per document its key, `start` (the ids of all documents before it), `n_tokens` and `ids`
     (little-endian unsigned 32-bit)."""
@@ -96,9 +103,45 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     "start": first + ends - lengths, "n_tokens": lengths,
                     "ids": [part.tobytes() for part in np.split(ids, ends[:-1])]})
 
-    # One row per shard, so that the running total needs no more than one task.
-    totals = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
     read = blocks.mapInArrow(unpack, f"key {kind}, shard int, start long, n_tokens long, ids binary")
-    return (read.join(F.broadcast(before), "shard")
+    return (read.join(F.broadcast(shard_offsets(blocks)), "shard")
             .select(F.col("key").alias(key), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
+
+
+def read_token_parts(spark: SparkSession, path: str, start: int = 0, stop: int | None = None,
+                     documents: list | None = None, key: str = "doc_id") -> DataFrame:
+    """Like `read_token_files`, for the ids at positions from `start` up to `stop` and the given documents only.
+
+    A document that the range cuts has the part within it.  Only blocks that
+    hold something wanted are unpacked, and of these only the wanted ids.
+    """
+    blocks = spark.read.parquet(path)
+    kind = blocks.schema["keys"].dataType.elementType.simpleString()
+    stop = (1 << 63) - 1 if stop is None else stop
+    begin = F.col("before") + F.col("first")
+    chosen = (blocks.join(F.broadcast(shard_offsets(blocks)), "shard").withColumn("begin", begin)
+              .where((F.col("begin") < stop) & (F.col("begin") + F.col("n_tokens") > start)))
+    if documents is not None:
+        chosen = chosen.where(F.arrays_overlap("keys", F.array(*map(F.lit, documents)).cast(f"array<{kind}>")))
+    wanted = None if documents is None else set(documents)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                begin, width, keys, lengths, bits = (column[row].as_py() for column in batch.columns)
+                found, first = [], begin
+                for name, length in zip(keys, lengths, strict=True):
+                    low, high = max(first, start), min(first + length, stop)
+                    first += length
+                    if low < high and (wanted is None or name in wanted):
+                        skipped = (low - begin) // LANES
+                        run = bits[skipped * width * 8:-(-(high - begin) // LANES) * width * 8]
+                        ids = unpack_bits(run, width, high - begin - skipped * LANES)[low - begin - skipped * LANES:]
+                        found.append((name, low, high - low, ids.astype("<u4").tobytes()))
+                if found:
+                    names, starts, sizes, ids = zip(*found, strict=True)
+                    yield pa.record_batch({"key": pa.array(names, batch.schema.field("keys").type.value_type),
+                                           "start": starts, "n_tokens": sizes, "ids": ids})
+
+    read = chosen.select("begin", "width", "keys", "lengths", "bits").mapInArrow(unpack, f"key {kind}, start long, n_tokens long, ids binary")
+    return read.withColumnRenamed("key", key)

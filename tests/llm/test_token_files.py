@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyscope.llm.token_files import pack_bits, read_token_files, unpack_bits, write_token_files
+from tallyscope.llm.token_files import pack_bits, read_token_files, read_token_parts, unpack_bits, write_token_files
 from tallyscope.llm.tokens import TextEncoder
 
 
@@ -34,6 +34,12 @@ def test_files_hold_all_documents_in_order(spark, scratch):
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [e.tolist() for e in expected]
     assert [r.start for r in rows] == (np.cumsum([0] + [len(e) for e in expected])[:-1]).tolist()
     assert [r.n_tokens for r in rows] == [len(e) for e in expected]
+    stream = np.concatenate(expected).tolist()
+    for start, stop in ((0, 1), (3, 700), (5100, 5900), (len(stream) - 1, None)):
+        parts = sorted(read_token_parts(spark, f"{scratch}/tokens", start, stop).collect(), key=lambda r: r.start)
+        assert [i for r in parts for i in np.frombuffer(r.ids, "<u4").tolist()] == stream[start:stop]
+    some = read_token_parts(spark, f"{scratch}/tokens", documents=[keys[2], keys[400], -1]).collect()
+    assert {tuple(r) for r in some} == {tuple(rows[2]), tuple(rows[400])}
 
 
 def test_empty_table(spark, scratch):
