@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyscope.llm import (
+    clustering,
     decontamination,
+    divergence,
     html_text,
     language_model,
     packing,
@@ -131,3 +133,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), path, vocabulary_path(), END_OF_TEXT)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every usable embedding into one of 16 clusters."""
+    return clustering.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the words of all sources within each language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
