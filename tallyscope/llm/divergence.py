@@ -40,26 +40,30 @@ def terms_of(text: str) -> list[bytes]:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term, and the texts that have it, by language and source."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def table() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (counts, texts) in held.items():
-            n = len(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, n), "source": pa.repeat(source, n), "term": pa.array(list(counts), pa.string()),
-                                   "n": pa.array(list(counts.values()), pa.int64()), "texts": pa.array([texts[t] for t in counts], pa.int64())})
+    """For each language and term the texts that have it, and its occurrences by source."""
+    held: dict[str, dict[str, tuple[Counter, Counter]]] = {}
+
+    def tables() -> Iterator[pa.RecordBatch]:
+        for lang, sources in held.items():
+            found = pa.concat_tables([pa.table({
+                "term": pa.array(list(counts), pa.string()), "source": pa.repeat(source, len(counts)),
+                "n": pa.array(list(counts.values()), pa.int64()), "texts": pa.array([texts[t] for t in counts], pa.int64())})
+                for source, (counts, texts) in sources.items()])
+            found = found.group_by("term", use_threads=False).aggregate([("texts", "sum"), ("source", "list"), ("n", "list")])
+            found = found.rename_columns(["term", "texts", "sources", "counts"])
+            yield from found.add_column(0, "lang", pa.repeat(lang, len(found))).to_batches(max_chunksize=50_000)
         held.clear()
 
     for batch in batches:
         for part in parts(batch):
             for lang, source, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                counts, texts = held.setdefault((lang, source), (Counter(), Counter()))
+                counts, texts = held.setdefault(lang, {}).setdefault(source, (Counter(), Counter()))
                 terms = terms_of(text)
                 counts.update(terms)
                 texts.update(set(terms))
-            if sum(len(counts) for counts, _ in held.values()) > HELD_TERMS:
-                yield from table()
-    yield from table()
+            if sum(len(counts) for own in held.values() for counts, _ in own.values()) > HELD_TERMS:
+                yield from tables()
+    yield from tables()
 
 
 class SourceShares:
@@ -93,27 +97,33 @@ class PatternTree:
         while common < min(len(row), len(self.path)) and row[common] == self.path[common]:
             common += 1
         self.leave(common)
-        for name, count in row[common:]:
-            depth, source = len(self.path), self.shares.number[name]
+        for depth, (name, count) in enumerate(row[common:], common):
+            source = self.shares.number[name]
             self.source[depth], self.share[depth] = source, self.shares.share(source, count)
-            self.path.append((name, count))
-            self.terms.append(0)
+        self.path += row[common:]
+        self.terms += [0] * (len(row) - common)
         self.terms[-1] += terms
 
     def leave(self, depth: int) -> None:
         """Close the nodes below a depth: no later row passes through them."""
-        absent = self.shares.absent
-        while len(self.path) > depth:
-            self.path.pop()
-            terms, at = self.terms.pop(), len(self.path)
-            if at:
-                self.terms[-1] += terms
-            own, share = self.source[at], self.share[at]
-            sums = self.sums.setdefault(int(own), np.zeros(len(absent), np.int64))
-            without, missing = np.abs(share - absent), np.abs(absent[own] - absent)
-            sums += terms * (without - missing)
-            above, other = self.source[:at], self.share[:at]
-            sums[above] += terms * (np.abs(share - other) - without[above] - np.abs(absent[own] - other) + missing[above])
+        end, absent = len(self.path), self.shares.absent
+        if end <= depth:
+            return
+        for at in range(end - 1, max(depth, 1) - 1, -1):
+            self.terms[at - 1] += self.terms[at]
+        own, share = self.source[depth:end, None], self.share[depth:end, None]
+        above, other = self.source[:end], self.share[:end]
+        without, missing = np.abs(share - absent), np.abs(absent[own] - absent)
+        sums = without - missing
+        both = np.abs(share - other) - np.abs(absent[own] - other) - sums[:, above]
+        sums[:, above] += np.tril(both, depth - 1)  # each node with those above it
+        sums *= np.array(self.terms[depth:])[:, None]
+        for source, values in zip(own[:, 0].tolist(), sums, strict=True):
+            if source in self.sums:
+                self.sums[source] += values
+            else:
+                self.sums[source] = values.copy()
+        del self.path[depth:], self.terms[depth:]
 
 
 def _correct(shared: Broadcast, smoothing: int):
@@ -159,12 +169,12 @@ def source_divergence(texts: DataFrame, lang: str = "lang", source: str = "sourc
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
     rows = texts.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    # Tasks have summed their terms up, so a frequent one is a row for each task and source.
-    counts = (rows.mapInArrow(count_terms, "lang string, source string, term string, n long, texts long").repartition("lang", "term")
-              .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
-    terms = (counts.groupBy("lang", "term")
-             .agg(F.sum("texts").alias("texts"), F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses"))
-             .where(F.col("texts") >= min_texts).drop("texts").checkpoint())
+    # Tasks have summed their terms up, so a frequent one has a row for each task.
+    counts = rows.mapInArrow(count_terms, "lang string, term string, texts long, sources array<string>, counts array<long>")
+    common = (counts.groupBy("lang", "term").agg(F.sum("texts").alias("texts"), F.collect_list(F.arrays_zip("sources", "counts")).alias("uses"))
+              .where(F.col("texts") >= min_texts).select("lang", "term", F.inline(F.flatten("uses"))))
+    terms = (common.groupBy("lang", "term", F.col("sources").alias("source")).agg(F.sum("counts").alias("n")).groupBy("lang", "term")
+             .agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses")).checkpoint())
     used = terms.select("lang", "term", "total", F.inline("uses"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("total").alias("lang_total"))
     groups = (rows.select("lang", "source").distinct()
