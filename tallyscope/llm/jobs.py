@@ -18,6 +18,7 @@ from tallyscope.llm import (
     quality,
     secrets,
     simhash,
+    substrings,
     token_files,
     toxicity,
     url_filter,
@@ -135,6 +136,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 50 words that an earlier document holds, and count what went."""
+    left = substrings.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Put every usable embedding into one of 16 clusters."""
     return clustering.cluster_vectors(table(spark, folder, "embeddings"))
