@@ -4,8 +4,8 @@ A passage is a window of so many words.  Each window of a text picks the phrase
 in it whose hash is smallest, so that equal windows pick the same phrase, and the
 phrases that several documents picked are the repeated ones.  Documents without
 any are done.  The others are dealt into shards of a bounded size.  Each shard
-compiles its repeated phrases into an Aho-Corasick automaton and streams its
-documents through it.  The windows around the phrases found are then compared
+compiles the repeated phrases of its documents into an Aho-Corasick automaton and
+streams these documents through it.  The windows around the phrases found are then compared
 across all shards, which confirms the passages and names the first document of
 each, and every later occurrence is cut out.
 """
@@ -77,19 +77,13 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _choose(window: int):
+    """The phrases picked in a part of the texts, each with its first and last document there."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
-                runs, phrases, rows = [], [], []
-                for row, text in enumerate(part.column(2).to_pylist()):
-                    own = words(text)
-                    hashes, places = chosen_phrases(own, window)
-                    runs.append(hashes)
-                    phrases += [b" ".join(own[i:i + min(PHRASE, window)]) for i in places.tolist()]
-                    rows += [row] * len(places)
-                rows = pa.array(rows, pa.int64())
-                yield pa.record_batch({"run": np.concatenate(runs).view(np.int64), "phrase": pa.array(phrases, pa.string()),
-                                       "shard": part.column(0).take(rows), "key": part.column(1).take(rows)})
+                runs = [chosen_phrases(words(t), window)[0] for t in part.column(1).to_pylist()]
+                keys = np.repeat(part.column(0).to_numpy(), [len(r) for r in runs])
+                yield pa.record_batch({"run": np.concatenate(runs).view(np.int64), "key": keys})
     return choose
 
 
@@ -104,10 +98,10 @@ def _may_repeat(bits: Broadcast, window: int):
 class PhraseAutomaton:
     """Finds repeated phrases in a text."""
 
-    def __init__(self, phrases: list[str]):
+    def __init__(self, phrases: set[bytes]):
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase in phrases:
-            self.automaton.add_word(f" {phrase} ")
+            self.automaton.add_word(f" {phrase.decode()} ")
         if phrases:
             self.automaton.make_automaton()
 
@@ -120,25 +114,30 @@ class PhraseAutomaton:
         return np.searchsorted(ends, np.array([end for end, _ in self.automaton.iter(f" {line} ")], np.int64))
 
 
-def _locate(window: int):
+def _locate(bits: Broadcast, window: int):
     """The distinct windows of a shard that hold a repeated phrase, each with its first and last document."""
-    def locate(documents: pa.Table, phrases: pa.Table) -> pa.Table:
-        find = PhraseAutomaton(phrases["phrase"].to_pylist())
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+    size = min(PHRASE, window)
+
+    def locate(documents: pa.Table) -> pa.Table:
+        phrases = set()
+        for text in documents["text"]:
+            own = words(text.as_py())
+            runs, places = chosen_phrases(own, window)
+            phrases.update(b" ".join(own[i:i + size]) for i in places[may_hold(bits.value, runs)].tolist())
+        find, found = PhraseAutomaton(phrases), []
         for key, text in zip(documents["key"].to_pylist(), documents["text"], strict=True):
             own = words(text.as_py())
+            last = find.last_words(own)
             runs, checks = window_hashes(own, window)
-            last = find.last_words(own) if len(runs) else np.zeros(0, np.int64)
-            near = covered(last - window + 1, last - min(PHRASE, window) + 2, len(runs))
+            near = covered(last - window + 1, last - size + 2, len(runs))
             found.append((runs[near], checks[near], np.full(near.sum(), key, np.int64)))
         runs, checks, keys = (np.concatenate(c) for c in zip(*found, strict=True))
         order = np.lexsort((keys, checks, runs))
         runs, checks, keys = runs[order], checks[order], keys[order]
         first = np.r_[True, (runs[1:] != runs[:-1]) | (checks[1:] != checks[:-1])][:len(runs)]
         last = np.r_[first[1:], True][:len(runs)]
-        shard = (documents if len(documents) else phrases)["shard"][0].as_py()
-        return pa.table({"shard": pa.array(np.full(first.sum(), shard), pa.int64()), "run": runs[first].view(np.int64), "check": checks[first],
-                         "low": keys[first], "high": keys[last]})
+        return pa.table({"shard": pa.repeat(documents["shard"][0], int(first.sum())), "run": runs[first].view(np.int64),
+                         "check": checks[first], "low": keys[first], "high": keys[last]})
     return locate
 
 
@@ -183,17 +182,16 @@ def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     size = named.agg(F.sum(F.length("text").cast("decimal(38,0)"))).first()[0] or 0
     shards = int(size) // shard_characters + 1
     rows = named.select(F.pmod(F.xxhash64("key", "text"), F.lit(shards)).alias("shard"), "key", "text")
-    repeated = (rows.mapInArrow(_choose(window), "run long, phrase string, shard long, key long").groupBy("run", "phrase")
-                .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.collect_set("shard").alias("shards"))
-                .where("low < high").select("run", "phrase", "shards").checkpoint())
+    picked = rows.select("key", "text").mapInArrow(_choose(window), "run long, key long")
+    repeated = picked.groupBy("run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     bits = spark.sparkContext.broadcast(filter_of(repeated))
     judged = rows.withColumn("open", F.arrow_udf(_may_repeat(bits, window), "boolean")("text"))
     opened = judged.where("open").select("shard", "key", "text").checkpoint()
-    phrases = repeated.select(F.explode("shards").alias("shard"), "phrase")
-    met = opened.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(
-        _locate(window), "shard long, run long, check int, low long, high long")
-    owned = (met.groupBy("run", "check").agg(F.min("low").alias("owner"), F.max("high").alias("last"), F.collect_set("shard").alias("shards"))
-             .where("owner < last").select(F.explode("shards").alias("shard"), "run", "check", "owner"))
+    met = opened.groupBy("shard").applyInArrow(_locate(bits, window), "shard long, run long, check int, low long, high long")
+    # A window has one row for each shard at most, however many documents hold it.
+    owned = (met.repartition("run").groupBy("run", "check").agg(F.min("low").alias("owner"), F.collect_list(F.struct("shard", "high")).alias("shards"))
+             .select("run", "check", "owner", F.explode(F.filter("shards", lambda s: s["high"] > F.col("owner"))).alias("in"))
+             .select("in.shard", "run", "check", "owner"))
     result = "key long, n_words long, n_removed long, text string"
     changed = opened.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(_cut(window), result)
 
