@@ -64,9 +64,9 @@ def fitted_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by its nearest labelled examples; 0.3 and more counts as toxic."""
     texts = table(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity.with_toxicity(texts, fitted_toxicity(spark, folder))
+    scored = toxicity.with_toxicity(texts, fitted_toxicity(spark, folder), evidence="nearest")
     return scored.select("doc_id", (fold("doc_id", 4) == HELD_OUT_LABELS).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "nearest")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

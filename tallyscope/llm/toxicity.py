@@ -14,115 +14,75 @@ example's label.
 from __future__ import annotations
 
 import hashlib
-import heapq
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyscope.llm.words import parts
+
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
-BLOCK = 64
+BLOCK = 512
 WORD = re.compile(r"[^\W\d_]+")
 #: How much more a term that marks toxic text weighs than another one as rare.
 EMPHASIS = 10.0
 #: Power of the cosine in a vote: a copy outvotes any number of texts that only share common words.
 SHARPNESS = 8
-
-
-class TermCounter:
-    """Counts of chosen words and word beginnings in a text, in one pass over it."""
-
-    def __init__(self, terms: list[tuple[str, bool]]):
-        """terms: (text, whole), where whole asks for the word itself instead of its beginning."""
-        self.terms = terms
-        self.automaton = ahocorasick.Automaton()
-        by_text: dict[str, list[tuple[int, bool]]] = {}
-        for number, (text, whole) in enumerate(terms):
-            by_text.setdefault(text, []).append((number, whole))
-        for text, uses in by_text.items():
-            self.automaton.add_word(text, (len(text), uses))
-        if by_text:
-            self.automaton.make_automaton()
-
-    def __call__(self, text: str) -> dict[int, int]:
-        counts: dict[int, int] = {}
-        if not self.terms or not text:
-            return counts
-        text = text.lower()
-        for last, (length, uses) in self.automaton.iter(text):
-            start = last - length + 1
-            if start and text[start - 1].isalpha():
-                continue
-            ends = last + 1 == len(text) or not text[last + 1].isalpha()
-            for number, whole in uses:
-                if ends or not whole:
-                    counts[number] = counts.get(number, 0) + 1
-        return counts
-
-
-def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers from each start up to its end, one range after another."""
-    sizes = ends - starts
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+#: Numbers of terms and their weights.
+Vector = tuple[np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
     """Exact search for the examples with the highest cosine, skipping blocks by their bound."""
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        order = sorted(range(len(vectors)), key=lambda i: heapq.nsmallest(8, vectors[i].items(), key=lambda x: (-x[1], x[0])))
-        self.examples = np.array(order, dtype=np.int64)
-        self.n_blocks = -(-len(order) // BLOCK)
-        sizes = [len(vectors[i]) for i in order]
-        terms = np.fromiter((t for i in order for t in vectors[i]), np.int64, sum(sizes))
-        weights = np.fromiter((w for i in order for w in vectors[i].values()), float, sum(sizes))
-        slots = np.repeat(np.arange(len(order)), sizes)
-        by_term = np.argsort(terms, kind="stable")
-        terms, self.slots, self.weights = terms[by_term], slots[by_term], weights[by_term]
-        # A run holds the postings of one term in one block.
-        runs = terms * max(self.n_blocks, 1) + self.slots // BLOCK
-        first = np.flatnonzero(np.diff(runs, prepend=-1))
-        self.run_start = np.append(first, len(runs))
-        self.run_block = self.slots[first] // BLOCK
-        self.run_max = np.maximum.reduceat(self.weights, first) if len(first) else np.zeros(0)
-        self.term_start = np.searchsorted(terms[first], np.arange(n_terms + 1))
-
-    def nearest(self, query: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
+    def __init__(self, vectors: list[Vector], n_terms: int):
+        sizes = np.array([len(t) for t, _ in vectors], np.int64)
+        terms = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)])
+        owners = np.repeat(np.arange(len(vectors)), sizes)
+        # Examples with the same most common term, as those of one language have, share a block.
+        common = np.bincount(terms, minlength=n_terms)[terms]
+        by_use = np.lexsort((terms, -common, owners))
+        most_common = np.full(len(vectors), -1)
+        most_common[sizes > 0] = terms[by_use[(np.cumsum(sizes) - sizes)[sizes > 0]]]
+        self.examples = np.argsort(most_common, kind="stable")
+        self.n_terms, self.n_blocks = n_terms, -(-len(vectors) // BLOCK)
+        slots = np.argsort(self.examples)[owners]
+        # The postings of one term in one block lie side by side.
+        runs = slots // BLOCK * n_terms + terms
+        order = np.argsort(runs, kind="stable")
+        self.slots, self.weights = (slots[order] % BLOCK).astype(np.int32), np.concatenate([w for _, w in vectors] or [np.zeros(0)])[order]
+        lengths = np.bincount(runs, minlength=self.n_blocks * n_terms)
+        self.start = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+        self.largest = np.zeros(self.n_blocks * n_terms)
+        used = np.flatnonzero(lengths)
+        if len(used):
+            self.largest[used] = np.maximum.reduceat(self.weights, self.start[used])
+        self.largest = self.largest.reshape(self.n_blocks, n_terms)
+
+    def nearest(self, query: Vector, k: int, skip: int = -1) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest and of all that tie with the last; `skip` is left out."""
-        if not query:
-            return []
-        terms = np.fromiter(query, np.int64, len(query))
-        starts, ends = self.term_start[terms], self.term_start[terms + 1]
-        runs = ranges(starts, ends)
-        weights = np.repeat(np.fromiter(query.values(), float, len(query)), ends - starts)
-        blocks = self.run_block[runs]
-        bounds = np.bincount(blocks, weights * self.run_max[runs], self.n_blocks)
-        ranked = np.argsort(-bounds, kind="stable")
-        cosines, least, at, step = np.zeros(self.n_blocks * BLOCK), 0.0, 0, 8
-        while at < len(ranked):
-            wanted = np.zeros(self.n_blocks, dtype=bool)
-            part = ranked[at:at + step]
-            wanted[part[(bounds[part] > 0) & (bounds[part] >= least - 1e-9)]] = True
-            if not wanted.any():
+        terms, weights = query
+        bounds = self.largest[:, terms] @ weights
+        cosines, least = np.zeros((self.n_blocks, BLOCK)), 0.0
+        flat = cosines.reshape(-1)[:len(self.examples)]
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
                 break
-            own = wanted[blocks]
-            first, last = self.run_start[runs[own]], self.run_start[runs[own] + 1]
-            postings = ranges(first, last)
-            cosines += np.bincount(self.slots[postings], np.repeat(weights[own], last - first) * self.weights[postings], len(cosines))
+            first, last = self.start[block * self.n_terms + terms], self.start[block * self.n_terms + terms + 1]
+            spans = [slice(a, b) for a, b in zip(first.tolist(), last.tolist(), strict=True) if b > a]
+            own = np.repeat(weights, last - first) * np.concatenate([self.weights[s] for s in spans])
+            cosines[block] = np.bincount(np.concatenate([self.slots[s] for s in spans]), own, BLOCK)
             if skip >= 0:
-                cosines[:len(self.examples)][self.examples == skip] = 0
-            if len(cosines) > k:
-                least = max(0.0, float(np.partition(cosines, -k)[-k]))
-            at, step = at + step, 4 * step
-        hits = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
-        found = [(round(float(cosines[i]), 9), int(self.examples[i])) for i in hits]
-        return sorted(found, key=lambda x: (-x[0], x[1]))
+                flat[self.examples == skip] = 0
+            if len(flat) > k:
+                least = max(0.0, float(np.partition(flat, -k)[-k]))
+        hits = np.flatnonzero((flat > 0) & (flat >= least - 1e-9))
+        return sorted(((round(float(flat[i]), 9), int(self.examples[i])) for i in hits), key=lambda x: (-x[0], x[1]))
 
 
 def monotone_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,87 +105,94 @@ def digest(words: list[str]) -> bytes:
     return hashlib.sha256(" ".join(words).encode("utf-8", "surrogatepass")).digest()
 
 
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
+
+
+def telling_terms(words: pa.ListArray, labels: np.ndarray, min_deviation: float, min_examples: int,
+                  max_terms: int) -> list[tuple[str, bool]]:
+    """Words, and beginnings of words, whose examples are toxic far more often than chance allows, each
+    with whether it is a whole word.  Of more than `max_terms` the most telling ones; others keep their usual weight."""
+    # Copies of one text would lend their rare words false weight, so examples
+    # that share their three longest words count once.
+    single = {tuple(sorted(own.as_py(), key=lambda w: (-len(w), w))[:3]): i for i, own in enumerate(words)}
+    chosen = np.array(sorted(single.values()), np.int64)
+    words, toxic = words.take(pa.array(chosen)), labels[chosen]
+    rate = toxic.mean() if len(toxic) else 0.0
+    if not 0 < rate < 1:
+        return []
+    coded = words.flatten().dictionary_encode()
+    vocabulary, terms = coded.dictionary, coded.indices.to_numpy()
+    owners = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy())
+    toxic_words = np.unique(terms[toxic[owners] > 0])
+    ranked = []
+    for length in (None, *PREFIX_LENGTHS):
+        names, part = vocabulary, np.arange(len(vocabulary))
+        if length:
+            cut = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
+            longer = pc.greater(pc.utf8_length(vocabulary), length).to_numpy(zero_copy_only=False)
+            names, part = cut.dictionary, np.where(longer, cut.indices.to_numpy(), len(cut.dictionary))
+        n = len(names) + 1
+        owner, term = np.divmod(np.unique(owners * n + part[terms]), n)
+        seen, hits = np.bincount(term, minlength=n)[:-1], np.bincount(term, toxic[owner], n)[:-1]
+        # A beginning that only one or two toxic words have says no more than those words.
+        varied = np.bincount(part[toxic_words], minlength=n)[:-1] >= 3 if length else seen > 0
+        deviation = (hits - seen * rate) / np.sqrt(np.maximum(seen, 1) * rate * (1 - rate))
+        for i in np.flatnonzero((seen >= min_examples) & (deviation >= min_deviation) & (2 * hits > seen) & varied).tolist():
+            ranked.append((-deviation[i], names[i].as_py(), not length))
+    return [(term, whole) for _, term, whole in sorted(ranked)[:max_terms]]
+
+
 class ToxicityModel:
     """Scores texts by their nearest labelled examples."""
 
-    def __init__(self, words: list[list[str]], toxic: list[int], neighbours: int = 25,
-                 min_deviation: float = 7.0, min_examples: int = 8, max_terms: int = 2000):
-        """words: the distinct lower-case words of each example."""
-        labels = np.array(toxic, dtype=float)
-        self.neighbours, self.rate = neighbours, float(labels.mean()) if len(labels) else 0.0
-        self.counter = TermCounter(self._telling(words, labels, min_deviation, min_examples, max_terms))
-        self.telling = len(self.counter.terms)
-        self.numbers = {w: i for i, w in enumerate(sorted({w for own in words for w in own}), self.telling)}
-        self.idf = np.zeros(self.telling + len(self.numbers))
-        self.labels = labels
-        self.index = BlockMaxIndex([], len(self.idf))
-        self.curve = (np.array([]), np.array([]))
-        self.silent = self.rate
+    def __init__(self, examples: pa.Table, neighbours: int = 25, min_deviation: float = 7.0, min_examples: int = 8,
+                 max_terms: int = 2000):
+        """examples: as `example_table` gives them."""
+        words, counts = (examples[c].combine_chunks() for c in ("words", "counts"))
+        self.labels = examples["toxic"].to_numpy().astype(float)
+        self.keys = examples["key"].to_pylist()
+        self.neighbours, self.rate = neighbours, float(self.labels.mean()) if len(self.labels) else 0.0
+        telling = telling_terms(words, self.labels, min_deviation, min_examples, max_terms)
+        self.whole = {term: i for i, (term, whole) in enumerate(telling) if whole}
+        self.beginnings = {term: i for i, (term, whole) in enumerate(telling) if not whole}
+        self.first_letters = {term[:PREFIX_LENGTHS[0]] for term in self.beginnings}
+        self.numbers = {w: i for i, w in enumerate(pc.unique(words.flatten()).to_pylist(), len(telling))}
+        self.idf = np.ones(len(telling) + len(self.numbers))
         self.same: dict[bytes, list[int]] = {}
-
-    @staticmethod
-    def _telling(words, labels, min_deviation, min_examples, max_terms) -> list[tuple[str, bool]]:
-        """Terms whose examples are toxic far more often than chance allows."""
-        if not len(labels) or not 0 < labels.mean() < 1:
-            return []
-        seen: Counter = Counter()
-        hits: Counter = Counter()
-        # Copies of one text would lend their rare words false weight, so examples
-        # that share their three longest words count once.
-        single = {tuple(sorted(own, key=lambda w: (-len(w), w))[:3]): (own, label)
-                  for own, label in zip(words, labels, strict=True)}
-        for own, label in single.values():
-            terms = {(w, True) for w in own} | {(w[:n], False) for w in own for n in PREFIX_LENGTHS if len(w) > n}
-            seen.update(terms)
-            if label:
-                hits.update(terms)
-        # A beginning that only one or two toxic words have says no more than those words.
-        endings = Counter(w[:n] for w in {w for own, label in single.values() if label for w in own}
-                          for n in PREFIX_LENGTHS if len(w) > n)
-        rate = labels.mean()
-        ranked = []
-        for term, n_hits in hits.items():
-            n = seen[term]
-            deviation = (n_hits - n * rate) / math.sqrt(n * rate * (1 - rate))
-            if not term[1] and endings[term[0]] < 3:
-                continue
-            if n >= min_examples and deviation >= min_deviation and 2 * n_hits > n:
-                ranked.append((-deviation, term))
-        return [term for _, term in sorted(ranked)[:max_terms]]
-
-    def fit(self, texts: list[str]) -> ToxicityModel:
-        """Index the examples' texts and calibrate the votes, each example judged by the others."""
-        split = [WORD.findall(t.lower()) for t in texts]
-        for i, own in enumerate(split):
-            if own:
-                self.same.setdefault(digest(own), []).append(i)
-        counts = [self.count(t, own) for t, own in zip(texts, split, strict=True)]
-        present = Counter(term for c in counts for term in c)
-        self.idf = np.array([math.log((1 + len(texts)) / (1 + present[t])) + 1 for t in range(len(self.idf))])
-        self.idf[:self.telling] *= EMPHASIS
-        vectors = [self.vector(c) for c in counts]
+        for i, (own, name) in enumerate(zip(words, examples["digest"].to_pylist(), strict=True)):
+            if len(own):
+                self.same.setdefault(name, []).append(i)
+        vectors = [self.count(dict(zip(w.as_py(), n.as_py(), strict=True))) for w, n in zip(words, counts, strict=True)]
+        present = np.bincount(np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)]), minlength=len(self.idf))
+        self.idf = np.log((1 + len(vectors)) / (1 + present)) + 1
+        self.idf[:len(telling)] *= EMPHASIS
+        vectors = [self.weigh(v) for v in vectors]
         self.index = BlockMaxIndex(vectors, len(self.idf))
-        told = [i for i, v in enumerate(vectors) if v]
-        untold = [i for i, v in enumerate(vectors) if not v]
-        if untold:
-            self.silent = float((self.labels[untold].sum() + self.rate) / (len(untold) + 1))
-        if told:
-            votes = np.array([self.vote(self.index.nearest(vectors[i], self.neighbours, skip=i)) for i in told])
-            self.curve = monotone_curve(votes, self.labels[told])
-        return self
-
-    def count(self, text: str, words: list[str]) -> dict[int, int]:
-        """How often the text has each telling term and each word of the sample."""
-        counts = self.counter(text)
-        for word, n in Counter(words).items():
+        # The votes are calibrated on the examples, each judged by the others.
+        told = np.array([len(t) > 0 for t, _ in vectors], bool)
+        self.silent = float((self.labels[~told].sum() + self.rate) / ((~told).sum() + 1))
+        votes = [self.vote(self.index.nearest(vectors[i], neighbours, skip=i)) for i in np.flatnonzero(told).tolist()]
+        self.curve = monotone_curve(np.array(votes), self.labels[told])
+
+    def count(self, words: dict[str, int]) -> Vector:
+        """How often a text has each telling term and each word of the sample."""
+        counts: dict[int, int] = {}
+        for word, n in words.items():
             if word in self.numbers:
                 counts[self.numbers[word]] = n
-        return counts
-
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        return dict(zip(counts, (weights / np.sqrt((weights ** 2).sum())).tolist(), strict=True))
+                if word in self.whole:
+                    counts[self.whole[word]] = n
+            if word[:PREFIX_LENGTHS[0]] in self.first_letters:
+                for length in PREFIX_LENGTHS:
+                    term = self.beginnings.get(word[:length]) if len(word) >= length else None
+                    if term is not None:
+                        counts[term] = counts.get(term, 0) + n
+        return np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts))
+
+    def weigh(self, counts: Vector) -> Vector:
+        weights = (1 + np.log(counts[1])) * self.idf[counts[0]]
+        return counts[0], weights / np.sqrt((weights ** 2).sum())
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         if not near:
@@ -235,31 +202,49 @@ class ToxicityModel:
         return round(sum(w * self.labels[i] for w, (_, i) in zip(weights, near, strict=True)) / sum(weights), 9)
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that the text is toxic, and the positions of its nearest examples."""
-        words = WORD.findall((text or "").lower())
+        """Probability that the text is toxic, and the keys of its three nearest examples."""
+        words = words_of(text)
         same = self.same.get(digest(words))
         if same:
-            return float((self.labels[same].sum() + self.rate) / (len(same) + 1)), same[:3]
-        counts = self.count(text or "", words)
-        near = self.index.nearest(self.vector(counts), self.neighbours) if counts else []
+            return float((self.labels[same].sum() + self.rate) / (len(same) + 1)), [self.keys[i] for i in same[:3]]
+        counts = self.count(Counter(words))
+        near = self.index.nearest(self.weigh(counts), self.neighbours) if len(counts[0]) else []
         if not near:
             return self.silent, []
-        return float(np.interp(self.vote(near), *self.curve)), [i for _, i in near[:3]]
+        return float(np.interp(self.vote(near), *self.curve)), [self.keys[i] for _, i in near[:3]]
+
+
+EXAMPLE = pa.schema([("key", pa.int64()), ("toxic", pa.int32()), ("place", pa.int64()), ("digest", pa.binary()),
+                     ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
+def example_table(rows: list[tuple[int, str, int, int]]) -> pa.Table:
+    """The distinct words of labelled texts, given as (key, text, toxic, place), with their counts."""
+    found = []
+    for key, text, toxic, place in rows:
+        own = words_of(text)
+        counts = Counter(own)
+        found.append({"key": key, "toxic": toxic, "place": place, "digest": digest(own), "words": list(counts), "counts": list(counts.values())})
+    return pa.Table.from_pylist(found, EXAMPLE)
+
+
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                  sample_size: int = 6000, **settings) -> ToxicityModel:
     """Learn from at most `sample_size` rows of `labelled`, chosen by a hash of their text.
 
     Rows without text or label are left out.  Without any labelled row of one
     of the two kinds, every text gets the share of toxic labels as its score.
+    `key` is a whole number that names an example as evidence.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                yield from example_table(list(zip(*(c.to_pylist() for c in part.columns), strict=True))).to_batches()
+
     rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-            .select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "toxic").limit(sample_size).collect())
-    texts = [r.text for r in rows]
-    words = [sorted(set(WORD.findall(t.lower()))) for t in texts]
-    return ToxicityModel(words, [r.toxic for r in rows], **settings).fit(texts)
+            .select(F.col(key).cast("long"), F.col(text), F.col(label).cast("int"), F.xxhash64(text)))
+    counted = rows.mapInArrow(count, "key long, toxic int, place long, digest binary, words array<string>, counts array<long>")
+    return ToxicityModel(counted.orderBy("place", "toxic", "key").limit(sample_size).toArrow(), **settings)
 
 
 def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text",
@@ -268,7 +253,7 @@ def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text",
 
     A null text counts as empty.  Repeated rows get equal scores, and a column
     already named like the new one is replaced.  `evidence` names a second new
-    column with the positions of the nearest examples in the fitted sample.
+    column with the keys of the three nearest labelled examples.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
