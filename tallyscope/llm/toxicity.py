@@ -52,35 +52,41 @@ class BlockMaxIndex:
         self.examples = np.argsort(most_common, kind="stable")
         self.n_terms, self.n_blocks = n_terms, -(-len(vectors) // BLOCK)
         slots = np.argsort(self.examples)[owners]
-        # The postings of one term in one block lie side by side.
-        runs = slots // BLOCK * n_terms + terms
-        order = np.argsort(runs, kind="stable")
-        self.slots, self.weights = (slots[order] % BLOCK).astype(np.int32), np.concatenate([w for _, w in vectors] or [np.zeros(0)])[order]
+        # A term's postings lie side by side, in the order of the blocks.
+        runs = terms * self.n_blocks + slots // BLOCK
+        order = np.lexsort((slots, terms))
+        self.slots, self.weights = slots[order].astype(np.int32), np.concatenate([w for _, w in vectors] or [np.zeros(0)])[order]
         lengths = np.bincount(runs, minlength=self.n_blocks * n_terms)
         self.start = np.r_[0, np.cumsum(lengths)].astype(np.int32)
         self.largest = np.zeros(self.n_blocks * n_terms)
         used = np.flatnonzero(lengths)
         if len(used):
             self.largest[used] = np.maximum.reduceat(self.weights, self.start[used])
-        self.largest = self.largest.reshape(self.n_blocks, n_terms)
+        self.largest = self.largest.reshape(n_terms, self.n_blocks)
+
+    def _cosines(self, query: Vector, first: int, last: int) -> np.ndarray:
+        """The cosines of the examples from one block to another, which is included, and zero for the rest."""
+        terms, weights = query
+        starts, ends = self.start[terms * self.n_blocks + first], self.start[terms * self.n_blocks + last + 1]
+        spans = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        own = np.repeat(weights, ends - starts) * np.concatenate([self.weights[s] for s in spans])
+        return np.bincount(np.concatenate([self.slots[s] for s in spans]), own, len(self.examples))
 
     def nearest(self, query: Vector, k: int, skip: int = -1) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest and of all that tie with the last; `skip` is left out."""
-        terms, weights = query
-        bounds = self.largest[:, terms] @ weights
-        cosines, least = np.zeros((self.n_blocks, BLOCK)), 0.0
-        flat = cosines.reshape(-1)[:len(self.examples)]
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            first, last = self.start[block * self.n_terms + terms], self.start[block * self.n_terms + terms + 1]
-            spans = [slice(a, b) for a, b in zip(first.tolist(), last.tolist(), strict=True) if b > a]
-            own = np.repeat(weights, last - first) * np.concatenate([self.weights[s] for s in spans])
-            cosines[block] = np.bincount(np.concatenate([self.slots[s] for s in spans]), own, BLOCK)
-            if skip >= 0:
-                flat[self.examples == skip] = 0
-            if len(flat) > k:
-                least = max(0.0, float(np.partition(flat, -k)[-k]))
+        if not self.n_blocks or not len(query[0]):
+            return []
+        bounds = query[1] @ self.largest[query[0]]
+        best = int(bounds.argmax())
+        flat = self._cosines(query, best, best)
+        flat[self.examples == skip] = 0
+        least = max(0.0, float(np.partition(flat, -k)[-k])) if len(flat) > k else 0.0
+        # No example of a block comes closer than its bound.
+        open_ = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
+        if len(open_) and (open_[0] < best or open_[-1] > best):
+            flat = self._cosines(query, min(open_[0], best), max(open_[-1], best))
+            flat[self.examples == skip] = 0
+            least = max(0.0, float(np.partition(flat, -k)[-k])) if len(flat) > k else 0.0
         hits = np.flatnonzero((flat > 0) & (flat >= least - 1e-9))
         return sorted(((round(float(flat[i]), 9), int(self.examples[i])) for i in hits), key=lambda x: (-x[0], x[1]))
 
