@@ -6,12 +6,12 @@ without its rows:
 
 1. quarantine rejected files and junk amount cells, log rejected files as
    failed and the chosen files as started;
-2. write the scored rows of every cycle's current file as a new load and
-   point each cycle at it (the previous load stays on disk, unseen);
-3. read the written rows back and register their cycles with counts;
-4. write the cases of the rescored cycles (a new snapshot that drops the
-   old cases of those cycles, so a cycle that lost all its cases is cleared);
-5. work out the code dimension from the current loads of all cycles and record
+2. write the scored rows of every chosen cycle's current file as a new load;
+3. read the written rows back and add the cycles' registry rows, cases and code
+   summaries to the load;
+4. point these cycles at the load, which replaces all they had at once (the
+   previous load stays on disk, unseen);
+5. merge the code summaries of all cycles into the code dimension and record
    rows that resolve to no cycle or code;
 6. log the processed files as completed, or as failed if a step broke off.
 
@@ -32,7 +32,7 @@ from tallyscope.plans.cases import CASE_COLUMNS, cases_from_terms, dashboard_fac
 from tallyscope.plans.exports import cycle_export_rows
 from tallyscope.plans.postings import posting_duplicates
 from tallyscope.plans.quality import junk_amount_cells
-from tallyscope.plans.registry import (REGISTRY_COLUMNS, codes_from_rows, cycle_counts,
+from tallyscope.plans.registry import (REGISTRY_COLUMNS, code_cycles, codes_from_rows, cycle_counts,
                                        registry_from, unresolved_rows)
 from tallyscope.plans.reports import REPORT_COLUMNS
 from tallyscope.plans.scoring import (SCORED_COLUMNS, rows_of_files, score_rows)
@@ -58,41 +58,41 @@ def _log_rows(files: DataFrame, status: str, level: str, run: str) -> DataFrame:
                         F.lit(run).alias("run"), _now().alias("logged_at"))
 
 
-def replace_cycles(store: AuditStore, table: str, new_rows: DataFrame, cycles: DataFrame,
-                   columns: list[str]) -> None:
-    """New snapshot of `table`: its rows outside `cycles`, plus `new_rows`."""
-    previous = store.read_snapshot(table)
-    keep = (previous.join(F.broadcast(cycles), CYCLE_KEY, "left_anti").select(*columns)
-            if previous is not None else None)
-    fresh = new_rows.select(*columns)
-    store.write_snapshot(table, fresh if keep is None else keep.unionByName(fresh))
-
-
 def score_and_store(cycle_rows: DataFrame, code_descriptions: DataFrame, store: AuditStore,
-                    files: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Score the rows of `files` (one per cycle), write them, register their
-    cycles, replace their cases and renew the code dimension, which covers the
-    rows of all stored cycles.  Returns the cycle keys that were written."""
-    rows = rows_of_files(cycle_rows, files)
-    scored = score_rows(rows, thresholds).select(*FACT_COLUMNS)
+                    files: DataFrame, thresholds: Thresholds, landed: DataFrame | None = None) -> DataFrame:
+    """Score the rows of `files` (one per cycle) and replace all that is stored
+    for their cycles: rows, registry, cases and code summaries.  Returns the
+    cycle keys that were written.
+
+    `landed` (cycle key, file_path, rows_read) is kept with them, for a stream.
+    """
     cycles = files.select(*CYCLE_KEY).distinct()
-    store.write_facts(scored, cycles)
+    load = new_id()
+    scored = score_rows(rows_of_files(cycle_rows, files), thresholds).select(*FACT_COLUMNS)
+    facts = store.write_facts(scored, load)
+    store.write_load("registry", registry_from(files, cycle_counts(facts)).select(*REGISTRY_COLUMNS), load)
+    terms = add_business_flag(add_threshold_terms(facts, thresholds))
+    store.write_load("cases", cases_from_terms(terms).select(*CASE_COLUMNS), load)
+    store.write_load("code_cycles", code_cycles(facts), load)
+    if landed is not None:
+        store.write_load("landed_files", landed, load)
+    store.publish(load, cycles)
+    return cycles
 
-    facts = store.read_facts().join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
-    registry = registry_from(files, cycle_counts(facts))
-    replace_cycles(store, "registry", registry, cycles, REGISTRY_COLUMNS)
 
-    terms = add_business_flag(add_threshold_terms(facts, thresholds))
-    replace_cycles(store, "cases", cases_from_terms(terms), cycles, CASE_COLUMNS)
+def stored_codes(store: AuditStore, code_descriptions: DataFrame) -> DataFrame:
+    """The code dimension of all stored cycles, merged from their summaries."""
+    return codes_from_rows(store.read_cycles("code_cycles"), description_lookup(code_descriptions))
+
 
-    lookup = description_lookup(code_descriptions)
-    store.write_snapshot("codes", codes_from_rows(store.read_facts(), lookup))
-    unresolved = unresolved_rows(facts, store.read_snapshot("registry"),
-                                 store.read_snapshot("codes"))
+def renew_codes(store: AuditStore, code_descriptions: DataFrame, cycles: DataFrame) -> None:
+    """Write the code dimension anew, and set rows of `cycles` aside that resolve to no cycle or code."""
+    store.write_snapshot("codes", stored_codes(store, code_descriptions))
+    facts = store.read_facts().join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
+    unresolved = unresolved_rows(facts, store.read_cycles("registry"), store.read_snapshot("codes"))
     store.append_new("rejected_rows", unresolved.select(
         *SCORED_COLUMNS, "source_file", "reject_reason", _now().alias("rejected_at")),
         ["source_file", "bill_type", "row_no", "reject_reason"])
-    return cycles
 
 
 def score_and_log(tables: BillingTables, store: AuditStore, files: DataFrame,
@@ -100,7 +100,9 @@ def score_and_log(tables: BillingTables, store: AuditStore, files: DataFrame,
     """`score_and_store`, with each file logged as started and, if the work breaks off, as failed."""
     store.append("processing_log", _log_rows(files, "started", "INFO", run))
     try:
-        return score_and_store(tables.cycle_rows, tables.code_descriptions, store, files, thresholds)
+        cycles = score_and_store(tables.cycle_rows, tables.code_descriptions, store, files, thresholds)
+        renew_codes(store, tables.code_descriptions, cycles)
+        return cycles
     except Exception as error:
         reason = f"{type(error).__name__}: {error}".splitlines()[0]
         failed = files.withColumn("reject_reason", F.lit(reason))
@@ -198,7 +200,7 @@ def write_dashboard_facts(tables: BillingTables, out: str) -> None:
 def accept_notes(store: AuditStore, notes: DataFrame) -> None:
     """Validate submitted notes against the stored cases; append accepted
     notes (never a note_id twice) and write the rejects with their reason."""
-    cases = store.read_snapshot("cases")
+    cases = store.read_cycles("cases")
     checked = validate_notes(notes, cases)
     previous = store.read_snapshot("notes")
     accepted = checked.filter("accepted").select(*NOTE_COLUMNS)
@@ -212,7 +214,7 @@ def accept_notes(store: AuditStore, notes: DataFrame) -> None:
 def store_case_state(store: AuditStore, updates: DataFrame) -> None:
     """Write the current workflow state of every stored case as a new
     snapshot, from the status updates received so far."""
-    cases = store.read_snapshot("cases")
+    cases = store.read_cycles("cases")
     store.write_snapshot("case_state", state_of_cases(cases, latest_case_updates(updates)))
 
 
@@ -226,14 +228,9 @@ def quarantine_posting_copies(store: AuditStore, postings: DataFrame) -> None:
 
 
 def purge_stored_cycles(store: AuditStore, cycles: DataFrame) -> None:
-    """Remove the chosen cycles' scored rows (marked purged), cases and
-    registry rows, and detach the notes that pointed at them."""
-    store.purge_facts(cycles)
-    for table, columns in (("cases", CASE_COLUMNS), ("registry", REGISTRY_COLUMNS)):
-        previous = store.read_snapshot(table)
-        if previous is not None:
-            store.write_snapshot(table, previous.join(F.broadcast(cycles), CYCLE_KEY, "left_anti")
-                                 .select(*columns))
+    """Remove the chosen cycles' scored rows, cases and registry rows, and
+    detach the notes that pointed at them."""
+    store.purge_cycles(cycles)
     notes = store.read_snapshot("notes")
     if notes is not None:
         store.write_snapshot("notes", detach_purged_notes(notes, cycles))

@@ -95,6 +95,18 @@ def codes_from_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         month_start(F.col("_last.year"), F.col("_last.month")).alias("last_seen"))
 
 
+def code_cycles(rows: DataFrame) -> DataFrame:
+    """One row per cycle and code, with the code's last description cell there.
+
+    `codes_from_rows` gives the same dimension over these as over all rows, so
+    a reloaded cycle replaces its own summaries and no other rows are read.
+    """
+    own_text = blank_to_null(F.col("description"))
+    last = F.max(F.when(own_text.isNotNull(), F.struct("row_no", own_text.alias("description"))))
+    return (rows.groupBy(*CYCLE_KEY, "bill_type", "billing_code").agg(last.alias("_own"))
+            .select(*CYCLE_KEY, "bill_type", "billing_code", "_own.row_no", "_own.description"))
+
+
 def upsert_codes(tables: BillingTables) -> DataFrame:
     """The billing code dimension over the rows of every cycle's current file."""
     return codes_from_rows(current_rows(tables), description_lookup(tables.code_descriptions))

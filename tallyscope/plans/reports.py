@@ -104,12 +104,12 @@ class AuditFrames:
     def from_store(cls, tables: BillingTables, store, thresholds: Thresholds | None = None):
         """Frames over results already kept in an audit store: stored scored
         rows (pruned by cycle partition when filtered), the registry and the
-        cases snapshots.  Reports then read what the backfill wrote instead
+        cases.  Reports then read what the backfill wrote instead
         of scoring again."""
         frames = cls(tables, thresholds)
         frames._scored = store.read_facts()
-        frames._registry = store.read_snapshot("registry")
-        frames._cases = store.read_snapshot("cases")
+        frames._registry = store.read_cycles("registry")
+        frames._cases = store.read_cycles("cases")
         return frames
 
 

@@ -3,17 +3,17 @@
 Nothing here deletes or overwrites earlier output.  Every write goes to a
 new folder and becomes visible by a small commit that names it:
 
-* `facts` (scored rows) is appended under a new load id per write,
-  partitioned by cycle and load: `facts/year=/month=/cycle_number=/load=/`.
-  The `facts_loads` snapshot names the current load of every cycle;
-  readers join it (a broadcast, one row per cycle), so Spark prunes the
-  scan to the current load's partitions.  Rescoring a cycle writes a new
-  load and moves the pointer; purging a cycle drops it from the pointer.
-* Tables that change as a whole (registry, code dimension, cases, notes,
-  ledgers) are snapshots: `<table>/v=000007.<attempt>/`, committed by
-  appending one row to `<table>.commits` once the data is written.  Readers
-  take the highest committed version; a repeated attempt of the same
-  version (a replayed streaming batch) writes identical content beside it.
+* Tables kept by cycle (scored rows, registry, cases, code summaries) get a
+  new load per write.  The `cycle_loads` snapshot names the current load of
+  every cycle, for all these tables at once; readers join it (a broadcast,
+  one row per cycle), so Spark prunes the scan to current loads.  Rescoring
+  a cycle writes a new load and moves the pointer; purging a cycle drops it
+  from the pointer.  No other cycle's rows are read or written.
+* Tables that change as a whole (code dimension, notes, ledgers) are
+  snapshots: `<table>/v=000007.<attempt>/`, committed by appending one row
+  to `<table>.commits` once the data is written.  Readers take the highest
+  committed version; a repeated attempt of the same version (a replayed
+  streaming batch) writes identical content beside it.
 * Audit tables (processing log, quarantine) are appended.
 
 Old loads and versions stay until an operator's retention job removes them.
@@ -59,28 +59,29 @@ class AuditStore:
 
     # Snapshots ---------------------------------------------------------------
 
-    def _commits(self, table: str) -> list:
-        """Committed (version, folder) pairs of `table`, oldest first: one
-        row per completed write, appended after its data is in place."""
+    def _commit(self, table: str, version: int | None = None):
+        """The last committed (version, folder) of `table`, or the first attempt
+        of a given version: one row per completed write, appended after its
+        data is in place."""
         log = self._read(self.path(f"{table}.commits"))
         if log is None:
-            return []
-        return sorted((r["version"], r["folder"]) for r in log.collect())
+            return None
+        pair = F.struct("version", "folder")
+        found = log.agg(F.max(pair)) if version is None else log.filter(F.col("version") == version).agg(F.min(pair))
+        return found.first()[0]
 
     def latest_version(self, table: str) -> int | None:
-        done = self._commits(table)
-        return done[-1][0] if done else None
+        last = self._commit(table)
+        return last and last["version"]
 
     def read_version(self, table: str, version: int) -> DataFrame | None:
         """A committed attempt of `version`, or None."""
-        folders = [f for v, f in self._commits(table) if v == version]
-        return self.spark.read.parquet(f"{self.path(table)}/{folders[0]}") if folders else None
+        found = self._commit(table, version)
+        return self.spark.read.parquet(f"{self.path(table)}/{found['folder']}") if found else None
 
     def read_snapshot(self, table: str) -> DataFrame | None:
-        done = self._commits(table)
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.path(table)}/{done[-1][1]}")
+        last = self._commit(table)
+        return self.spark.read.parquet(f"{self.path(table)}/{last['folder']}") if last else None
 
     def write_snapshot(self, table: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as a new version of `table` (or as the given version, so
@@ -95,34 +96,47 @@ class AuditStore:
         commit.write.mode("append").parquet(self.path(f"{table}.commits"))
         return version
 
-    # Facts -----------------------------------------------------------------
+    # Tables kept by cycle ------------------------------------------------------
+
+    def write_load(self, table: str, rows: DataFrame, load: str) -> DataFrame:
+        """Write `rows` as part of a load that `publish` makes current, and read them back."""
+        path = f"{self.path(table)}/load={load}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def write_facts(self, scored: DataFrame, load: str) -> DataFrame:
+        """`write_load` of scored rows, in a folder per cycle.
 
-    def write_facts(self, scored: DataFrame, cycles: DataFrame) -> str:
-        """Append `scored` as a new load of `cycles` and make it current."""
-        load = new_id()
-        (scored.withColumn("load", F.lit(load)).write.mode("append")
-         .partitionBy(*CYCLE_KEY, "load").parquet(self.path("facts")))
+        Small cycles get one file each and large ones several of even size.
+        """
+        path = f"{self.path('facts')}/load={load}"
+        (scored.hint("rebalance", *CYCLE_KEY).write.mode("errorifexists").partitionBy(*CYCLE_KEY).parquet(path))
+        return self.spark.read.parquet(path)
+
+    def publish(self, load: str, cycles: DataFrame) -> None:
+        """Make a load current for `cycles`, in all tables kept by cycle."""
         marks = cycles.select(*CYCLE_KEY).distinct().withColumn("load", F.lit(load))
-        previous = self.read_snapshot("facts_loads")
+        previous = self.read_snapshot("cycle_loads")
         current = marks if previous is None else previous.join(
             F.broadcast(marks.select(*CYCLE_KEY)), CYCLE_KEY, "left_anti").unionByName(marks)
-        self.write_snapshot("facts_loads", current)
-        return load
+        self.write_snapshot("cycle_loads", current)
 
-    def purge_facts(self, cycles: DataFrame) -> None:
-        """Stop serving the stored rows of `cycles` (their files stay)."""
-        previous = self.read_snapshot("facts_loads")
+    def purge_cycles(self, cycles: DataFrame) -> None:
+        """Stop serving what is kept for `cycles` (the files stay)."""
+        previous = self.read_snapshot("cycle_loads")
         if previous is not None:
-            self.write_snapshot("facts_loads", previous.join(
+            self.write_snapshot("cycle_loads", previous.join(
                 F.broadcast(cycles.select(*CYCLE_KEY)), CYCLE_KEY, "left_anti"))
 
+    def read_cycles(self, table: str) -> DataFrame | None:
+        """The rows of a table kept by cycle, from the current load of every cycle."""
+        loads = self.read_snapshot("cycle_loads")
+        rows = None if loads is None else self._read(self.path(table))
+        return None if rows is None else rows.join(F.broadcast(loads), CYCLE_KEY + ["load"], "left_semi").drop("load")
+
     def read_facts(self) -> DataFrame | None:
-        """Stored scored rows of the current load of every cycle."""
-        loads = self.read_snapshot("facts_loads")
-        if loads is None:
-            return None
-        facts = self.spark.read.parquet(self.path("facts"))
-        return facts.join(F.broadcast(loads), CYCLE_KEY + ["load"], "left_semi").drop("load")
+        """Stored scored rows of every cycle."""
+        return self.read_cycles("facts")
 
     # Appends ---------------------------------------------------------------
 

@@ -2,48 +2,83 @@
 
 The stream carries decoded sheet rows; each landed workbook's rows arrive
 together (one or more files per workbook in the rows folder, picked up in
-arrival order).  Every micro-batch, in `foreachBatch`:
-
-1. the ledger of landed files is extended: for every workbook, the landing
-   files that carried its rows and how many rows each held (a small table,
-   one row per landing file), so file validity never needs a scan of past
-   rows and no row is copied;
-2. the per-file status (validity, current file) is derived from the ledger;
-3. for every cycle touched by the batch, the current file among all landed
-   files is chosen (latest arrival; an older file landing late changes
-   nothing) and the whole cycle is rescored from that file's rows alone
-   (read back from the landing files the ledger names), which replaces
-   its stored rows, registry entry and cases;
-4. misnamed, lock and empty files of the listing are quarantined.
-
-The z-score needs a whole cycle, and a cycle is one file, so no streaming
-state or watermark is needed; the checkpoint records which files were
-processed, the ledger version written by batch n is read by batch n + 1,
-and every store write goes to a new folder, so a restart at any point
+arrival order).  What has landed is keyed state of the stream, which Spark
+keeps in RocksDB beside the checkpoint: for every cycle, the landing files
+that carried the rows of each of its workbooks, and how many rows each held.
+A batch only touches the state of cycles whose rows arrive in it, and hands on
+the files of these cycles.  Then, in `foreachBatch`:
+
+1. the current file of each of these cycles is chosen (latest arrival; an older
+   file landing late changes nothing);
+2. the cycle is rescored from that file's rows alone, read back from their
+   landing files, which replaces its stored rows, registry entry and cases;
+3. misnamed, lock and empty files of the listing are quarantined.
+
+So a batch reads and writes the rows of its own cycles, however many others are
+stored.  The z-score needs a whole cycle, and a cycle is one file, so no
+watermark is needed.  A restart resumes from the state of the last complete
+batch, and every store write goes to a new folder, so stopping at any point
 gives the same stored rows as a batch backfill of the landed files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tallyscope.operators.thresholds import Thresholds
 from tallyscope.plans.backfill import score_and_store
 from tallyscope.session import ensure_checkpoint_dir
 from tallyscope.sinks.store import AuditStore
 from tallyscope.sources.cycle_files import (CYCLE_KEY, REJECT_BAD_NAME, REJECT_NO_ROWS,
-                                            file_status_from_counts)
-from tallyscope.streaming.ledgers import previous_version
+                                            file_status_from_counts, parse_cycle_name)
+
+LANDED = "year int, month int, cycle_number int, file_path string, landing_file string, rows_read long"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class LandedFiles(StatefulProcessor):
+    """Keeps, for one cycle, which landing files carried its workbooks."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.parts = handle.getMapState("parts", "file_path string, landing_file string", "rows_read long")
+
+    def handleInputRows(self, key, rows, timer_values) -> Iterator[Row]:
+        for row in rows:
+            part = (row.file_path, row.landing_file)
+            before = self.parts.getValue(part)[0] if self.parts.containsKey(part) else 0
+            self.parts.updateValue(part, (before + row.rows_read,))
+        for (file_path, landing_file), (rows_read,) in self.parts.iterator():
+            yield Row(year=key[0], month=key[1], cycle_number=key[2], file_path=file_path,
+                      landing_file=landing_file, rows_read=rows_read)
+
+    def close(self) -> None:
+        pass
+
+
+def _count_landed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows by workbook and landing file, so that the state sees a row for each and not the rows."""
+    for batch in batches:
+        yield batch.groupby(["file_path", "landing_file"]).size().reset_index(name="rows_read")
+
+
+def landed_files(rows_stream: DataFrame) -> DataFrame:
+    """For every cycle that rows arrive for, all landing files of its workbooks so far."""
+    tagged = rows_stream.select(F.col("source_file").alias("file_path"), F.col("_metadata.file_path").alias("landing_file"))
+    counted = tagged.mapInPandas(_count_landed, "file_path string, landing_file string, rows_read long")
+    named = parse_cycle_name(counted).filter("_well_formed")
+    return (named.select(*CYCLE_KEY, "file_path", "landing_file", "rows_read").groupBy(*CYCLE_KEY)
+            .transformWithState(LandedFiles(), LANDED, "Update", "None"))
 
 
-def rows_of_landed_files(spark, schema, ledger: DataFrame, files: DataFrame) -> DataFrame:
+def rows_of_landed_files(spark, schema, landed: DataFrame, files: DataFrame) -> DataFrame:
     """The landed rows of `files`, read back from the landing files that held
-    them (a short list, taken from the ledger)."""
-    parts = ledger.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
+    them (a short list: those of the batch's cycles)."""
+    parts = landed.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
     landing = sorted({r[0] for r in parts.select("landing_file").distinct().collect()})
     wanted = files.select(F.col("file_path").alias("source_file"))
     rows = (spark.read.schema(schema).parquet(*landing)
@@ -54,27 +89,20 @@ def rows_of_landed_files(spark, schema, ledger: DataFrame, files: DataFrame) ->
 def process_landed_batch(batch: DataFrame, batch_id: int, read_listing: Callable[[], DataFrame],
                          code_descriptions: DataFrame, store: AuditStore,
                          thresholds: Thresholds, schema) -> None:
-    """Handle one micro-batch of decoded rows (see the module notes)."""
+    """Handle the landed files of one micro-batch's cycles (see the module notes)."""
     spark = batch.sparkSession
-    arrived = (batch.groupBy(F.col("source_file").alias("file_path"), "landing_file")
-               .agg(F.count(F.lit(1)).alias("rows_read")))
-    previous = previous_version(store, "landed_files", batch_id)
-    ledger_now = arrived if previous is None else previous.unionByName(arrived)
-    version = store.write_snapshot("landed_files", ledger_now, version=batch_id + 1)
-    ledger = store.read_version("landed_files", version)
-
-    counts = ledger.groupBy("file_path").agg(F.sum("rows_read").alias("rows_read"))
-    listing = read_listing()
     ensure_checkpoint_dir(spark)
-    status = file_status_from_counts(listing, counts).checkpoint()
-    new_files = arrived.select("file_path").distinct()
-    touched = (status.join(F.broadcast(new_files), "file_path", "left_semi")
-               .filter("is_valid").select(*CYCLE_KEY).distinct())
+    landed = batch.checkpoint()  # evaluated once, as it updates the state
+    counts = landed.groupBy(*CYCLE_KEY, "file_path").agg(F.sum("rows_read").alias("rows_read"))
+    touched = landed.select(*CYCLE_KEY).distinct()
+    stored = store.read_cycles("landed_files")  # one row per workbook
+    known = counts if stored is None else counts.unionByName(stored.join(F.broadcast(touched), CYCLE_KEY, "left_anti"))
+    status = file_status_from_counts(read_listing(), known.select("file_path", "rows_read")).checkpoint()
     current = (status.filter("is_current").join(F.broadcast(touched), CYCLE_KEY, "left_semi")
                .select("file_path", *CYCLE_KEY, "modified_at"))
     if current.take(1):
-        rows = rows_of_landed_files(spark, schema, ledger, current)
-        score_and_store(rows, code_descriptions, store, current, thresholds)
+        rows = rows_of_landed_files(spark, schema, landed, current)
+        score_and_store(rows, code_descriptions, store, current, thresholds, landed=counts)
     # The whole listing is judged again, so earlier rejects stay and each is there once.
     # A file without rows is rejected once a newer one has arrived.
     newest = status.filter("rows_read > 0").agg(F.max("modified_at")).first()[0]
@@ -95,8 +123,8 @@ def start_cycle_scoring(rows_stream: DataFrame, read_listing: Callable[[], DataF
     with `available_now` the query processes what has landed and stops.
     """
     schema = rows_stream.schema
-    tagged = rows_stream.select("*", F.col("_metadata.file_path").alias("landing_file"))
-    writer = (tagged.writeStream
+    rows_stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = (landed_files(rows_stream).writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: process_landed_batch(
                   df, bid, read_listing, code_descriptions, store, thresholds, schema))
               .option("checkpointLocation", checkpoint))

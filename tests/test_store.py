@@ -34,26 +34,26 @@ def test_backfill_stores_every_scored_row(stored, tiny_tables):
 
 def test_registry_and_cases_match_batch(stored, tiny_tables):
     reg = registry.register_cycles(tiny_tables)
-    assert _rows(stored.read_snapshot("registry"), reg.columns) == _rows(reg, reg.columns)
+    assert _rows(stored.read_cycles("registry"), reg.columns) == _rows(reg, reg.columns)
     cases = build_anomaly_cases(tiny_tables)
     cols = ["year", "month", "cycle_number", "bill_type", "row_no", "severity", "description"]
-    assert _rows(stored.read_snapshot("cases"), cols) == _rows(cases, cols)
+    assert _rows(stored.read_cycles("cases"), cols) == _rows(cases, cols)
 
 
 def test_rerun_and_reload_change_nothing(stored, tiny_tables):
     before = _rows(stored.read_facts(), SCORED_COLUMNS)
-    cases_before = stored.read_snapshot("cases").count()
+    cases_before = stored.read_cycles("cases").count()
     quarantined = [stored.read_appended(t).count() for t in ("quarantine_files", "quarantine_cells")]
     backfill.run_backfill(tiny_tables, stored)
     backfill.reload_corrected_cycles(tiny_tables, stored)
     backfill.reload_corrected_cycles(tiny_tables, stored)
     assert _rows(stored.read_facts(), SCORED_COLUMNS) == before
-    assert stored.read_snapshot("cases").count() == cases_before
+    assert stored.read_cycles("cases").count() == cases_before
     assert [stored.read_appended(t).count() for t in ("quarantine_files", "quarantine_cells")] == quarantined
     codes = registry.upsert_codes(tiny_tables)
     assert _rows(stored.read_snapshot("codes"), ["bill_type", "billing_code", "first_seen", "last_seen"]) == \
         _rows(codes, ["bill_type", "billing_code", "first_seen", "last_seen"])
-    assert stored.read_snapshot("registry").count() == \
+    assert stored.read_cycles("registry").count() == \
         stored.read_facts().select("year", "month", "cycle_number").distinct().count()
 
 
@@ -78,7 +78,7 @@ def test_purge_hides_cycles_and_detaches_notes(stored, tiny_tables):
         .select("year", "month", "cycle_number").distinct()
     backfill.purge_stored_cycles(stored, month)
     assert stored.read_facts().filter("year = 2024 AND month = 1").count() == 0
-    assert stored.read_snapshot("cases").filter("year = 2024 AND month = 1").count() == 0
+    assert stored.read_cycles("cases").filter("year = 2024 AND month = 1").count() == 0
     notes = stored.read_snapshot("notes")
     expected = purge_cycles(AuditFrames(tiny_tables), 2024, 1)
     cols = ["note_id", "year", "month", "cycle_number", "row_no", "note"]
@@ -139,7 +139,7 @@ def test_quarantines_and_case_state(stored, tiny_tables):
     assert stored.read_appended("rejected_rows").count() == 0
     backfill.store_case_state(stored, tiny_tables.case_updates)
     state = stored.read_snapshot("case_state")
-    assert state.count() == stored.read_snapshot("cases").count()
+    assert state.count() == stored.read_cycles("cases").count()
     backfill.quarantine_posting_copies(stored, tiny_tables.charge_postings)
     copies = stored.read_appended("quarantine_postings")
     total = tiny_tables.charge_postings.count()
@@ -164,11 +164,11 @@ def test_reloading_an_old_cycle_keeps_newer_descriptions(spark, tiny_tables, scr
         file = (name, 2025, month, 1, dt.datetime(2025, month, 9), len(rows), True, None)
         backfill.score_and_store(spark.createDataFrame(rows, ROWS), tiny_tables.code_descriptions, store,
                                  spark.createDataFrame([file], FILES), limits)
+        return backfill.stored_codes(store, tiny_tables.code_descriptions)
 
     load("jan", 1, [("A", "old"), ("B", "gone")])
     load("feb", 2, [("A", "new")])
-    load("jan corrected", 1, [("A", "older")])
-    codes = store.read_snapshot("codes").select("billing_code", "description", "first_seen", "last_seen").collect()
+    codes = load("jan corrected", 1, [("A", "older")]).select("billing_code", "description", "first_seen", "last_seen").collect()
     assert [tuple(r) for r in codes] == [("A", "new", dt.date(2025, 1, 1), dt.date(2025, 2, 1))]
 
 
