@@ -22,6 +22,9 @@ quarantine tables take only rows that they don't hold yet.
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +138,8 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     chosen = current.select("file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current",
                             F.lit(None).cast("string").alias("reject_reason"))
     cycles = score_and_log(tables, store, chosen, t, run)
+    if not only_corrected:
+        store_settings(store, t)
     valid = status.filter(F.col("is_valid"))
     if only_corrected:
         valid = valid.join(F.broadcast(cycles), CYCLE_KEY, "left_semi")
@@ -142,6 +147,45 @@ def run_backfill(tables: BillingTables, store: AuditStore, thresholds: Threshold
     return cycles
 
 
+def store_settings(store: AuditStore, thresholds: Thresholds) -> None:
+    """Remember the thresholds that all stored cycles are scored with."""
+    text = json.dumps(asdict(thresholds), sort_keys=True)
+    store.write_snapshot("settings", store.spark.createDataFrame([(text,)], "thresholds string"))
+
+
+def catch_up(tables: BillingTables, store: AuditStore) -> DataFrame:
+    """Bring the store up to date by scoring only what changed since the last run.
+
+    Per cycle: its current file, the `reason` to score it ('new', 'settings' if
+    any threshold is another one now, 'corrected' if another file was stored,
+    else null), the rows stored before and the rows scored.  Without new input
+    a second run scores nothing.
+    """
+    thresholds = resolve_thresholds(tables.rule_settings)
+    ensure_checkpoint_dir(tables.spark)
+    known = store.read_snapshot("settings")
+    changed = known is None or known.first()["thresholds"] != json.dumps(asdict(thresholds), sort_keys=True)
+    registry = store.read_cycles("registry")
+    current = tables.file_status().filter("is_current").select(
+        "file_path", *CYCLE_KEY, "modified_at", "rows_read", "is_current", F.lit(None).cast("string").alias("reject_reason"))
+    if registry is None:
+        plan = current.withColumns({"_stored": F.lit(None).cast("string"), "stored_rows": F.lit(0).cast("long")})
+    else:
+        stored = registry.select(*CYCLE_KEY, F.col("file_path").alias("_stored"), F.col("total_records").alias("stored_rows"))
+        plan = current.join(stored, CYCLE_KEY, "left").fillna(0, ["stored_rows"])
+    reason = (F.when(F.col("_stored").isNull(), "new").when(F.lit(changed), "settings")
+              .when(F.col("_stored") != F.col("file_path"), "corrected"))
+    plan = plan.withColumn("reason", reason).checkpoint()  # before the registry changes
+    chosen = plan.filter(F.col("reason").isNotNull()).drop("_stored", "stored_rows", "reason")
+    if chosen.take(1):
+        score_and_log(tables, store, chosen, thresholds, "catch_up")
+        store.append("processing_log", _log_rows(chosen, "completed", "INFO", "catch_up"))
+    if changed:
+        store_settings(store, thresholds)
+    return plan.select(*CYCLE_KEY, "file_path", "reason", "stored_rows",
+                       F.when(F.col("reason").isNotNull(), F.col("rows_read")).otherwise(0).cast("long").alias("scored_rows"))
+
+
 def reload_corrected_cycles(tables: BillingTables, store: AuditStore,
                             thresholds: Thresholds | None = None) -> DataFrame:
     """Rescore the cycles that received a corrected workbook; idempotent."""

@@ -94,19 +94,16 @@ def build_ladder(postings: DataFrame, last_month: int | None = None) -> DataFram
     months, for every month up to the last one with postings in which the
     code has a posting in that month or one of the five before."""
     m0 = last_posting_month(postings) if last_month is None else last_month
-    # Totals travel as exact integer cents, so the pivot below is a hash
-    # aggregate on fixed-width values.
     totals = monthly_code_totals(postings).select(
         *CODE, month_index(F.col("year"), F.col("month")).alias("_m"),
-        (F.col("total") * 100).cast("long").alias("total"))
+        F.col("total").cast("decimal(20,2)").alias("total"))
     spread = totals.select(*CODE, "total", "_m",
                            F.explode(F.sequence(F.lit(0), F.lit(LADDER_DEPTH))).alias("_k"))
     spread = spread.withColumn("_target", F.col("_m") + F.col("_k")) \
         .filter(F.col("_target") <= F.lit(m0))
 
     def cell(k: int) -> F.Column:
-        cents = F.max(F.when(F.col("_k") == k, F.col("total")))
-        return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
+        return F.max(F.when(F.col("_k") == k, F.col("total")))
 
     cells = [cell(0).alias("active")]
     cells += [cell(k).alias(f"h{k}") for k in range(1, LADDER_DEPTH + 1)]
@@ -147,12 +144,12 @@ def posting_anomaly_drivers(postings: DataFrame, thresholds: Thresholds, k: int
     ladder = score_ladders(build_ladder(postings), thresholds)
     n_months = sum((F.col(h).isNotNull().cast("int") for h in HISTORY), F.lit(0))
     flagged = ladder.filter("is_anomaly").select(
-        *CODE, *MONTH, month_index(F.col("year"), F.col("month")).alias("_target"), F.greatest(n_months, F.lit(1)).alias("_n"))
+        *CODE, *MONTH, month_index(F.col("year"), F.col("month")).alias("_target"), F.greatest(n_months, F.lit(1)).alias("_n"),
+        F.explode(F.sequence(F.lit(0), F.lit(LADDER_DEPTH))).alias("_k")).withColumn("_m", F.col("_target") - F.col("_k"))
     by_account = (unique_postings(postings, ["posting_id", "account_id", *CODE, *MONTH, "amount"])
                   .groupBy(*CODE, "account_id", month_index(F.col("year"), F.col("month")).alias("_m"))
                   .agg(F.sum("amount").alias("amount")))
-    spread = (by_account.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(LADDER_DEPTH))))
-              .withColumn("_target", F.col("_m") + F.col("_k")).join(flagged, [*CODE, "_target"]))
+    spread = by_account.join(flagged, [*CODE, "_m"])
 
     def total(condition: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")

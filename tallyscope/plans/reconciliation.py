@@ -24,11 +24,12 @@ def posting_reconciliation(tables: BillingTables) -> DataFrame:
     difference, and the cycles in which the two disagree.
 
     An amount that is booked to the wrong cycle shows even if the month's sums
-    agree.  Entries sent twice count once; cells without an amount add nothing.
+    agree.  Entries sent twice count once; cells without an amount, or with
+    one of more than 36 digits, add nothing.
     """
     files = current_files(tables.file_status()).select(F.col("file_path").alias("source_file"), *CYCLE_KEY)
     cell = F.col("active_month")
-    billed = (tables.cycle_rows.select("source_file", *CODE, F.when(is_plain_decimal(cell), cell.cast(TOTAL)).alias("workbook"))
+    billed = (tables.cycle_rows.select("source_file", *CODE, F.when(is_plain_decimal(cell), cell.try_cast(TOTAL)).alias("workbook"))
               .join(F.broadcast(files), "source_file")
               .select(*CODE, *CYCLE_KEY, "workbook", F.lit(None).cast(TOTAL).alias("ledger")))
     booked = (tables.ledger_entries.dropDuplicates(["entry_id"])

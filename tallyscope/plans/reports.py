@@ -66,6 +66,8 @@ class AuditFrames:
     def cycle_labels(self) -> DataFrame:
         """Label and processing time of every cycle's current file (one row per
         cycle), without the counts the full registry needs."""
+        if self._registry is not None:
+            return self._registry.select(*CYCLE_KEY, "cycle_label", "processed_at")
         files = current_files(self.tables.file_status())
         return files.select(*CYCLE_KEY, cycle_label(F.col("year"), F.col("month"),
                                                     F.col("cycle_number")).alias("cycle_label"),
@@ -272,7 +274,7 @@ def filter_billing(frames: AuditFrames, cycle_number: int | None = None,
 def sample_cycles(frames: AuditFrames, n: int, seed: int = 7) -> DataFrame:
     """All scored rows of `n` distinct cycles picked by a seeded hash of the
     cycle label; fails when fewer than `n` cycles exist."""
-    cycles = frames.registry.select(*CYCLE_KEY, "cycle_label")
+    cycles = frames.cycle_labels()
     ranked = cycles.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("cycle_label"))))
     chosen = ranked.orderBy("_h", *CYCLE_KEY).limit(n).select(*CYCLE_KEY)
     picked = chosen.collect()

@@ -31,7 +31,7 @@ def code_trends(frames: AuditFrames, min_months: int = 3) -> DataFrame:
     A month without any amount is a gap, not a zero.
     """
     by_month = frames.scored.groupBy(*CODE, "year", "month").agg(
-        F.sum("active_money").alias("exact"), F.count_if("is_anomaly").alias("flagged"))
+        F.sum(F.col("active").try_cast("decimal(38,6)")).alias("exact"), F.count_if("is_anomaly").alias("flagged"))
     amount = F.col("exact").cast("double")
     trends = by_month.groupBy(*CODE).agg(
         F.count("exact").alias("months"),
@@ -143,7 +143,7 @@ def research_file(frames: AuditFrames) -> DataFrame:
 
 CODE_TRENDS_SQL = f"""
 WITH {SCORED_ROWS_CTES}, by_month AS (
-  SELECT bill_type, billing_code, year * 12 + month AS m, CAST(sum(active_money) AS DOUBLE) AS amount,
+  SELECT bill_type, billing_code, year * 12 + month AS m, CAST(sum(CAST(active AS DECIMAL(38,6))) AS DOUBLE) AS amount,
          count(*) FILTER (WHERE is_anomaly) AS flagged
   FROM scored GROUP BY ALL)
 SELECT bill_type, billing_code, count(amount) AS months, avg(amount) AS mean_amount, regr_slope(amount, m) AS slope,

@@ -116,7 +116,7 @@ def anomaly_feed(frames: AuditFrames) -> DataFrame:
     newest processed first."""
     cases = frames.cases.drop("status", "is_researched")
     state = case_status(frames)
-    labels = frames.registry.select(*CYCLE_KEY, "cycle_label", "processed_at")
+    labels = frames.cycle_labels()
     joined = (cases.join(F.broadcast(labels), CYCLE_KEY)
               .join(state, ROW_KEY, "left")
               .join(notes_by_case(accepted_notes(frames)), CASE_MATCH, "left"))
@@ -132,7 +132,7 @@ def anomaly_feed(frames: AuditFrames) -> DataFrame:
 def billing_rows(frames: AuditFrames) -> DataFrame:
     """Every scored row with its cycle, optional case and that case's notes."""
     cases = frames.cases.select(*CASE_MATCH, F.lit(True).alias("_case"), "severity", "score")
-    labels = frames.registry.select(*CYCLE_KEY, "cycle_label")
+    labels = frames.cycle_labels().drop("processed_at")
     joined = (frames.scored.join(F.broadcast(labels), CYCLE_KEY)
               .join(cases, CASE_MATCH, "left")
               .join(notes_by_case(accepted_notes(frames)), CASE_MATCH, "left"))
@@ -212,7 +212,7 @@ def detach_purged_notes(notes: DataFrame, purged_cycles: DataFrame) -> DataFrame
 
 
 def cycles_of_month(frames: AuditFrames, year: int, month: int) -> DataFrame:
-    return frames.registry.filter((F.col("year") == year) & (F.col("month") == month)) \
+    return frames.cycle_labels().filter((F.col("year") == year) & (F.col("month") == month)) \
         .select(*CYCLE_KEY)
 
 

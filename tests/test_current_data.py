@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import zipfile
 from decimal import Decimal
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -12,11 +13,13 @@ from tallyscope import jobs
 from tallyscope.functions.amounts import amount_as_double, amount_as_money, is_plain_decimal
 from tallyscope.functions.text import dollars, percent, signed_fixed
 from tallyscope.functions.xlsx import write_workbook
+from tallyscope.plans.postings import build_ladder
 from tallyscope.plans.reconciliation import posting_reconciliation
+from tallyscope.plans.research import code_trends
 from tallyscope.plans.workflow import case_aging
 from tallyscope.sinks.store import AuditStore
 from tallyscope.sources.cycle_files import parse_cycle_name
-from tallyscope.sources.tables import billing_tables, table_path
+from tallyscope.sources.tables import BillingTables, billing_tables, table_path
 from tallyscope.sources.workbooks import scan_workbooks, workbook_rows
 from tallyscope.streaming.ledgers import read_posting_totals, start_posting_totals
 
@@ -107,3 +110,30 @@ def test_reconciliation_by_hand(spark, scratch):
     money = lambda *values: tuple(map(Decimal, values))
     assert found == {("A", 2025, 1, *money("15.01", "15.01", "0"), "1,2"), ("B", 2025, 1, *money("0", "0", "0"), ""),
                      ("C", 2025, 2, *money("0", "-1", "1"), "7")}
+
+
+def test_totals_and_cells_beyond_sixty_four_bits(spark):
+    large = "decimal(18,2)"
+    rows = [(i, 1, "SUB", "SUB1", 2025, month, 1, "9999999999999999.99", dt.datetime(2025, month, 3)) for i, month in enumerate([1] * 99 + [2])]
+    postings = spark.createDataFrame(rows, POSTING.replace("decimal(15,2)", "string")).withColumn("amount", F.col("amount").cast(large))
+    found = build_ladder(postings).orderBy("month").select("active", "h1").collect()
+    assert [tuple(r) for r in found] == [(Decimal("989999999999999999.01"), None), (Decimal("9999999999999999.99"), Decimal("989999999999999999.01"))]
+
+
+def test_trends_keep_parts_of_a_cent(spark):
+    rows = [("SUB", "SUB1", 2025, month, 1.004 * month, False) for month in (1, 2, 3)]
+    frames = SimpleNamespace(scored=spark.createDataFrame(rows, "bill_type string, billing_code string, year int, month int, active double, is_anomaly boolean"))
+    assert abs(code_trends(frames).first()["slope"] - 1.004) < 1e-9
+
+
+def test_a_cell_of_forty_digits_adds_nothing(spark):
+    tables = BillingTables(spark, "")
+    path = "/in/Billing_Cycle_01-1-2025.xlsx"
+    tables._read = {
+        "cycle_files": spark.createDataFrame([(path, dt.datetime(2025, 1, 9))], "file_path string, modified_at timestamp"),
+        "cycle_rows": spark.createDataFrame([(path, "SUB", "SUB1", "9" * 40), (path, "SUB", "SUB1", "2.50")],
+                                            "source_file string, bill_type string, billing_code string, active_month string"),
+        "ledger_entries": spark.createDataFrame([(1, "SUB", "SUB1", 2025, 1, 1, Decimal("2.50"))], "entry_id long, bill_type string, billing_code "
+                                                "string, year int, month int, cycle_number int, amount decimal(15,2)")}
+    row = posting_reconciliation(tables).first()
+    assert (row["workbook_amount"], row["difference"], row["disagreeing_cycles"]) == (Decimal("2.50"), Decimal("0.00"), [])
