@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,13 +25,18 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>",
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^>]*+)>",
     re.DOTALL | re.IGNORECASE)
+# A tag that the page breaks off in.
+BROKEN_TAG = re.compile(r"<[a-zA-Z/!?].*\Z", re.DOTALL)
+HIDDEN = re.compile(r"\shidden(?=[\s=/]|\Z)", re.IGNORECASE)
+HIDDEN_STYLE = re.compile(r"\sstyle\s*=\s*(?:\"[^\"]*|'[^']*|[^\s\"']*)display\s*:\s*none", re.IGNORECASE)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 # Elements without content, elements that stand in a line of text, and those that never hold the article.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 OUTSIDE = set("nav footer aside form button select dialog menu head".split())
 # Words in a class, id or role that mark an element as no part of the article.
 OUTSIDE_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist
@@ -42,12 +48,14 @@ REPLY_NAMES = set("comment comments commentlist replies respond".split())
 # Before one of those words, these tell what stands beside the text: has-sidebar, no-comments.
 BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# In an article, these are left out only for a name that is such a word, not for one that has it: ad, but not cookie-recipe.
+TEXT_BLOCKS = {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "figcaption", *HEADINGS}
 #: Characters from which a paragraph earns points.
 PARAGRAPH = 25
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "marks", "points", "length", "linked", "own")
+    __slots__ = ("tag", "parent", "outside", "marks", "points", "length", "linked", "own", "body", "link", "block")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool, marks: set[str] = frozenset()):
         """marks: words in its names that speak against it."""
@@ -55,6 +63,10 @@ class Element:
         self.points = 0.0
         self.length = self.linked = 0
         self.own: list[str] = []
+        # Looked up for every stretch of text: the article or main part around it, whether it is in a link, and its block.
+        self.body: Element | None = self if tag in ("article", "main") or not parent else parent.body
+        self.link: bool = tag == "a" or bool(parent and parent.link)
+        self.block: Element = parent.block if parent and tag in INLINE else self
 
     def nearest(self, *tags: str) -> Element | None:
         """The element itself or the closest one around it that has one of the tags."""
@@ -64,8 +76,14 @@ class Element:
         return node
 
 
-def is_outside(tag: str, parent: Element) -> bool:
-    return parent.outside or tag in OUTSIDE or tag == "header" and not parent.nearest("article", "main")
+def in_article(element: Element) -> bool:
+    return element.body.parent is not None
+
+
+def is_outside(tag: str, rest: str, parent: Element) -> bool:
+    if parent.outside or tag in OUTSIDE or tag == "header" and not in_article(parent):
+        return True
+    return bool(rest) and bool(HIDDEN.search(QUOTED.sub("", rest)) or HIDDEN_STYLE.search(rest))
 
 
 def marks_of(tag: str, rest: str, parent: Element) -> set[str]:
@@ -73,8 +91,10 @@ def marks_of(tag: str, rest: str, parent: Element) -> set[str]:
     if "=" not in rest or tag in ("body", "html"):
         return set()
     names = " ".join("".join(found) for found in NAMES.findall(rest)).lower()
+    if tag in TEXT_BLOCKS and in_article(parent):
+        return OUTSIDE_NAMES.intersection(names.split())
     marks = OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
-    if marks and parent.nearest("article", "main"):
+    if marks and in_article(parent):
         marks = set() if tag == "header" else marks - {"header", "masthead"}
     return marks
 
@@ -86,10 +106,9 @@ def drop_marked(elements: list[Element], stretches: list[tuple[Element, str]]) -
     sizes: dict[Element, int] = {}
     filled = set()
     for element, text in stretches:
-        if not element.outside and text.strip() and not element.nearest("a"):
-            filled.add(element.nearest("article", "main"))
-            while element.tag in INLINE and element.parent:
-                element = element.parent
+        if not element.outside and text.strip() and not element.link:
+            filled.add(element.body)
+            element = element.block
             sizes[element] = sizes.get(element, 0) + len(text.strip())
     sizes = {e: n if n >= PARAGRAPH else 0 for e, n in sizes.items()}
     total = sum(sizes.values())
@@ -101,7 +120,7 @@ def drop_marked(elements: list[Element], stretches: list[tuple[Element, str]]) -
         if element.parent in free and not element.marks:
             free.add(element)
     unmarked = total - sum(sizes.get(e, 0) for e in elements if e.marks and e.parent in free)
-    bodies = [e for e in elements if e in filled and not e.outside and not e.marks]
+    bodies = [e for e in elements[1:] if e in filled and not e.outside and not e.marks]
     node = max(bodies, key=lambda e: (e in free, sizes.get(e, 0)), default=None)
     if node and node not in free and sizes.get(node, 0) < unmarked:
         node = None  # a teaser in a sidebar, not the article
@@ -120,7 +139,16 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """All elements, and the page's text in order, each stretch with the element it stands in."""
     node = Element("", None, False)
     elements, stretches, at = [node], [], 0
-    for found in MARKUP.finditer(page):
+    opened: Counter = Counter()  # tags of the elements around the current place
+
+    def leave(until: Element) -> Element:
+        left = node
+        while left is not until:
+            opened[left.tag] -= 1
+            left = left.parent
+        return until
+
+    for found in MARKUP.finditer(page, 0, page.rfind(">") + 1):
         if found.start() > at:
             stretches.append((node, page[at:found.start()]))
         at = found.end()
@@ -130,21 +158,16 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if tag not in INLINE:
             stretches.append((node, " "))
         if found["end"]:
-            open_ = node
-            while open_ and open_.tag != tag:
-                open_ = open_.parent
-            node = open_.parent if open_ and open_.parent else node
+            if opened[tag]:
+                node = leave(node.nearest(tag).parent)
         elif tag not in VOID:
-            if tag not in INLINE:  # a new block ends a paragraph that was left open
-                open_ = node
-                while open_ and (open_.tag in INLINE):
-                    open_ = open_.parent
-                if open_ and open_.tag == "p":
-                    node = open_.parent
-            node = Element(tag, node, is_outside(tag, node), marks_of(tag, found["rest"], node))
+            if tag not in INLINE and node.block.tag == "p":  # a new block ends a paragraph that was left open
+                node = leave(node.block.parent)
+            node = Element(tag, node, is_outside(tag, found["rest"], node), marks_of(tag, found["rest"], node))
             elements.append(node)
+            opened[tag] += 1
     if at < len(page):
-        stretches.append((node, page[at:]))
+        stretches.append((node, BROKEN_TAG.sub("", page[at:])))
     drop_marked(elements, stretches)
     return elements, stretches
 
@@ -184,17 +207,13 @@ def main_text(page: str | None) -> str:
     elements, stretches = read_blocks(page or "")
     stretches = [(e, html.unescape(text)) for e, text in stretches if not e.outside]
     for element, text in stretches:
-        size, linked = len(text.strip()), element.nearest("a") is not None
-        if not size:
-            continue
-        node = element
-        while node:
-            node.length += size
-            node.linked += size * linked
-            node = node.parent
-        while element.tag in INLINE and element.parent:
-            element = element.parent
-        element.own.append(text)
+        if size := len(text.strip()):
+            element.length += size
+            element.linked += size * element.link
+            element.block.own.append(text)
+    for element in reversed(elements[1:]):  # children come before their parents
+        element.parent.length += element.length
+        element.parent.linked += element.linked
     for element in elements:
         text = "".join(element.own)
         if len(text) >= PARAGRAPH and element.parent:
@@ -222,7 +241,11 @@ def main_text(page: str | None) -> str:
 
 
 def with_main_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
-    """Add the main text of each page; null and empty pages have an empty one."""
+    """Add the main text of each page; null and empty pages have an empty one.
+
+    Repeated rows get equal texts, and a column already named like the new one is
+    replaced.  A tag that the page breaks off in is no text.
+    """
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([main_text(value) for part in parts(batch) for value in part.to_pylist()], pa.string())

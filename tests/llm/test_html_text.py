@@ -1,5 +1,6 @@
 """Main text of small made-up pages."""
 
+import time
 import pytest
 
 from tallyscope.llm.html_text import main_text, with_main_text
@@ -52,3 +53,18 @@ def test_table(spark):
     table = spark.createDataFrame([(1, None, 3), (2, f"<p>{LONG}</p>", 3)], "page_id long, html string, text int")
     assert {r.page_id: r.text for r in with_main_text(table).collect()} == {1: "", 2: LONG}
     assert with_main_text(table.limit(0)).count() == 0
+
+
+def test_broken_and_deep_pages_end_soon():
+    began = time.monotonic()
+    assert main_text("<p>Hello there, my friends. " + "<b " + "it's " * 1001) == "Hello there, my friends."
+    assert main_text("<div>" * 50_000 + "deep text") == "deep text"
+    assert main_text("</i>" * 50_000 + "<b>" * 20_000 + "<div>x</div>" * 20_000).startswith("x x")
+    assert time.monotonic() - began < 20
+
+
+def test_names_images_and_hidden_elements_in_an_article():
+    text = "A long paragraph about history, with commas, and more words to fill it well."
+    page = (f"<article><p>{text}</p><p class='cookie-recipe'>Bake slowly.</p><p class=\"social-history\">un<img src=x>broken</p>"
+            "<p hidden>No</p><div style='display: none'>no</div><p class='hidden-gem'>gem</p><p class=ad>Buy</p></article>")
+    assert main_text(page) == f"{text} Bake slowly. unbroken gem"
