@@ -3,8 +3,8 @@
 Only what billing workbooks need: several sheets, a header row, text and
 number cells, shared or inline strings, sparse rows and cells.  Reading
 streams each sheet's XML, so a large sheet is not held as a tree.  These
-helpers run per file inside `mapInPandas` / `applyInPandas`; Spark decides
-which task handles which workbook.
+helpers run inside tasks; Spark decides which task handles which sheet or
+workbook.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -42,7 +42,7 @@ def column_letters(index: int) -> str:
     return letters
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+def shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     out = []
@@ -54,7 +54,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
+def sheet_members(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, member path) in workbook order."""
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
@@ -66,34 +66,41 @@ def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def iter_rows(zf: zipfile.ZipFile, member: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """Yield (row number, {column index: cell text}) for every row of one
+    sheet.  Missing cells are absent from the dict."""
+    with zf.open(member) as fh:
+        for _, el in ET.iterparse(fh):
+            if el.tag != _NS + "row":
+                continue
+            cells: dict[int, str] = {}
+            next_col = 0
+            for c in el.iter(_NS + "c"):
+                ref = c.get("r")
+                m = _CELL_REF.match(ref) if ref else None
+                col = column_index(m.group(1)) if m else next_col
+                next_col = col + 1
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(_NS + "t"))
+                else:
+                    v = c.find(_NS + "v")
+                    if v is None:
+                        continue
+                    text = strings[int(v.text)] if kind == "s" else (v.text or "")
+                cells[col] = text
+            yield int(el.get("r")), cells
+            el.clear()
+
+
 def iter_sheet_rows(content: bytes) -> Iterator[tuple[str, int, dict[int, str]]]:
     """Yield (sheet name, row number, {column index: cell text}) for every
-    row of every sheet.  Missing cells are absent from the dict."""
+    row of every sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        for name, member in _sheet_targets(zf):
-            with zf.open(member) as fh:
-                for _, el in ET.iterparse(fh):
-                    if el.tag != _NS + "row":
-                        continue
-                    cells: dict[int, str] = {}
-                    next_col = 0
-                    for c in el.iter(_NS + "c"):
-                        ref = c.get("r")
-                        m = _CELL_REF.match(ref) if ref else None
-                        col = column_index(m.group(1)) if m else next_col
-                        next_col = col + 1
-                        kind = c.get("t")
-                        if kind == "inlineStr":
-                            text = "".join(t.text or "" for t in c.iter(_NS + "t"))
-                        else:
-                            v = c.find(_NS + "v")
-                            if v is None:
-                                continue
-                            text = strings[int(v.text)] if kind == "s" else (v.text or "")
-                        cells[col] = text
-                    yield name, int(el.get("r")), cells
-                    el.clear()
+        strings = shared_strings(zf)
+        for name, member in sheet_members(zf):
+            for number, cells in iter_rows(zf, member, strings):
+                yield name, number, cells
 
 
 def _cell(ref: str, value) -> str:
@@ -122,21 +129,28 @@ def _sheet_xml(header: list[str], rows: Iterator[tuple[int, list]]) -> Iterator[
     yield "</sheetData></worksheet>"
 
 
-def write_workbook(target, sheets: list[tuple[str, list[str], Iterator[tuple[int, list]]]]) -> None:
+def write_workbook(target, sheets: Iterable[tuple[str, list[str], Iterator[tuple[int, list]]]]) -> None:
     """Write a workbook to a path or binary file object.  Each sheet is
     (name, header, rows) where rows yields (row number, cell values); row
-    numbers start at 2 and must increase."""
+    numbers start at 2 and must increase.  Sheets are taken one after the
+    other, so neither they nor their rows need to be in memory."""
+    names = []
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        n = len(sheets)
+        for name, header, rows in sheets:
+            names.append(name)
+            with zf.open(f"xl/worksheets/sheet{len(names)}.xml", "w", force_zip64=True) as fh:
+                for part in _sheet_xml(header, rows):
+                    fh.write(part.encode("utf-8"))
+        numbers = range(1, len(names) + 1)
         zf.writestr("[Content_Types].xml",
                     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                     '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
                     '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
                     '<Default Extension="xml" ContentType="application/xml"/>'
                     '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-                    + "".join(f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" '
+                    + "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
                               'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-                              for i in range(n))
+                              for i in numbers)
                     + "</Types>")
         zf.writestr("_rels/.rels",
                     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -147,16 +161,12 @@ def write_workbook(target, sheets: list[tuple[str, list[str], Iterator[tuple[int
                     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                     '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
                     'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
-                    + "".join(f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
-                              for i, (name, _, _) in enumerate(sheets))
+                    + "".join(f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>'
+                              for i, name in enumerate(names, 1))
                     + "</sheets></workbook>")
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                    + "".join(f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
-                              for i in range(n))
+                    + "".join(f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i}.xml"/>'
+                              for i in numbers)
                     + "</Relationships>")
-        for i, (_, header, rows) in enumerate(sheets):
-            with zf.open(f"xl/worksheets/sheet{i + 1}.xml", "w") as fh:
-                for part in _sheet_xml(header, rows):
-                    fh.write(part.encode("utf-8"))

@@ -1,23 +1,27 @@
 """Decode landed cycle workbooks into sheet rows, many files in parallel.
 
-`spark.read.format("binaryFile")` lists the workbooks and reads each one as
-a single row (a workbook cannot be split); `mapInPandas` decodes them on the
-executors, so the work spreads over as many tasks as there are file
-splits.  Every sheet is read, whatever its name; the first row of a sheet
-is its header and columns are matched by header text, so their order does
-not matter and a missing column is null.  A workbook that cannot be decoded
-becomes one reject row with its error instead of failing the job.
+A data source lists the workbooks and makes each sheet a partition, so a
+large workbook is decoded by several tasks, each of which streams its sheet.
+Every sheet is read, whatever its name; the first row of a sheet is its header
+and columns are matched by header text, so their order does not matter and a
+missing column is null.  A workbook or sheet that cannot be decoded becomes one
+reject row with its error instead of failing the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatch
+from zipfile import ZipFile
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tallyscope.functions.xlsx import iter_sheet_rows
+from tallyscope.functions.xlsx import iter_rows, shared_strings, sheet_members
 
 # Workbook header text and the column it fills.
 HEADER_COLUMNS = {
@@ -40,52 +44,92 @@ CELL_COLUMNS = list(HEADER_COLUMNS.values())
 DECODED_SCHEMA = ("source_file string, sheet_name string, row_no bigint, "
                   + ", ".join(f"{c} string" for c in CELL_COLUMNS) + ", decode_error string")
 
-_OUT_COLUMNS = ["source_file", "sheet_name", "row_no", *CELL_COLUMNS, "decode_error"]
+ARROW_SCHEMA = pa.schema([("source_file", pa.string()), ("sheet_name", pa.string()), ("row_no", pa.int64()),
+                          *[(c, pa.string()) for c in CELL_COLUMNS], ("decode_error", pa.string())])
 
 # Rows handed back to Spark at a time, to bound a task's memory.
 _CHUNK = 20_000
 
 
-def _decode_file(path: str, content: bytes) -> Iterator[pd.DataFrame]:
-    rows: list[list] = []
-    try:
-        for _ in iter_sheet_rows(content):  # to the end first: a damaged workbook gives no rows
-            pass
-        sheet, columns = None, {}
-        for name, number, cells in iter_sheet_rows(content):
-            if name != sheet:
-                sheet = name
-                columns = {i: HEADER_COLUMNS.get(text.strip()) for i, text in cells.items()}
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder given as a path or a URI, and the path in it."""
+    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+
+
+@dataclass
+class Sheet(InputPartition):
+    """A sheet of a workbook, or a workbook whose sheets cannot be listed."""
+
+    path: str
+    name: str | None = None
+    member: str | None = None
+    error: str | None = None
+
+
+class SheetReader(DataSourceReader):
+    def __init__(self, folder: str, pattern: str):
+        self.folder, self.pattern = folder, pattern
+
+    def partitions(self) -> list[Sheet]:
+        system, root = file_system(self.folder)
+        found = []
+        for file in system.get_file_info(fs.FileSelector(root, recursive=True)):
+            if file.type != fs.FileType.File or not fnmatch(file.base_name, self.pattern):
                 continue
-            record = [path, name, number] + [None] * len(CELL_COLUMNS) + [None]
-            for i, text in cells.items():
-                col = columns.get(i)
-                if col is not None:
-                    record[3 + CELL_COLUMNS.index(col)] = text
-            rows.append(record)
-            if len(rows) >= _CHUNK:
-                yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
-                rows = []
-    except Exception as err:
-        rows = [[path, None, None] + [None] * len(CELL_COLUMNS)
-                + [f"{type(err).__name__}: {err}"]]
-    if rows:
-        yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield from _decode_file(path, bytes(content))
+            try:
+                with system.open_input_file(file.path) as source, ZipFile(source) as workbook:
+                    found += [Sheet(file.path, *sheet) for sheet in sheet_members(workbook)]
+            except Exception as error:
+                found.append(Sheet(file.path, error=f"{type(error).__name__}: {error}"))
+        return found or [Sheet("")]
+
+    def read(self, sheet: Sheet) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        error = sheet.error
+        if sheet.member:
+            try:
+                for _ in self._decode(sheet):  # to the end first: a damaged sheet gives no rows
+                    pass
+                for row in self._decode(sheet):
+                    rows.append(row)
+                    if len(rows) >= _CHUNK:
+                        yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+                        rows = []
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+        if error:
+            rows = [{"source_file": sheet.path, "sheet_name": sheet.name, "decode_error": error}]
+        yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+
+    def _decode(self, sheet: Sheet) -> Iterator[dict]:
+        system, _ = file_system(self.folder)
+        with system.open_input_file(sheet.path) as source, ZipFile(source) as workbook:
+            rows = iter_rows(workbook, sheet.member, shared_strings(workbook))
+            _, header = next(rows, (0, {}))
+            columns = {i: HEADER_COLUMNS.get(text.strip()) for i, text in header.items()}
+            for number, cells in rows:
+                values = {columns[i]: text for i, text in cells.items() if columns.get(i)}
+                yield {"source_file": sheet.path, "sheet_name": sheet.name, "row_no": number, **values}
+
+
+class WorkbookSheets(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "workbook_sheets"
+
+    def schema(self) -> str:
+        return DECODED_SCHEMA
+
+    def reader(self, schema) -> SheetReader:
+        return SheetReader(self.options["path"], self.options["pattern"])
 
 
 def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Decoded rows of every workbook under `folder` whose name matches
-    `pattern`, with `decode_error` set on the one row of a failed file."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder))
-    decoded = files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
-    return decoded.withColumn("source_file", F.regexp_replace("source_file", "^file:", ""))
+    `pattern`, with `decode_error` set on the one row of a failed sheet or file.
+    `folder` is a path or a URI that Arrow knows (file, hdfs, s3, gs)."""
+    spark.dataSource.register(WorkbookSheets)
+    return spark.read.format("workbook_sheets").option("pattern", pattern).load(folder)
 
 
 def workbook_rows(decoded: DataFrame) -> DataFrame:

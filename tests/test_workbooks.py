@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-import zipfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from tallyscope.functions.xlsx import iter_sheet_rows, write_workbook
 from tallyscope.plans.scoring import SCORED_COLUMNS, score_cycles
@@ -44,24 +46,48 @@ def test_scan_matches_headers_by_name_and_rejects_damaged_files(spark, tmp_path)
     assert len(rejects) == 1 and rejects[0].source_file.endswith("02-5-2025.xlsx")
 
 
-def test_cycle_workbooks_hold_all_rows_and_flagged_rows(spark, tiny_tables, tmp_path):
-    scored = score_cycles(tiny_tables)
-    out = str(tmp_path / "exports")
-    summary = write_cycle_workbooks(scored, out, rows_per_file=40).collect()
-    cycles = scored.select("year", "month", "cycle_number").distinct().count()
-    assert len({(r.year, r.month, r.cycle_number) for r in summary}) == cycles
-    assert sum(r.all_rows for r in summary) == scored.count()
-    assert sum(r.anomaly_rows for r in summary) == scored.filter("is_anomaly").count()
-    for r in summary:
-        with zipfile.ZipFile(r.path) as zf:
-            sheets = [n for n in zf.namelist() if n.startswith("xl/worksheets/")]
-        assert len(sheets) == (2 if r.anomaly_rows else 1)
-    first = sorted(summary, key=lambda r: r.path)[0]
-    read = [row for row in iter_sheet_rows(open(first.path, "rb").read())
-            if row[0] == "All_Data"]
-    assert read[0][2] == {i: c for i, c in enumerate(SCORED_COLUMNS)}
-    assert len(read) - 1 == first.all_rows
-    assert os.path.basename(first.path).startswith("Cycle_")
+def test_each_cycle_is_one_workbook_with_all_and_flagged_rows(spark, tiny_tables, tmp_path):
+    scored = score_cycles(tiny_tables).cache()
+    out = tmp_path / "exports"
+    write_cycle_workbooks(scored, str(out), sheet_rows=10)
+    expected = {}
+    for r in scored.collect():
+        expected.setdefault(f"Cycle_{r.month:02d}-{r.cycle_number:02d}-{r.year:04d}.xlsx", []).append((r.bill_type, r.row_no, r.is_anomaly))
+    scored.unpersist()
+    assert sorted(os.listdir(out)) == sorted(expected)
+    for name, rows in expected.items():
+        sheets = {}
+        for sheet, _, cells in iter_sheet_rows((out / name).read_bytes()):
+            sheets.setdefault(sheet, []).append(cells)
+        assert all(cells[0] == dict(enumerate(SCORED_COLUMNS)) and 2 <= len(cells) <= 11 for cells in sheets.values())
+        assert len([s for s in sheets if s.startswith("All_Data")]) == -(-len(rows) // 10)
+        for start, wanted in (("All_Data", rows), ("Anomalies", [r for r in rows if r[2]])):
+            read = [(c[3], int(c[5]), c[20] == "1") for s, cells in sheets.items() if s.startswith(start) for c in cells[1:]]
+            assert sorted(read) == sorted(wanted)
+    with pytest.raises(FileExistsError):
+        write_cycle_workbooks(scored, str(out))
+
+
+def test_a_failed_write_leaves_no_workbook(spark, tiny_tables, tmp_path):
+    fail = F.when((F.col("year") == 2025) & (F.col("month") == 3), F.raise_error(F.lit("made-up failure")).cast("double")).otherwise(F.col("active"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_cycle_workbooks(score_cycles(tiny_tables).withColumn("active", fail), str(tmp_path / "exports"))
+    assert os.listdir(tmp_path / "exports") == []
+
+
+def test_each_sheet_is_a_partition(spark, tmp_path):
+    def sheet(number):
+        return f"Sheet {number}", ["Billing_CODE", "Bill_TYPE"], iter([(i + 2, [f"C{number}-{i}", "SUB"]) for i in range(25_000 * (number == 1) + 1)])
+
+    write_workbook(str(tmp_path / "a.xlsx"), [sheet(1), sheet(2), ("Empty", ["Billing_CODE"], iter([]))])
+    write_workbook(str(tmp_path / "b.xlsx"), [sheet(3)])
+    (tmp_path / "c.txt").write_text("no workbook")
+    decoded = scan_workbooks(spark, str(tmp_path))
+    assert decoded.rdd.getNumPartitions() == 4
+    counts = {(os.path.basename(r.source_file), r.sheet_name): r["count"] for r in decoded.groupBy("source_file", "sheet_name").count().collect()}
+    assert counts == {("a.xlsx", "Sheet 1"): 25_001, ("a.xlsx", "Sheet 2"): 1, ("b.xlsx", "Sheet 3"): 1}
+    assert scan_workbooks(spark, f"file://{tmp_path}", "b*").count() == 1
+    assert scan_workbooks(spark, str(tmp_path), "none*").count() == 0
 
 
 def test_lookup_workbooks_become_description_rows(spark, tmp_path):
