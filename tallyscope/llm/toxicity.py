@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyscope.llm.words import parts
+from tallyscope.llm.words import give_back_memory, parts
 
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 BLOCK = 512
@@ -250,7 +250,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
             .select(F.col(key).cast("long"), F.col(text), F.col(label).cast("int"), F.xxhash64(text)))
     counted = rows.mapInArrow(count, "key long, toxic int, place long, digest binary, words array<string>, counts array<long>")
-    return ToxicityModel(counted.orderBy("place", "toxic", "key").limit(sample_size).toArrow(), **settings)
+    model = ToxicityModel(counted.orderBy("place", "toxic", "key").limit(sample_size).toArrow(), **settings)
+    give_back_memory()
+    return model
 
 
 def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text",
