@@ -150,11 +150,18 @@ def format_report(frames: AuditFrames) -> DataFrame:
     return report.select(*ROW_KEY, "billing_code", *shown, "z", "description")
 
 
+def rows_by_code(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows and flagged rows of each code.  A count of distinct values copies its
+    input once for each column, so it should get these few rows and not all."""
+    return rows.groupBy(*key, "bill_type", "billing_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_anomaly")).alias("flagged"))
+
+
 def cycle_stats(frames: AuditFrames) -> DataFrame:
     """Per cycle: rows, flagged rows, distinct codes and distinct bill types."""
-    return frames.scored.groupBy(*CYCLE_KEY).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("is_anomaly")).alias("anomaly_rows"),
+    return rows_by_code(frames.scored, *CYCLE_KEY).groupBy(*CYCLE_KEY).agg(
+        F.sum("rows").alias("total_rows"),
+        F.sum("flagged").alias("anomaly_rows"),
         F.countDistinct("billing_code").alias("distinct_codes"),
         F.countDistinct("bill_type").alias("distinct_types"))
 
@@ -194,8 +201,8 @@ def monthly_summary(frames: AuditFrames) -> DataFrame:
 
 def dataset_overview(frames: AuditFrames) -> DataFrame:
     """One row: scored rows, distinct codes, distinct types, code dimension size."""
-    return frames.scored.agg(
-        F.count(F.lit(1)).alias("total_rows"),
+    return rows_by_code(frames.scored).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
         F.countDistinct("billing_code").alias("distinct_codes"),
         F.countDistinct("bill_type").alias("distinct_types"),
         F.countDistinct("bill_type", "billing_code").alias("code_dimension_rows"))

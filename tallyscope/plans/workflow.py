@@ -142,13 +142,33 @@ def billing_rows(frames: AuditFrames) -> DataFrame:
         "severity", "score", _notes_or_empty().alias("notes"))
 
 
-BILLING_ORDER = ["bill_type", "billing_code", "year", "month", "cycle_number", "row_no"]
+BILLING_GROUP = ["bill_type", "billing_code", *CYCLE_KEY]
+BILLING_ORDER = BILLING_GROUP + ["row_no"]
+#: Row numbers in one numbered block; a sheet has each row number once, so this bounds a block's rows.
+BLOCK_ROWS = 50_000
 
 
 def billing_feed(frames: AuditFrames) -> DataFrame:
-    """The dashboard billing table, newest processed first."""
-    order = [F.col("processed_at").desc(), *[F.col(c) for c in BILLING_ORDER]]
-    return with_position(billing_rows(frames), order)
+    """The dashboard billing table, newest processed first.
+
+    A row's position is the number of rows in the blocks before its own, plus its
+    place in the block: a code's rows of one cycle, cut by row number.  So only
+    counts are put in order over the whole table.
+    """
+    block = ["processed_at", *BILLING_GROUP, "_block"]
+    number = F.floor(F.col("row_no") / BLOCK_ROWS).alias("_block")
+    sizes = frames.scored.select("processed_at", *BILLING_GROUP, number).groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per processing time, at most one for each cycle.
+    newest_first = Window.orderBy(F.col("processed_at").desc())
+    newer = (frames.cycle_sizes().groupBy("processed_at").agg(F.sum("n_rows").alias("_n"))
+             .select("processed_at", (F.sum("_n").over(newest_first) - F.col("_n")).alias("_newer")))
+    earlier = Window.partitionBy("processed_at").orderBy(*BILLING_GROUP, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .join(F.broadcast(newer), "processed_at")
+              .select(*block, (F.col("_before") + F.col("_newer")).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("row_no"))
+    return (billing_rows(frames).withColumn("_block", F.floor(F.col("row_no") / BLOCK_ROWS)).join(before, block)
+            .withColumn("position", (F.col("_before") + place).cast("bigint")).drop("_block", "_before"))
 
 
 def billing_page(frames: AuditFrames, page: int = 1, size: int = 50) -> DataFrame:

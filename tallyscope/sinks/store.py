@@ -9,12 +9,13 @@ new folder and becomes visible by a small commit that names it:
   one row per cycle), so Spark prunes the scan to current loads.  Rescoring
   a cycle writes a new load and moves the pointer; purging a cycle drops it
   from the pointer.  No other cycle's rows are read or written.
-* Tables that change as a whole (code dimension, notes, ledgers) are
+* Tables that change as a whole (code dimension, notes, case state) are
   snapshots: `<table>/v=000007.<attempt>/`, committed by appending one row
   to `<table>.commits` once the data is written.  Readers take the highest
   committed version; a repeated attempt of the same version (a replayed
   streaming batch) writes identical content beside it.
-* Audit tables (processing log, quarantine) are appended.
+* Audit tables (processing log, quarantine) and the ledgers of streams are
+  appended.
 
 Old loads and versions stay until an operator's retention job removes them.
 All reads and writes, commit logs included, go through Spark, so the root
@@ -59,26 +60,16 @@ class AuditStore:
 
     # Snapshots ---------------------------------------------------------------
 
-    def _commit(self, table: str, version: int | None = None):
-        """The last committed (version, folder) of `table`, or the first attempt
-        of a given version: one row per completed write, appended after its
-        data is in place."""
+    def _commit(self, table: str):
+        """The last committed (version, folder) of `table`: one row per completed
+        write, appended after its data is in place."""
         log = self._read(self.path(f"{table}.commits"))
-        if log is None:
-            return None
-        pair = F.struct("version", "folder")
-        found = log.agg(F.max(pair)) if version is None else log.filter(F.col("version") == version).agg(F.min(pair))
-        return found.first()[0]
+        return None if log is None else log.agg(F.max(F.struct("version", "folder"))).first()[0]
 
     def latest_version(self, table: str) -> int | None:
         last = self._commit(table)
         return last and last["version"]
 
-    def read_version(self, table: str, version: int) -> DataFrame | None:
-        """A committed attempt of `version`, or None."""
-        found = self._commit(table, version)
-        return self.spark.read.parquet(f"{self.path(table)}/{found['folder']}") if found else None
-
     def read_snapshot(self, table: str) -> DataFrame | None:
         last = self._commit(table)
         return self.spark.read.parquet(f"{self.path(table)}/{last['folder']}") if last else None

@@ -1,145 +1,88 @@
 """Streams that keep a ledger up to date: monthly posting totals, case
 workflow state, and analyst note intake.
 
-Each micro-batch reads the ledger version written by the previous batch
-(`v = batch_id`) and writes `v = batch_id + 1`.  A batch that is replayed
-after a failure therefore reads the same input and rewrites the same
-output, so restarts neither lose nor repeat data.  Merges are
-order-independent (sums of distinct postings, latest-update-wins by
-(updated_at, update_id), first acceptance per note_id), so out-of-order
-and repeated delivery give the same final ledger.
+What a ledger must remember (posting and note ids, running totals, the latest
+update of each case) is keyed state that Spark keeps in RocksDB beside the
+stream's checkpoint.  A batch reads and writes only the keys it brings, and
+adds only what it changed to the ledger's table, so its cost doesn't grow with
+the ledger's age.
+
+A batch repeated after a failure starts from the state before it and adds the
+same rows again.  Readers keep one row for each key, so restarts neither lose
+nor repeat data.  Sums count distinct postings and the latest update wins by
+(updated_at, update_id), so late and repeated delivery end in the same ledger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyscope.plans.workflow import (CASE_MATCH, NOTE_COLUMNS, latest_case_updates,
-                                       validate_notes)
-from tallyscope.sinks.store import AuditStore, new_id
+from tallyscope.plans.workflow import CASE_MATCH, NOTE_COLUMNS, latest_case_updates, validate_notes
+from tallyscope.sinks.store import AuditStore
+from tallyscope.streaming.cycles import STATE_STORE
 
 TOTALS_KEY = ["bill_type", "billing_code", "year", "month"]
 
 
-def previous_version(store: AuditStore, table: str, batch_id: int) -> DataFrame | None:
-    """The ledger as the previous batch left it."""
-    if batch_id == 0:
-        return None
-    previous = store.read_version(table, batch_id)
-    if previous is None:
-        raise RuntimeError(f"{table} has no version {batch_id}; the ledger and the "
-                           "stream checkpoint do not belong together")
-    return previous
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(changes: DataFrame, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    changes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-# Posting totals ---------------------------------------------------------------
-
-def _seen_posting_ids(store: AuditStore, batch_id: int) -> DataFrame | None:
-    """Posting ids added by earlier batches (one folder per batch)."""
-    if batch_id == 0:
-        return None
-    seen = store.spark.read.parquet(store.path("posting_ids"))
-    return seen.filter(F.col("batch") < batch_id).select("posting_id").distinct()
-
-
-def merge_posting_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> None:
-    """Add a batch of new postings to the monthly totals; a posting id that an
-    earlier batch already added is not added again."""
-    fresh = batch.dropDuplicates(["posting_id"])
-    seen = _seen_posting_ids(store, batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen, "posting_id", "left_anti")
-    fresh.select("posting_id").write.mode("errorifexists").parquet(
-        f"{store.path('posting_ids')}/batch={batch_id}/attempt={new_id()}")
-    added = fresh.groupBy(*TOTALS_KEY).agg(F.sum("amount").alias("total_amount"),
-                                           F.count(F.lit(1)).alias("postings"))
-    previous = previous_version(store, "posting_totals", batch_id)
-    if previous is None:
-        merged = added
-    else:
-        merged = (previous.unionByName(added).groupBy(*TOTALS_KEY)
-                  .agg(F.sum("total_amount").alias("total_amount"),
-                       F.sum("postings").alias("postings")))
-    store.write_snapshot("posting_totals", merged.select(
-        *TOTALS_KEY, F.col("total_amount").cast("decimal(20,2)"),
-        F.col("postings").cast("bigint")), version=batch_id + 1)
+def _start_changes(changes: DataFrame, store: AuditStore, table: str, checkpoint: str,
+                   available_now: bool) -> StreamingQuery:
+    """Add the keys that each batch changed to `table`, with their new values."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.append(table, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
+
+    return _start(changes, changes.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
 
 
 def start_posting_totals(postings_stream: DataFrame, store: AuditStore, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep monthly totals per code current as postings arrive.
 
-    Re-sent copies are dropped against the ledger of posting ids in each
-    batch.  A late posting still lands in its billing month, however late.
+    Re-sent copies are dropped by their posting id, however late they come.  A
+    late posting still lands in its billing month.
     """
-    return _start(postings_stream, lambda df, bid: merge_posting_batch(df, bid, store), checkpoint,
-                  available_now)
+    totals = (postings_stream.select("posting_id", *TOTALS_KEY, "amount").dropDuplicates(["posting_id"])
+              .groupBy(*TOTALS_KEY)
+              .agg(F.sum("amount").cast("decimal(20,2)").alias("total_amount"), F.count(F.lit(1)).alias("postings")))
+    return _start_changes(totals, store, "posting_totals", checkpoint, available_now)
 
 
 def read_posting_totals(store: AuditStore) -> DataFrame:
-    return store.read_snapshot("posting_totals")
-
-
-# Case workflow state ------------------------------------------------------------
-
-STATE_COLUMNS = CASE_MATCH + ["status", "assigned_to", "is_researched", "updated_at",
-                              "update_id"]
-
-
-def merge_update_batch(batch: DataFrame, batch_id: int, store: AuditStore) -> None:
-    """Fold a batch of status updates into the latest state per case."""
-    latest = latest_case_updates(batch)
-    previous = previous_version(store, "case_state", batch_id)
-    combined = latest if previous is None else previous.unionByName(latest)
-    merged = (combined.groupBy(*CASE_MATCH)
-              .agg(F.max_by(F.struct("status", "assigned_to", "is_researched", "updated_at",
-                                     "update_id"),
-                            F.struct("updated_at", "update_id")).alias("_s"))
-              .select(*CASE_MATCH, "_s.*"))
-    store.write_snapshot("case_state", merged.select(*STATE_COLUMNS), version=batch_id + 1)
+    """The total of each code and month after the last batch that changed it."""
+    last = F.max_by(F.struct("total_amount", "postings"), "batch").alias("last")
+    return store.read_appended("posting_totals").groupBy(*TOTALS_KEY).agg(last).select(*TOTALS_KEY, "last.*")
 
 
 def start_case_status(updates_stream: DataFrame, store: AuditStore, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    return _start(updates_stream, lambda df, bid: merge_update_batch(df, bid, store),
-                  checkpoint, available_now)
+    """Keep the latest valid status update of each case."""
+    return _start_changes(latest_case_updates(updates_stream), store, "case_updates", checkpoint, available_now)
 
 
 def read_case_state(store: AuditStore) -> DataFrame:
-    return store.read_snapshot("case_state")
-
-
-# Note intake ------------------------------------------------------------------
-
-def merge_note_batch(batch: DataFrame, batch_id: int, store: AuditStore,
-                     cases: DataFrame) -> None:
-    """Validate a batch of notes; accepted ones join the notes ledger and the
-    rest the rejects ledger, each note_id at most once."""
-    checked = validate_notes(batch.dropDuplicates(["note_id"]), cases)
-    previous = previous_version(store, "note_intake", batch_id)
-    if previous is not None:
-        checked = checked.join(previous.select("note_id"), "note_id", "left_anti")
-    merged = checked if previous is None else previous.unionByName(checked)
-    store.write_snapshot("note_intake", merged, version=batch_id + 1)
+    return latest_case_updates(store.read_appended("case_updates"))
 
 
 def start_note_intake(notes_stream: DataFrame, cases: DataFrame, store: AuditStore,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(notes_stream, lambda df, bid: merge_note_batch(df, bid, store, cases),
-                  checkpoint, available_now)
+    """Validate notes as they arrive, each note_id once; rejected ones are kept with their reason."""
+    checked = validate_notes(notes_stream.dropDuplicates(["note_id"]), cases)
+    writer = checked.writeStream.outputMode("append").format("parquet").option("path", store.path("note_intake"))
+    return _start(checked, writer, checkpoint, available_now)
 
 
 def read_note_intake(store: AuditStore) -> DataFrame:
-    return store.read_snapshot("note_intake")
+    """All notes received; Spark's file sink lists each batch's files once, also if the batch was repeated."""
+    return store.read_appended("note_intake")
 
 
 def accepted_from_intake(intake: DataFrame) -> DataFrame:

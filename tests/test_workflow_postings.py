@@ -92,6 +92,13 @@ def test_accepted_notes_have_cases(frames):
     assert notes.filter("accepted AND reject_reason IS NOT NULL").count() == 0
 
 
+def test_billing_positions_follow_a_plain_sort(tiny_tables, monkeypatch):
+    monkeypatch.setattr(workflow, "BLOCK_ROWS", 7)
+    rows = workflow.billing_feed(AuditFrames(tiny_tables)).select("position", "processed_at", *workflow.BILLING_ORDER).collect()
+    expected = sorted(rows, key=lambda r: (-r.processed_at.timestamp(), *r[2:]))
+    assert [r.position for r in expected] == list(range(1, len(rows) + 1))
+
+
 def test_billing_pages_are_slices_of_the_feed(tiny_tables):
     frames = AuditFrames(tiny_tables)
     feed = workflow.billing_feed(frames).select("position", "bill_type", "billing_code", "row_no", "has_case").collect()
