@@ -1,16 +1,18 @@
 """Quality rules as a cascade that asks the cheapest telling rule first.
 
-A text is kept if it breaks no rule.  On a sample, each rule's running time and
-the share of texts that it rejects are measured, and the rules are put in order
-of rejections per second, so that most bad texts meet only a quick rule.  The
-order never changes the verdict.
+A text is kept if it breaks no rule.  On a sample, the running time of each rule
+and of the facts that rules share is measured, and which texts they reject.  The
+rules are put in order of rejections per second, so that most bad texts meet only
+a quick rule.  The order never changes the verdict.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,26 +84,85 @@ RULES: list[Rule] = [
 ]
 
 
-def cascade(sample: list[str | None], rules: list[Rule] = RULES) -> list[Rule]:
-    """The rules in order of rejections per second on the sample."""
-    gain = {}
-    for name, test in rules:
-        fresh = [TextFacts(t) for t in sample]
-        began = time.perf_counter()
-        rejected = sum(map(test, fresh))
-        gain[name] = rejected / (time.perf_counter() - began + 1e-6)
-    return sorted(rules, key=lambda rule: -gain[rule[0]])
+#: Facts that are kept once worked out; each may need those before it.
+KEPT_FACTS = [name for name, value in vars(TextFacts).items() if isinstance(value, cached_property)]
 
 
-def with_quality(texts: DataFrame, text: str = "text", rules: list[Rule] = RULES, sample_size: int = 500,
+def measure(texts: Iterable[str | None], rules: list[Rule]) -> tuple[Counter, Counter]:
+    """Seconds that each kept fact took, and each rule once it had its facts; and how many texts
+    broke which rules, as a number with a bit for each rule."""
+    seconds: Counter = Counter()
+    broken: Counter = Counter()
+    for text in texts:
+        own, bits = TextFacts(text), 0
+        for fact in KEPT_FACTS:
+            began = time.perf_counter()
+            getattr(own, fact)
+            seconds[fact] += time.perf_counter() - began
+        for i, (name, test) in enumerate(rules):
+            began = time.perf_counter()
+            bits |= bool(test(own)) << i
+            seconds[name] += time.perf_counter() - began
+        broken[bits] += 1
+    return seconds, broken
+
+
+def facts_for(ask: Callable[[TextFacts], object]) -> set[str]:
+    """The kept facts that a question about a text works out."""
+    own = TextFacts("a")
+    ask(own)
+    return vars(own).keys() & set(KEPT_FACTS)
+
+
+def cascade(seconds: dict[str, float], broken: dict[int, int], rules: list[Rule], facts: Iterable[str] = ()) -> list[Rule]:
+    """The rules in order of rejections per second.
+
+    Each rule is judged by the texts that the rules before it let through, and pays
+    only for facts that neither they nor the caller, who wants `facts` in any case,
+    have worked out.
+    """
+    ordered: list[int] = []
+    known = set().union(*(facts_for(attrgetter(f)) for f in facts))
+    left = dict(broken)
+
+    def gain(i: int) -> tuple[float, float]:
+        name, test = rules[i]
+        cost = seconds.get(name, 0) + sum(seconds.get(f, 0) for f in facts_for(test) - known) + 1e-9
+        return tuple(sum(n for bits, n in found.items() if bits >> i & 1) / cost for found in (left, broken))
+
+    while len(ordered) < len(rules):
+        best = max((i for i in range(len(rules)) if i not in ordered), key=gain)
+        ordered.append(best)
+        known |= facts_for(rules[best][1])
+        left = {bits: n for bits, n in left.items() if not bits >> best & 1}
+    return [rules[i] for i in ordered]
+
+
+def measured_sample(texts: DataFrame, rules: list[Rule], sample_size: int) -> tuple[Counter, Counter]:
+    """`measure` over about `sample_size` rows from everywhere in a table with one column, in its tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seconds, broken = measure((t for batch in batches for part in parts(batch) for t in part.column(0).to_pylist()), rules)
+        yield pa.record_batch({"name": pa.array([*seconds, *[None] * len(broken)], pa.string()),
+                               "broken": pa.array([*[None] * len(seconds), *broken], pa.int64()),
+                               "amount": pa.array([*seconds.values(), *broken.values()], pa.float64())})
+
+    share = min(1.0, sample_size / max(texts.count(), 1))
+    sums = (texts.sample(share, seed=1).mapInArrow(run, "name string, broken long, amount double")
+            .groupBy("name", "broken").agg(F.sum("amount").alias("amount")).collect())
+    return (Counter({r["name"]: r["amount"] for r in sums if r["name"] is not None}),
+            Counter({r["broken"]: int(r["amount"]) for r in sums if r["name"] is None}))
+
+
+def with_quality(texts: DataFrame, text: str = "text", rules: list[Rule] = RULES, sample_size: int = 2000,
                  facts: tuple[str, ...] = ()) -> DataFrame:
     """Add `kept`, and the named facts of each text as long columns.
 
-    The sample that orders the rules has `sample_size` rows of the table's
-    first partitions; it has no part in any verdict.  Null and empty texts are
-    rejected.  New columns replace old ones of the same name.
+    The rules are ordered by what they cost and reject on about `sample_size` rows
+    from the whole table; this has no part in any verdict.  Null and empty texts
+    are rejected, repeated rows are judged each.  New columns replace old ones of
+    the same name.
     """
-    ordered = cascade([r[0] for r in texts.select(text).limit(sample_size).collect()], rules)
+    ordered = cascade(*measured_sample(texts.select(text), rules, sample_size), rules, facts)
     tests = [test for _, test in ordered]
     kind = pa.struct([(f, pa.int64()) for f in facts] + [("kept", pa.bool_())])
 

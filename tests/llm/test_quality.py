@@ -3,7 +3,7 @@
 import random
 import re
 
-from tallyscope.llm.quality import RULES, TextFacts, cascade, with_quality
+from tallyscope.llm.quality import RULES, TextFacts, cascade, measure, measured_sample, with_quality
 
 
 def plain(text):
@@ -35,7 +35,7 @@ def test_facts_equal_brute_force():
 def test_cascade_keeps_the_verdict_and_asks_telling_rules_first(spark):
     texts = made_up_texts() + ["word and more " * 2 + " ".join(f"w{i}" for i in range(60)), None]
     never = ("never", lambda t: False)
-    ordered = cascade(texts, [never, *RULES])
+    ordered = cascade(*measure(texts, [never, *RULES]), [never, *RULES])
     names = [name for name, _ in ordered]
     telling = {name for name, test in RULES if any(test(TextFacts(t)) for t in texts)}
     assert telling == set(names[:len(telling)]) and sorted(names) == sorted(["never", *(n for n, _ in RULES)])
@@ -45,3 +45,25 @@ def test_cascade_keeps_the_verdict_and_asks_telling_rules_first(spark):
     assert found == {i: (not any(test(f) for _, test in RULES), f.n_words) for i, f in enumerate(facts)}
     assert found[400][0] and not found[401][0]
     assert with_quality(table.limit(0)).count() == 0
+
+
+def test_shared_facts_are_paid_once_and_caught_texts_count_once():
+    rules = [("lines", lambda t: t.n_dup_lines > 1), ("symbols", lambda t: t.n_symbols > t.n_words),
+             ("few", lambda t: t.n_words < 20), ("also_few", lambda t: t.n_words < 10)]
+    seconds = {"words": 10.0, "n_symbols": 1.0, "n_dup_lines": 6.0, "also_few": 0.1}
+    broken = {0b1100: 20, 0b0010: 5, 0b0001: 6, 0b0000: 50}
+    names = lambda *facts: [name for name, _ in cascade(seconds, broken, rules, facts)]
+    # Once the words are split for the first rule, symbols cost 1 second and not 11.
+    assert names() == ["few", "symbols", "lines", "also_few"]
+    assert names("n_dup_lines", "n_words")[:2] == ["few", "lines"]
+    assert [name for name, _ in cascade({}, {}, rules)] == ["lines", "symbols", "few", "also_few"]
+
+
+def test_sample_is_measured_in_tasks_and_very_long_texts_are_judged(spark):
+    long = " ".join(f"w{i}" for i in range(300_000))
+    rows = [(1, long), (1, long), (2, long + " same words" * 200_000), (3, ""), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    seconds, broken = measured_sample(table.select("text"), RULES, 100)
+    assert sum(broken.values()) == 5 and broken[0] == 2 and seconds["words"] > 0
+    found = sorted((r.doc_id, r.kept) for r in with_quality(table).collect())
+    assert found == [(1, True), (1, True), (2, False), (3, False), (4, False)]
