@@ -19,6 +19,9 @@ from tallyscope.plans.scoring import SCORED_COLUMNS, SCORED_COLUMNS_SQL, SCORED_
 SHEET_ALL = "All_Data"
 SHEET_ANOMALIES = "Anomalies"
 
+#: Times in documents keep their microseconds; Spark's default format cuts them to milliseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def cycle_export_rows(scored: DataFrame) -> DataFrame:
     """Every scored row once on 'All_Data' and each flagged row again on
@@ -43,7 +46,7 @@ def decimals_as_doubles(df: DataFrame) -> DataFrame:
 def _documents(section: str, df: DataFrame) -> DataFrame:
     plain = decimals_as_doubles(df)
     return plain.select(F.lit(section).alias("section"),
-                        F.to_json(F.struct(*[F.col(c) for c in plain.columns])).alias("value"))
+                        F.to_json(F.struct(*[F.col(c) for c in plain.columns]), JSON_OPTIONS).alias("value"))
 
 
 def dashboard_documents(frames, as_of: dt.datetime) -> DataFrame:
