@@ -3,9 +3,9 @@
 Labelled texts become TF-IDF vectors over all words of the labelled sample.
 Terms that mark toxic text there, words or first letters of words, weigh more,
 so that a few of them count in a long text.  A text is compared with all
-examples by exact cosine through an inverted index that keeps the largest
-weight of each term per block of examples, so that blocks which can't hold a
-near neighbour are skipped.  The neighbours vote, close ones far more than
+examples by exact cosine through an index that keeps the largest weight of each
+common term per block of examples, so that blocks which can't hold a near
+neighbour are skipped.  The neighbours vote, close ones far more than
 distant ones, and a monotone curve fitted on the examples themselves turns votes
 into probabilities.  A text with the very words of an example is judged by that
 example's label.
@@ -28,6 +28,10 @@ from tallyscope.llm.words import give_back_memory, parts
 
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 BLOCK = 512
+#: Terms in more than this share of the examples lie in the index's matrix.
+COMMON_SHARE = 0.1
+#: Texts that are compared with the examples at once.
+TOGETHER = 64
 WORD = re.compile(r"[^\W\d_]+")
 #: How much more a term that marks toxic text weighs than another one as rare.
 EMPHASIS = 10.0
@@ -38,57 +42,87 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
-    """Exact search for the examples with the highest cosine, skipping blocks by their bound."""
+    """Exact search for the examples with the highest cosine, skipping blocks by their bound.
+
+    Common terms lie in a matrix of their weights in all examples, with the
+    largest of each block, and are compared for several queries at once; the
+    postings of all other terms are short and summed first.
+    """
 
     def __init__(self, vectors: list[Vector], n_terms: int):
         sizes = np.array([len(t) for t, _ in vectors], np.int64)
         terms = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)])
+        weights = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
         owners = np.repeat(np.arange(len(vectors)), sizes)
         # Examples with the same most common term, as those of one language have, share a block.
-        common = np.bincount(terms, minlength=n_terms)[terms]
-        by_use = np.lexsort((terms, -common, owners))
+        use = np.bincount(terms, minlength=n_terms)
+        by_use = np.lexsort((terms, -use[terms], owners))
         most_common = np.full(len(vectors), -1)
         most_common[sizes > 0] = terms[by_use[(np.cumsum(sizes) - sizes)[sizes > 0]]]
         self.examples = np.argsort(most_common, kind="stable")
-        self.n_terms, self.n_blocks = n_terms, -(-len(vectors) // BLOCK)
-        slots = np.argsort(self.examples)[owners]
-        # A term's postings lie side by side, in the order of the blocks.
-        runs = terms * self.n_blocks + slots // BLOCK
+        self.places = np.argsort(self.examples)
+        self.n_blocks = -(-len(vectors) // BLOCK)
+        slots = self.places[owners]
+        common = np.flatnonzero(use > COMMON_SHARE * len(vectors))
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.matrix = np.zeros((len(common), self.n_blocks * BLOCK))
+        self.matrix[self.column[terms[dense]], slots[dense]] = weights[dense]
+        self.largest = self.matrix.reshape(len(common), self.n_blocks, BLOCK).max(axis=2, initial=0.0)
+        terms, slots, weights = terms[~dense], slots[~dense], weights[~dense]
         order = np.lexsort((slots, terms))
-        self.slots, self.weights = slots[order].astype(np.int32), np.concatenate([w for _, w in vectors] or [np.zeros(0)])[order]
-        lengths = np.bincount(runs, minlength=self.n_blocks * n_terms)
-        self.start = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-        self.largest = np.zeros(self.n_blocks * n_terms)
-        used = np.flatnonzero(lengths)
-        if len(used):
-            self.largest[used] = np.maximum.reduceat(self.weights, self.start[used])
-        self.largest = self.largest.reshape(n_terms, self.n_blocks)
-
-    def _cosines(self, query: Vector, first: int, last: int) -> np.ndarray:
-        """The cosines of the examples from one block to another, which is included, and zero for the rest."""
-        terms, weights = query
-        starts, ends = self.start[terms * self.n_blocks + first], self.start[terms * self.n_blocks + last + 1]
+        self.slots, self.weights = slots[order].astype(np.int32), weights[order]
+        self.start = np.r_[0, np.cumsum(np.bincount(terms, minlength=n_terms))].astype(np.int32)
+
+    def _by_rare_terms(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the terms outside the matrix add to the cosine of each example."""
+        starts, ends = self.start[terms], self.start[terms + 1]
         spans = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        if not spans:
+            return np.zeros(self.n_blocks * BLOCK)
         own = np.repeat(weights, ends - starts) * np.concatenate([self.weights[s] for s in spans])
-        return np.bincount(np.concatenate([self.slots[s] for s in spans]), own, len(self.examples))
+        return np.bincount(np.concatenate([self.slots[s] for s in spans]), own, self.n_blocks * BLOCK)
 
-    def nearest(self, query: Vector, k: int, skip: int = -1) -> list[tuple[float, int]]:
+    def nearest(self, query: Vector, k: int, skip: int | None = None) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest and of all that tie with the last; `skip` is left out."""
-        if not self.n_blocks or not len(query[0]):
-            return []
-        bounds = query[1] @ self.largest[query[0]]
-        best = int(bounds.argmax())
-        flat = self._cosines(query, best, best)
-        flat[self.examples == skip] = 0
-        least = max(0.0, float(np.partition(flat, -k)[-k])) if len(flat) > k else 0.0
+        return self.nearest_of_each([query], k, None if skip is None else [skip])[0]
+
+    def nearest_of_each(self, queries: list[Vector], k: int, skip: list[int] | None = None) -> list[list[tuple[float, int]]]:
+        """`nearest` of several queries, each without its own example in `skip`."""
+        if not self.n_blocks or not queries:
+            return [[] for _ in queries]
+        common = np.zeros((len(queries), len(self.matrix)))
+        cosines = np.empty((len(queries), self.n_blocks, BLOCK))
+        for i, (terms, weights) in enumerate(queries):
+            column = self.column[terms]
+            dense = column >= 0
+            common[i, column[dense]] = weights[dense]
+            cosines[i] = self._by_rare_terms(terms[~dense], weights[~dense]).reshape(self.n_blocks, BLOCK)
+        bounds = cosines.max(axis=2) + common @ self.largest
+        every = np.arange(len(queries))
+        best = bounds.argmax(axis=1)
+
+        def add_common(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+                rows = np.flatnonzero(wanted[:, block])
+                cosines[rows, block] += common[rows] @ self.matrix[:, block * BLOCK:(block + 1) * BLOCK]
+            if skip is not None:
+                cosines.reshape(len(queries), -1)[every, self.places[skip]] = 0
+
+        first = np.arange(self.n_blocks) == best[:, None]
+        add_common(first)
+        least = np.partition(cosines[every, best], -k, axis=1)[:, -k] if k <= BLOCK else np.zeros(len(queries))
         # No example of a block comes closer than its bound.
-        open_ = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
-        if len(open_) and (open_[0] < best or open_[-1] > best):
-            flat = self._cosines(query, min(open_[0], best), max(open_[-1], best))
-            flat[self.examples == skip] = 0
-            least = max(0.0, float(np.partition(flat, -k)[-k])) if len(flat) > k else 0.0
-        hits = np.flatnonzero((flat > 0) & (flat >= least - 1e-9))
-        return sorted(((round(float(flat[i]), 9), int(self.examples[i])) for i in hits), key=lambda x: (-x[0], x[1]))
+        open_ = (bounds > 0) & (bounds >= least[:, None] - 1e-9)
+        add_common(open_ & ~first)
+        cosines[~(open_ | first)] = 0
+        return [self._hits(own, k) for own in cosines.reshape(len(queries), -1)]
+
+    def _hits(self, cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+        least = max(0.0, float(np.partition(cosines, -k)[-k])) if len(cosines) > k else 0.0
+        hits = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
+        return sorted(((round(float(cosines[i]), 9), int(self.examples[i])) for i in hits), key=lambda x: (-x[0], x[1]))
 
 
 def monotone_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +212,9 @@ class ToxicityModel:
         # The votes are calibrated on the examples, each judged by the others.
         told = np.array([len(t) > 0 for t, _ in vectors], bool)
         self.silent = float((self.labels[~told].sum() + self.rate) / ((~told).sum() + 1))
-        votes = [self.vote(self.index.nearest(vectors[i], neighbours, skip=i)) for i in np.flatnonzero(told).tolist()]
+        judged = np.flatnonzero(told).tolist()
+        votes = [self.vote(near) for at in range(0, len(judged), TOGETHER) for own in [judged[at:at + TOGETHER]]
+                 for near in self.index.nearest_of_each([vectors[i] for i in own], neighbours, skip=own)]
         self.curve = monotone_curve(np.array(votes), self.labels[told])
 
     def count(self, words: dict[str, int]) -> Vector:
@@ -209,15 +245,25 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and the keys of its three nearest examples."""
-        words = words_of(text)
-        same = self.same.get(digest(words))
-        if same:
-            return float((self.labels[same].sum() + self.rate) / (len(same) + 1)), [self.keys[i] for i in same[:3]]
-        counts = self.count(Counter(words))
-        near = self.index.nearest(self.weigh(counts), self.neighbours) if len(counts[0]) else []
-        if not near:
-            return self.silent, []
-        return float(np.interp(self.vote(near), *self.curve)), [self.keys[i] for _, i in near[:3]]
+        return self.scores([text])[0]
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+        """`score` of several texts, compared with the examples together."""
+        found: list[tuple[float, list[int]]] = [(self.silent, [])] * len(texts)
+        queries: dict[int, Vector] = {}
+        for i, text in enumerate(texts):
+            words = words_of(text)
+            same = self.same.get(digest(words))
+            if same:
+                found[i] = float((self.labels[same].sum() + self.rate) / (len(same) + 1)), [self.keys[e] for e in same[:3]]
+                continue
+            counts = self.count(Counter(words))
+            if len(counts[0]):
+                queries[i] = self.weigh(counts)
+        for i, near in zip(queries, self.index.nearest_of_each(list(queries.values()), self.neighbours), strict=True):
+            if near:
+                found[i] = float(np.interp(self.vote(near), *self.curve)), [self.keys[e] for _, e in near[:3]]
+        return found
 
 
 EXAMPLE = pa.schema([("key", pa.int64()), ("toxic", pa.int32()), ("place", pa.int64()), ("digest", pa.binary()),
@@ -268,7 +314,7 @@ def with_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text",
 
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            judged = (shared.value.score(value.as_py()) for value in batch)
+            judged = [pair for part in parts(batch, TOGETHER) for pair in shared.value.scores(part.to_pylist())]
             yield pa.array([{"score": s, "evidence": e} for s, e in judged], kind)
 
     judged = F.arrow_udf(judge, "score double, evidence array<long>")

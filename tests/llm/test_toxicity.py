@@ -28,6 +28,26 @@ def test_search_equals_brute_force(monkeypatch):
         assert {i for _, i in found} == {i for _, i in expected}
 
 
+def test_texts_compared_together_find_the_same_examples(monkeypatch):
+    draw = random.Random(9)
+    flat = []
+    for _ in range(300):
+        terms = [t for t in range(40) if draw.random() < 1 / (1 + t % 9)]
+        flat.append((np.array(terms, np.int64), np.array([draw.random() for _ in terms])))
+    monkeypatch.setattr(toxicity, "BLOCK", 32)
+    monkeypatch.setattr(toxicity, "COMMON_SHARE", 0.3)
+    index = toxicity.BlockMaxIndex(flat, 40)
+    assert 0 < len(index.matrix) < 40
+    together = index.nearest_of_each(flat, 5, list(range(300)))
+    for i, (query, near) in enumerate(zip(flat, together, strict=True)):
+        whole = dict(zip(query[0].tolist(), query[1].tolist(), strict=True))
+        sums = [(sum(whole.get(t, 0) * w for t, w in zip(*map(np.ndarray.tolist, v), strict=True)), e)
+                for e, v in enumerate(flat) if e != i]
+        best = sorted((s for s in sums if s[0] > 0), key=lambda s: (-s[0], s[1]))[:5]
+        assert [e for _, e in near[:5]] == [e for _, e in best]
+        assert all(math.isclose(c, s, abs_tol=1e-8) for (c, _), (s, _) in zip(near, best))
+
+
 def test_curve_never_falls():
     draw = random.Random(5)
     votes = np.array([draw.randrange(20) / 20 for _ in range(400)])
