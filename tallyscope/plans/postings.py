@@ -13,6 +13,8 @@ five months after its last posting, which `lag` over present rows would not.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,12 +175,16 @@ def posting_ladder_cases(postings: DataFrame, thresholds: Thresholds) -> DataFra
 
 
 def approx_distinct_accounts(postings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact distinct postings and a HyperLogLog++ estimate of distinct
-    accounts per code and billing month."""
+    """Exact distinct postings and a HyperLogLog estimate of distinct
+    accounts per code and billing month.
+
+    The sketch of a group grows with its accounts, so the many groups with few
+    accounts take a few bytes each and not a whole set of registers."""
     unique = unique_postings(postings, ["posting_id", "account_id", *CODE, *MONTH])
+    registers = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)  # as a power of two
     return (unique.groupBy(*CODE, *MONTH)
             .agg(F.count(F.lit(1)).alias("postings"),
-                 F.approx_count_distinct("account_id", rsd=relative_sd).alias("accounts_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("account_id", registers)).alias("accounts_est")))
 
 
 def approx_amount_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -110,3 +110,17 @@ def test_billing_pages_are_slices_of_the_feed(tiny_tables):
         assert sorted((r.position, r.bill_type, r.billing_code, r.row_no, r.has_case) for r in rows) == expected
         assert {(r.total_rows, r.page_count, r.page_cases) for r in rows} == (
             {(len(feed), last, sum(r[-1] for r in expected))} if expected else set())
+
+
+def test_estimated_accounts_take_memory_by_their_number(spark, capsys):
+    accounts = [(1, 3000), (2, 7), (3, 0)]
+    rows = [(10_000 * month + i, i if n else None, month) for month, n in accounts for i in range(max(n, 1))] * 2
+    made_up = spark.createDataFrame(rows, "posting_id long, account_id long, month int").selectExpr(
+        "*", "'WATER' AS bill_type", "'W1' AS billing_code", "2025 AS year")
+    found = postings.approx_distinct_accounts(made_up)
+    by_month = {r.month: (r.postings, r.accounts_est) for r in found.collect()}
+    assert by_month[2] == (7, 7) and by_month[3] == (1, 0)
+    assert by_month[1][0] == 3000 and abs(by_month[1][1] - 3000) <= 150
+    # Registers of a fixed size for every group would be held in a plain hash aggregate.
+    found.explain()
+    assert "ObjectHashAggregate" in capsys.readouterr().out
