@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatch
+from itertools import islice
+from tempfile import TemporaryFile
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -84,22 +86,22 @@ class SheetReader(DataSourceReader):
         return found or [Sheet("")]
 
     def read(self, sheet: Sheet) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
         error = sheet.error
         if sheet.member:
-            try:
-                for _ in self._decode(sheet):  # to the end first: a damaged sheet gives no rows
-                    pass
-                for row in self._decode(sheet):
-                    rows.append(row)
-                    if len(rows) >= _CHUNK:
-                        yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
-                        rows = []
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
+            # Rows wait in a file until the sheet's end, as a damaged sheet gives none.
+            with TemporaryFile() as held:
+                try:
+                    rows = self._decode(sheet)
+                    with pa.ipc.new_stream(held, ARROW_SCHEMA) as out:
+                        while chunk := list(islice(rows, _CHUNK)):
+                            out.write_batch(pa.RecordBatch.from_pylist(chunk, ARROW_SCHEMA))
+                except Exception as failure:
+                    error = f"{type(failure).__name__}: {failure}"
+                else:
+                    held.seek(0)
+                    yield from pa.ipc.open_stream(held)
         if error:
-            rows = [{"source_file": sheet.path, "sheet_name": sheet.name, "decode_error": error}]
-        yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist([{"source_file": sheet.path, "sheet_name": sheet.name, "decode_error": error}], ARROW_SCHEMA)
 
     def _decode(self, sheet: Sheet) -> Iterator[dict]:
         system, _ = file_system(self.folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyscope.functions.xlsx import iter_sheet_rows, write_workbook
 from tallyscope.plans.scoring import SCORED_COLUMNS, score_cycles
 from tallyscope.sinks.workbooks import write_cycle_workbooks
-from tallyscope.sources.workbooks import scan_workbooks, workbook_rejects, workbook_rows
+from tallyscope.sources.workbooks import SheetReader, scan_workbooks, workbook_rejects, workbook_rows
 
 
 def test_write_and_read_back_cells(tmp_path):
@@ -90,6 +90,19 @@ def test_each_sheet_is_a_partition(spark, tmp_path):
     assert scan_workbooks(spark, str(tmp_path), "none*").count() == 0
 
 
+def test_a_sheet_is_decoded_once_and_a_damaged_one_gives_no_rows(tmp_path, monkeypatch):
+    path = tmp_path / "a.xlsx"
+    rows = [(i + 2, [f"C{i}"]) for i in range(20_001)]
+    write_workbook(str(path), [("Good", ["Billing_CODE"], iter(rows)), ("Damaged", ["Billing_CODE"], iter([*rows, ("made-up number", ["C"])]))])
+    decoded, decode = [], SheetReader._decode
+    monkeypatch.setattr(SheetReader, "_decode", lambda self, sheet: decoded.append(sheet.name) or decode(self, sheet))
+    reader = SheetReader(str(tmp_path), "*.xlsx")
+    good, damaged = ([row for batch in reader.read(sheet) for row in batch.to_pylist()] for sheet in reader.partitions())
+    assert decoded == ["Good", "Damaged"]
+    assert [(r["row_no"], r["billing_code"]) for r in good] == [(n, code) for n, (code,) in rows]
+    assert [(r["sheet_name"], r["row_no"]) for r in damaged] == [("Damaged", None)] and "ValueError" in damaged[0]["decode_error"]
+
+
 def test_lookup_workbooks_become_description_rows(spark, tmp_path):
     from tallyscope.operators.lookups import description_lookup
     from tallyscope.sources.workbooks import lookup_rows
