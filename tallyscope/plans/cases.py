@@ -74,7 +74,10 @@ def alarm_bands(tables: BillingTables, thresholds: Thresholds | None = None) ->
 def cases_from_terms(terms: DataFrame) -> DataFrame:
     """One case per threshold breach, with score, severity, reason and the
     fixed workflow fields of a newly opened case."""
-    flagged = terms.filter(F.col("flag_threshold")).withColumn("raw_score", raw_score())
+    # Spark would move a filter on the flag itself below the projections, and there parse each amount
+    # cell anew wherever the rule uses it; it leaves a filter on an exploded column in place.
+    flagged = (terms.select("*", F.explode(F.array("flag_threshold")).alias("_flagged")).filter("_flagged")
+               .withColumn("raw_score", raw_score()))
     sev = severity(F.col("raw_score"))
     return flagged.select(
         *ROW_KEY, "billing_code",

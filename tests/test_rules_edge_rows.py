@@ -13,6 +13,7 @@ from tallyscope.functions.positions import with_position
 from tallyscope.functions.text import dollars, percent, trim_space
 from tallyscope.operators.rules import add_business_flag, add_threshold_terms
 from tallyscope.operators.thresholds import Thresholds
+from tallyscope.plans.cases import cases_from_terms
 from tallyscope.plans.scoring import rows_of_files, score_rows
 
 ROW_SCHEMA = ("source_file string, sheet_name string, row_no bigint, year int, month int, "
@@ -78,6 +79,16 @@ def test_edge_row(edge_result, i):
     assert (r.is_anomaly, r.flag_threshold, r.flag_business) == (stat, thr, bus)
 
 
+def test_cases_are_chosen_without_parsing_cells_again(spark, capsys):
+    rows = _cycle_rows(spark, [r[:5] for r in EDGE_ROWS])
+    scored = score_rows(rows_of_files(rows, _files(spark, len(EDGE_ROWS))), Thresholds())
+    cases = cases_from_terms(add_threshold_terms(scored, Thresholds()))
+    assert sorted(r.billing_code for r in cases.collect()) == sorted(r[2] for r in EDGE_ROWS if r[10])
+    cases.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+
+
 @pytest.mark.parametrize("rows, flagged", [(9, True), (8, False)])
 def test_zscore_alone(spark, rows, flagged):
     """One cycle: history 1,000,000 everywhere, one row rises to 1,100,000.
