@@ -23,9 +23,10 @@ gives the same stored rows as a batch backfill of the landed files.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -60,16 +61,23 @@ class LandedFiles(StatefulProcessor):
         pass
 
 
-def _count_landed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_landed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows by workbook and landing file, so that the state sees a row for each and not the rows."""
+    counts: Counter = Counter()
     for batch in batches:
-        yield batch.groupby(["file_path", "landing_file"]).size().reset_index(name="rows_read")
+        counted = pa.table(batch).group_by(batch.schema.names).aggregate([([], "count_all")])
+        for row in counted.to_pylist():
+            counts[row["file_path"], row["landing_file"]] += row["count_all"]
+    if counts:
+        paths, landing = zip(*counts, strict=True)
+        yield pa.record_batch({"file_path": pa.array(paths, pa.string()), "landing_file": pa.array(landing, pa.string()),
+                               "rows_read": pa.array(counts.values(), pa.int64())})
 
 
 def landed_files(rows_stream: DataFrame) -> DataFrame:
     """For every cycle that rows arrive for, all landing files of its workbooks so far."""
     tagged = rows_stream.select(F.col("source_file").alias("file_path"), F.col("_metadata.file_path").alias("landing_file"))
-    counted = tagged.mapInPandas(_count_landed, "file_path string, landing_file string, rows_read long")
+    counted = tagged.mapInArrow(_count_landed, "file_path string, landing_file string, rows_read long")
     named = parse_cycle_name(counted).filter("_well_formed")
     return (named.select(*CYCLE_KEY, "file_path", "landing_file", "rows_read").groupBy(*CYCLE_KEY)
             .transformWithState(LandedFiles(), LANDED, "Update", "None"))
@@ -81,9 +89,15 @@ def rows_of_landed_files(spark, schema, landed: DataFrame, files: DataFrame) ->
     parts = landed.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
     landing = sorted({r[0] for r in parts.select("landing_file").distinct().collect()})
     wanted = files.select(F.col("file_path").alias("source_file"))
-    rows = (spark.read.schema(schema).parquet(*landing)
-            .dropDuplicates(["source_file", "sheet_name", "row_no"]))  # a row may be delivered again
-    return rows.join(F.broadcast(wanted), "source_file", "left_semi")
+    rows = spark.read.schema(schema).parquet(*landing).join(F.broadcast(wanted), "source_file", "left_semi")
+    # A row may be delivered again.  That is rare, so the keys are counted first and only workbooks
+    # with a repeated row are shuffled whole.
+    key = ["source_file", "sheet_name", "row_no"]
+    repeated = rows.groupBy(*key).count().filter("count > 1").select("source_file").distinct().checkpoint()
+    if not repeated.take(1):
+        return rows
+    again = rows.join(F.broadcast(repeated), "source_file", "left_semi").dropDuplicates(key)
+    return rows.join(F.broadcast(repeated), "source_file", "left_anti").unionByName(again)
 
 
 def process_landed_batch(batch: DataFrame, batch_id: int, read_listing: Callable[[], DataFrame],
