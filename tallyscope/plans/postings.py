@@ -27,6 +27,8 @@ from tallyscope.operators.zscore import add_group_zscore
 CODE = ["bill_type", "billing_code"]
 MONTH = ["year", "month"]
 LADDER_DEPTH = 5
+#: Postings whose sums by account one task holds; each counts in up to six months.
+POSTINGS_PER_TASK = 50_000
 
 LADDER_COLUMNS = ["bill_type", "billing_code", "year", "month",
                   "h1", "h2", "h3", "h4", "h5", "active"]
@@ -135,14 +137,19 @@ def score_posting_ladders(postings: DataFrame, thresholds: Thresholds) -> DataFr
     return score_ladders(build_ladder(postings), thresholds).select(*SCORED_LADDER_COLUMNS)
 
 
-def posting_anomaly_drivers(postings: DataFrame, thresholds: Thresholds, k: int = 5) -> DataFrame:
+def posting_anomaly_drivers(postings: DataFrame, thresholds: Thresholds, k: int = 5,
+                            per_task: int = POSTINGS_PER_TASK) -> DataFrame:
     """For every flagged code and month, the `k` accounts whose amount moved most against their share of
     the code's monthly average.
 
     Amounts are summed per account before they meet the anomalies, and each
     task keeps only its own first `k` accounts before the ranking.  Accounts
     are ranked by exact amounts.
+
+    Only the anomalies are held in memory for the join, and the sums after it
+    are dealt out to more tasks the more postings there are.
     """
+    tasks = max(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(postings.count() / per_task))
     ladder = score_ladders(build_ladder(postings), thresholds)
     n_months = sum((F.col(h).isNotNull().cast("int") for h in HISTORY), F.lit(0))
     flagged = ladder.filter("is_anomaly").select(
@@ -151,7 +158,8 @@ def posting_anomaly_drivers(postings: DataFrame, thresholds: Thresholds, k: int
     by_account = (unique_postings(postings, ["posting_id", "account_id", *CODE, *MONTH, "amount"])
                   .groupBy(*CODE, "account_id", month_index(F.col("year"), F.col("month")).alias("_m"))
                   .agg(F.sum("amount").alias("amount")))
-    spread = by_account.join(flagged, [*CODE, "_m"])
+    spread = (by_account.join(flagged.hint("shuffle_hash"), [*CODE, "_m"])
+              .select(*CODE, *MONTH, "_n", "account_id", "_k", "amount").repartition(tasks, *CODE, *MONTH, "account_id"))
 
     def total(condition: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")

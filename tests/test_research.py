@@ -84,3 +84,13 @@ def test_drivers_equal_a_plain_recount(tiny_tables):
             expected.add((a.bill_type, a.billing_code, a.year, a.month, position, account, now, before))
     found = postings.posting_anomaly_drivers(tiny_tables.charge_postings, limits).drop("contribution").collect()
     assert expected and {tuple(r) for r in found} == expected
+
+
+def test_drivers_are_summed_by_more_tasks_for_more_postings(tiny_tables, capsys):
+    limits = resolve_thresholds(tiny_tables.rule_settings)
+    tasks = -(-tiny_tables.charge_postings.count() // 50)
+    assert tasks > 8
+    found = postings.posting_anomaly_drivers(tiny_tables.charge_postings, limits, per_task=50)
+    found.explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert set(found.collect()) == set(postings.posting_anomaly_drivers(tiny_tables.charge_postings, limits).collect())
