@@ -3,7 +3,12 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+
+from tallyscope.llm import language_model
 from tallyscope.llm.language_model import score_texts
 
 
@@ -91,3 +96,27 @@ def test_tables_without_rows_or_training(spark):
     assert score_texts(spark.createDataFrame([], schema)).count() == 0
     only = score_texts(spark.createDataFrame([(1, "a b", True), (1, "a b", True)], schema)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in only] == [(3, 0, 0)] * 2
+
+
+def test_occurrences_pack_small_and_score_alike_in_pieces(monkeypatch):
+    texts = [(t.lower().split(), i) for i, t in enumerate(made_up_texts(3000))]
+    number = {w: i + 1 for i, w in enumerate(sorted({w for t, _ in texts for w in t}))}
+    words = np.array([number[w] for t, _ in texts for w in t], np.uint64)
+    text = np.array([2 * i for t, i in texts for _ in t], np.uint64)
+    before = language_model.contexts_of(words, text, 3, len(number))
+    rows = list(language_model._dealt(language_model.FOLLOWERS, before[0], 1, [words, text, np.zeros_like(words), *before]))
+    assert sum(len(r["data"]) for r in rows) < 8 * len(words)
+    counts = np.bincount(words.astype(np.int64)).astype(float)
+    score = language_model._score_followers(SimpleNamespace(value=(None, None, counts)), 3, len(words), len(number), 20, 20.0)
+
+    def sums():
+        found = np.zeros(len(texts))
+        for batch in score(iter([language_model._batch(rows, pa.list_(pa.int64()))])):
+            for row in batch.to_pylist():
+                at, *_, own = language_model.unpacked(row, 5)
+                found[at.astype(np.int64)] += own.view(np.float64)
+        return found
+
+    whole = sums()
+    monkeypatch.setattr(language_model, "TASK_WORDS", len(words) // 20)
+    assert whole.min() < 0 and np.allclose(whole, sums())
